@@ -13,10 +13,9 @@ def align_to_weekday(day: Column | str, weekday: str = UPLOAD_WEEKDAY) -> Column
     return F.next_day(F.date_sub(day, 1), weekday)
 
 
-def weekly_dates(first: Column, before: Column) -> Column:
-    """``first`` and every seventh day after it that precedes ``before``; null if none does."""
-    step = F.expr(f"interval {DAYS_BETWEEN_UPLOADS} days")
-    return F.when(first < before, F.sequence(first, F.date_sub(before, 1), step))
+def weekly_offsets(first: Column | str, before: Column | str) -> Column:
+    """0, 7, 14 and so on: the days from ``first`` to each weekly upload ahead of a later date."""
+    return F.sequence(F.lit(0), F.datediff(before, first) - 1, F.lit(DAYS_BETWEEN_UPLOADS))
 
 
 def month_start(day: Column | str) -> Column:

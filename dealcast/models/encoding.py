@@ -6,6 +6,7 @@ scaled from 0 to 1. What is learned is a table, as a category may have as many v
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.ml.linalg import VectorUDT
@@ -20,33 +21,30 @@ from dealcast.operators.snapshots import DEAL_DAY
 from dealcast.workspace import scratch_path
 
 # Up to this many values of a column are looked up inside the plan; more are joined as a table.
-INLINE_LEVELS = 256
-
-NOT_FEATURES = frozenset(
-    {
-        "snapshot_id",
-        "opportunity_name",
-        "upload_date",
-        "created",
-        "line_count",
-        "stage_simple",
-        "stage_probability",
-        "offset_days",
-        "days_to_close",
-        "time_diff_to_close",
-        "future_stage",
-        "is_test",
-    }
+INLINE_LEVELS = 64
+
+NOT_FEATURES = (
+    "snapshot_id",
+    "opportunity_name",
+    "upload_date",
+    "created",
+    "line_count",
+    "stage_simple",
+    "stage_probability",
+    "offset_days",
+    "days_to_close",
+    "time_diff_to_close",
+    "future_stage",
+    "is_test",
 )
+CLASSIFIER_INPUTS = ("amounts", "indicators", "own_position")
 
 _TABLE = "kind string, column_name string, level string, low double, span double, code bigint"
-_PRODUCTS = "array<struct<level: string, code: bigint, low: double, span: double>>"
 
 
 def ordinal_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number the distinct non-null values of each text column from 0, in code point order."""
-    levels = rows.unpivot([], list(columns), "column_name", "level").dropna().distinct()
-    return number_rows(levels, ["level"], "code", by=["column_name"])
+    """Number the distinct non-null values of each column from 0, in code point order."""
+    return number_rows(_levels(rows, columns), ["level"], "code", by=["column_name"])
 
 
 def min_max_scale(value: Column, low: Column | float, span: Column | float) -> Column:
@@ -54,14 +52,43 @@ def min_max_scale(value: Column, low: Column | float, span: Column | float) -> C
     return F.zeroifnull(F.try_divide(value - low, F.lit(span)))
 
 
-def _cell(feature: Column | str, position: Column | int, value: Column) -> Column:
-    return F.struct(
-        F.lit(feature).alias("feature"),
-        F.lit(position).cast("long").alias("position"),
-        value.alias("feature_value"),
+def _levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts = rows.select(*[F.col(name).cast("string") for name in columns])
+    return texts.unpivot([], None, "column_name", "level").dropna().distinct()
+
+
+def _learn(rows: DataFrame) -> DataFrame:
+    """List every category's levels, and the bounds of every number and product count."""
+    inputs = rows.drop("product_counts", *NOT_FEATURES)
+    numbers = [field.name for field in inputs.schema if isinstance(field.dataType, NumericType)]
+    categories = [name for name in inputs.columns if name not in numbers]
+
+    def bounds(values: DataFrame, key: str, low: Column) -> DataFrame:
+        span = (F.max("value") - low).cast("double")
+        return values.groupBy(key).agg(low.cast("double").alias("low"), span.alias("span"))
+
+    amounts = rows.select(*[F.col(name).cast("double") for name in numbers])
+    counts = rows.select(F.explode("product_counts").alias("level", "value"))
+    in_every_row = F.count("*") == rows.agg(F.count("*")).scalar()
+    products = bounds(counts, "level", F.when(in_every_row, F.min("value")).otherwise(0))
+    kinds = {
+        "category": _levels(rows, categories),
+        "number": bounds(
+            amounts.unpivot([], None, "column_name", "value"), "column_name", F.min("value")
+        ),
+        "product": products.withColumn("column_name", F.lit("product")),
+    }
+    return reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        [facts.withColumn("kind", F.lit(kind)) for kind, facts in kinds.items()],
     )
 
 
+def _is_inlined() -> Column:
+    """Also true for a product that every row has, since its absence does not scale to 0."""
+    return (F.col("code") < INLINE_LEVELS) | (F.col("low") > 0)
+
+
 class Encoding:
     """The levels and bounds learned from training rows, and their use on any snapshots.
 
@@ -75,7 +102,7 @@ class Encoding:
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
-        inlined = F.when(self._is_inlined(), F.struct("code", "level", "low", "span"))
+        inlined = F.when(_is_inlined(), F.struct("code", "level", "low", "span"))
         summary = table.groupBy("kind", "column_name").agg(
             F.count("*").alias("size"), F.sort_array(F.collect_list(inlined)).alias("head")
         )
@@ -92,37 +119,11 @@ class Encoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, path: str | None = None) -> "Encoding":
-        """Learn the levels and bounds of training ``rows`` in one pass, and store them."""
+        """Learn the levels and bounds of training ``rows``, store them, and load them again."""
         spark = rows.sparkSession
-
-        def fact(kind: str, name: str, level: Column | None, value: Column | None) -> Column:
-            return F.struct(
-                F.lit(kind).alias("kind"),
-                F.lit(name).alias("column_name"),
-                F.lit(level).cast("string").alias("level"),
-                F.lit(value).cast("double").alias("value"),
-            )
-
-        facts = [
-            fact("number", field.name, None, rows[f"`{field.name}`"])
-            if isinstance(field.dataType, NumericType)
-            else fact("category", field.name, rows[f"`{field.name}`"], None)
-            for field in rows.drop("product_counts", *NOT_FEATURES).schema
-        ]
-        products = F.transform(
-            F.map_entries("product_counts"),
-            lambda entry: fact("product", "product", entry["key"], entry["value"]),
-        )
-        # A product that some row lacks has a count of 0 there.
-        low = F.when(F.count("*") < rows.agg(F.count("*")).scalar(), 0.0).otherwise(F.min("value"))
-        learned = (
-            rows.select(F.inline(F.concat(F.array(*facts), products)))
-            .groupBy("kind", "column_name", "level")
-            .agg(low.alias("low"), F.max("value").alias("high"))
-            .select("kind", "column_name", "level", "low", F.expr("high - low").alias("span"))
-        )
         path = path or scratch_path(spark, "encoding")
-        coded = number_rows(learned, ["level"], "code", by=["kind", "column_name"])
+        order = [F.col("low") == 0, "level"]
+        coded = number_rows(_learn(rows), order, "code", by=["kind", "column_name"])
         coded.write.parquet(path, mode="overwrite")
         return cls.load(spark, path)
 
@@ -133,33 +134,40 @@ class Encoding:
 
     def classifier_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """List the classifier features of each row that are not 0, by name."""
-        return self._entries(rows, keep, self._indicators())
+        columns = [category.column_name for category in self._categories]
+        names = [F.concat(F.lit(f"{column}="), column) for column in columns]
+        values = [F.expr(f"double(_code_{n} > 0)") for n in range(len(columns))]
+        return self._entries(rows, keep, names, values)
 
     def regressor_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """List the close-time features of each labelled row that are not 0, by name."""
         outcome = min_max_scale(F.col("label"), self._outcome.low, self._outcome.span)
-        return self._entries(rows, keep, [*self._scaled_codes(), _cell("outcome_class", 0, outcome)])
+        values = {**self._codes(), "outcome_class": outcome}
+        return self._entries(rows, keep, list(map(F.lit, values)), list(values.values()))
 
     def features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return the ``keep`` columns of ``rows`` with the inputs of both kinds of model.
 
-        A classifier takes the sparse ``positions`` and ``values`` of the common features, and
-        ``own_position``, the row's indicator in the widest category if it has one. The
-        close-time model takes the dense ``codes``.
+        Both take ``amounts``, the scaled numbers and product counts. The close-time model adds
+        the scaled ``codes``. A classifier adds the positions of its ``indicators``, -1 where a
+        category has none, and ``own_position``, its indicator in the widest category or null.
         """
-        indicators = self._indicators()
-        common = F.concat("_amounts", F.array(*indicators[:-1]))
-        own = indicators[-1] if indicators else _cell("", 0, F.lit(0.0))
-        cells = self._looked_up(rows).withColumns(
-            {"_common": F.filter(common, lambda cell: cell["feature_value"] != 0), "_own": own}
-        )
-        codes = F.array(*[cell["feature_value"] for cell in self._scaled_codes()])
-        return cells.select(
+        *common, own = [
+            F.expr(f"if(_code_{n} > 0, _code_{n} + {start - 1}, -1)")
+            for n, start in enumerate(self._starts)
+        ] or [F.lit(-1)]
+        coded, amounts = self._coded(rows), self._amounts()
+        if self._has_joined_products:
+            coded = attach(coded, self._joined_products_by_upload(rows), DEAL_DAY)
+            codes = F.sequence(F.lit(len(self._products.head)), F.lit(self._products.size - 1))
+            joined = F.transform(codes, lambda code: F.zeroifnull(F.col("_joined")[code]))
+            amounts = F.concat(amounts, joined)
+        return coded.select(
             *keep,
-            F.col("_common.position").cast("array<int>").alias("positions"),
-            F.col("_common.feature_value").alias("values"),
-            F.expr("if(_own.feature_value = 1, _own.position, null)").alias("own_position"),
-            F.concat(self._dense_amounts(), codes).alias("codes"),
+            amounts.alias("amounts"),
+            F.array(*self._codes().values()).cast("array<double>").alias("codes"),
+            F.array(*common).cast("array<int>").alias("indicators"),
+            F.when(own >= 0, own).cast("long").alias("own_position"),
         )
 
     def feature_names(self) -> DataFrame:
@@ -169,110 +177,98 @@ class Encoding:
         for category, start in zip(self._categories, self._starts):
             starts[f"category {category.column_name}"] = start - 1
         start = constant(starts, "map<string, bigint>")[F.concat_ws(" ", "kind", "column_name")]
-        return self.table.where("if(kind = 'category', code > 0, span > 0)").select(
+        varies = F.expr("if(kind = 'category', code > 0, span > 0)")
+        return self.table.where(varies & start.isNotNull()).select(
             F.concat_ws("=", "column_name", "level").alias("feature"),
             (start + F.col("code")).alias("position"),
         )
 
-    @staticmethod
-    def _is_inlined() -> Column:
-        """Also true for a product that every row has, since its absence does not scale to 0."""
-        return (F.col("code") < INLINE_LEVELS) | (F.col("low") > 0)
-
-    @property
-    def _has_joined_products(self) -> bool:
-        return self._products.size > len(self._products.head)
-
-    def _entries(self, rows: DataFrame, keep: Sequence[str], more: list[Column]) -> DataFrame:
-        cells = self._looked_up(rows).select(*keep, F.inline(F.concat("_amounts", F.array(*more))))
-        return cells.where("feature_value != 0").drop("position")
+    def _entries(
+        self, rows: DataFrame, keep: Sequence[str], names: list[Column], values: list[Column]
+    ) -> DataFrame:
+        """List the amounts, and then the further ``values`` under their ``names``."""
+        amounts = [*self._numbers, *[f"product={each.level}" for each in self._products.head]]
+        listed = self._coded(rows).select(
+            *keep,
+            F.concat(constant(amounts, "array<string>"), F.array(*names)).alias("names"),
+            F.concat(self._amounts(), F.array(*values)).alias("values"),
+        )
+        entries = listed.select("*", F.posexplode("values").alias("place", "feature_value")).select(
+            *keep, F.get("names", "place").alias("feature"), "feature_value"
+        )
+        if self._has_joined_products:
+            entries = entries.unionByName(self._joined_products(rows, keep).drop("code"))
+        return entries.where("feature_value != 0")
 
-    def _looked_up(self, rows: DataFrame) -> DataFrame:
-        """Add each category's code as ``_code_<n>``, and scaled numbers and counts as ``_amounts``."""
-        added = {}
+    def _coded(self, rows: DataFrame) -> DataFrame:
+        """Add each category's code as ``_code_<n>``, negative or null for an unseen value."""
+        inlined = {}
         for n, category in enumerate(self._categories):
-            level = F.col(f"`{category.column_name}`").cast("string")
+            level = F.col(category.column_name).cast("string")
             if category.size == len(category.head):
                 levels = constant([entry.level for entry in category.head], "array<string>")
-                added[f"_code_{n}"] = F.array_position(levels, level) - 1
+                inlined[f"_code_{n}"] = F.array_position(levels, level) - 1
             else:
-                codes = self._levels("category", category.column_name).select(
-                    F.col("level").alias("_level"), F.col("code").alias(f"_code_{n}")
-                )
-                rows = attach(rows.withColumn("_level", level), codes, ["_level"], "left")
-        numbers = [
-            _cell(name, place, min_max_scale(F.col(f"`{name}`"), bounds.low, bounds.span))
-            for place, (name, bounds) in enumerate(self._numbers.items())
-        ]
-        products = F.transform(
-            constant([entry.asDict() for entry in self._products.head], _PRODUCTS),
-            lambda product: self._product_cell(product, F.col("product_counts")[product["level"]]),
+                codes = self.table.where(F.col("column_name") == category.column_name)
+                lookup = codes.select("level", "code").toDF("_level", f"_code_{n}")
+                rows = attach(rows.withColumn("_level", level), lookup, ["_level"])
+        return rows.withColumns(inlined)
+
+    def _codes(self) -> dict[str, Column]:
+        return {
+            category.column_name: F.expr(f"greatest(_code_{n}, 0) / {max(category.size - 1, 1)}")
+            for n, category in enumerate(self._categories)
+        }
+
+    def _amounts(self) -> Column:
+        """The scaled numbers, followed by the scaled counts of the inlined products."""
+        products = constant([product.level for product in self._products.head], "array<string>")
+        counts = F.transform(products, lambda name: F.zeroifnull(F.col("product_counts")[name]))
+        bounds = [each.asDict() for each in (*self._numbers.values(), *self._products.head)]
+        return F.zip_with(
+            F.concat(F.array(*self._numbers).cast("array<double>"), counts),
+            constant(bounds, "array<struct<low: double, span: double>>"),
+            lambda amount, by: min_max_scale(amount, by["low"], by["span"]),
         )
-        added["_amounts"] = F.concat(F.array(*numbers), products)
-        if self._has_joined_products:
-            rows = attach(rows, self._joined_products(rows), DEAL_DAY, "left")
-            added["_amounts"] = F.concat(added["_amounts"], F.coalesce("_joined", F.array()))
-        return rows.withColumns(added)
-
-    def _levels(self, kind: str, column: str) -> DataFrame:
-        return self.table.where((F.col("kind") == kind) & (F.col("column_name") == column))
-
-    def _product_cell(self, product: Column, count: Column) -> Column:
-        return _cell(
-            F.concat(F.lit("product="), product["level"]),
-            product["code"] + len(self._numbers),
-            min_max_scale(F.zeroifnull(count), product["low"], product["span"]),
+
+    @property
+    def _has_joined_products(self) -> bool:
+        return self._products.size > len(self._products.head)
+
+    def _joined_products(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """List the scaled counts of the products that are not inlined."""
+        products = self.table.where((F.col("kind") == "product") & ~_is_inlined())
+        counts = rows.select(*keep, F.explode("product_counts").alias("level", "lines"))
+        return counts.join(products, "level").select(
+            *keep,
+            "code",
+            F.concat(F.lit("product="), "level").alias("feature"),
+            min_max_scale(F.col("lines"), F.col("low"), F.col("span")).alias("feature_value"),
         )
 
-    def _joined_products(self, rows: DataFrame) -> DataFrame:
-        """Scale, for each deal and upload, the counts of the products that are not inlined."""
-        products = self._levels("product", "product").where(~self._is_inlined())
-        counts = rows.select(*DEAL_DAY, F.explode("product_counts").alias("level", "lines"))
-        cell = self._product_cell(F.struct("level", "code", "low", "span"), F.col("lines"))
-        by_upload = counts.distinct().join(products, "level").groupBy(*DEAL_DAY)
-        return by_upload.agg(F.collect_list(cell).alias("_joined"))
-
-    def _dense_amounts(self) -> Column:
-        if not self._has_joined_products:
-            return F.col("_amounts.feature_value")
-        values = F.map_from_arrays("_amounts.position", "_amounts.feature_value")
-        positions = F.sequence(F.lit(0), F.lit(len(self._numbers) + self._products.size - 1))
-        return F.transform(positions, lambda position: F.zeroifnull(values[position]))
-
-    def _indicators(self) -> list[Column]:
-        return [
-            _cell(
-                F.concat(F.lit(f"{category.column_name}="), f"`{category.column_name}`"),
-                F.col(f"_code_{n}") + (start - 1),
-                F.expr(f"if(_code_{n} > 0, 1D, 0D)"),
-            )
-            for n, (category, start) in enumerate(zip(self._categories, self._starts))
-        ]
-
-    def _scaled_codes(self) -> list[Column]:
-        return [
-            _cell(c.column_name, n, min_max_scale(F.expr(f"greatest(_code_{n}, 0)"), 0, c.size - 1))
-            for n, c in enumerate(self._categories)
-        ]
+    def _joined_products_by_upload(self, rows: DataFrame) -> DataFrame:
+        by_code = F.map_from_entries(F.collect_set(F.struct("code", "feature_value")))
+        uploads = self._joined_products(rows, DEAL_DAY).groupBy(*DEAL_DAY)
+        return uploads.agg(by_code.alias("_joined"))
 
 
 def with_vectors(features: DataFrame, width: int) -> DataFrame:
     """Add the classifier input as the sparse vector ``features`` that ``pyspark.ml`` expects.
 
-    Spark has no function that builds a sparse vector, but reads one from its stored form.
+    Spark has no function that builds a sparse vector, but it reads one from its stored form.
     """
-    own = F.expr("filter(array(struct(int(own_position), 1D)), cell -> cell.col1 is not null)")
-    common = F.zip_with("positions", "values", lambda position, value: F.struct(position, value))
-    cells = F.sort_array(F.concat(common.cast("array<struct<col1: int, col2: double>>"), own))
+    present = F.transform("amounts", lambda amount, position: F.when(amount != 0, position))
+    positions = F.concat(present, "indicators", F.array(F.col("own_position").cast("int")))
+    values = F.transform("indices", lambda index: F.coalesce(F.get("amounts", index), F.lit(1.0)))
     stored_form = F.struct(
         F.lit(0).cast("byte").alias("type"),
         F.lit(width).alias("size"),
-        F.col("_cells.col1").alias("indices"),
-        F.col("_cells.col2").alias("values"),
+        "indices",
+        values.alias("values"),
     )
     spark = features.sparkSession
     path = scratch_path(spark, "vectors")
-    vectors = features.withColumn("_cells", cells).withColumn("features", stored_form)
-    vectors.drop("_cells").write.parquet(path)
+    indexed = features.withColumn("indices", F.filter(positions, lambda position: position >= 0))
+    indexed.select(*features.columns, stored_form.alias("features")).write.parquet(path)
     schema = StructType([*features.schema, StructField("features", VectorUDT())])
     return spark.read.schema(schema).parquet(path)

@@ -27,7 +27,7 @@ def save_models(
     features = materialize(encoding.features(rows, keep), "features")
     _, wins = run_together(
         spark,
-        lambda: forest.fit(features).save(spark, folder.path("close_time_model")),
+        lambda: forest.fit(features).save(spark, folder.path("close_time_model.json")),
         lambda: fit_wins(features),
     )
     return wins
@@ -41,4 +41,4 @@ def load_win_model(folder: OutputFolder) -> LogisticModels:
 
 def load_close_time_model(folder: OutputFolder) -> ForestModel:
     """Read the stored close-time model."""
-    return ForestModel.load(folder.spark, folder.path("close_time_model"))
+    return ForestModel.load(folder.spark, folder.path("close_time_model.json"))

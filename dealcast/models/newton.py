@@ -1,0 +1,145 @@
+"""Newton's method for logistic regression on shards.
+
+Each row has at most one own coefficient, so those coefficients do not interact. Given the central
+ones, a shard solves for its local ones exactly, and eliminates them from the Newton system (a
+Schur complement). What is left has one line per common feature, and a handful of passes solve it.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from dealcast.models.arrays import log_loss, ship_with_tasks, sigmoid
+from dealcast.models.shards import Block, Central, Shards, results
+
+COEFFICIENTS = "position bigint, coefficients array<double>"
+INTERCEPT_POSITION = -1
+
+_MAX_STEPS = 200
+_LOCAL_TOLERANCE = 1e-9
+_TOLERANCE = 1e-6
+
+
+class _Trial(NamedTuple):
+    """One model's ``C`` and central coefficients; the intercept is the last common one."""
+
+    strength: float
+    common: np.ndarray
+    frequent: np.ndarray
+
+
+def minimize(shards: Shards, strengths: Sequence[float]) -> DataFrame:
+    """Fit one model per strength to rows with a ``class_weight``, all in the same passes."""
+    central = shards.central
+    searches = [_Search(strength, central) for strength in strengths]
+    for _ in range(_MAX_STEPS):
+        trials = {n: search.trial for n, search in enumerate(searches) if not search.converged}
+        if not trials:
+            break
+        outcome = shards.run(lambda rows: _newton_shares(rows, central, trials))
+        for model, sums in shards.add_up(outcome).items():
+            searches[model].advance(*sums)
+    else:
+        raise RuntimeError(f"logistic regression did not converge in {_MAX_STEPS} steps")
+    final = [search.trial for search in searches]
+    local = shards.run(lambda rows: _local_coefficients(rows, central, final), schema=COEFFICIENTS)
+    held = coefficient_rows(
+        np.array([*range(central.width), INTERCEPT_POSITION, *central.frequent]),
+        [np.append(trial.common, trial.frequent) for trial in final],
+    )
+    return local.union(local.sparkSession.createDataFrame(held, COEFFICIENTS).coalesce(1))
+
+
+def coefficient_rows(positions: np.ndarray, by_model: Sequence[np.ndarray]) -> pa.Table:
+    """Arrange each model's coefficients for ``positions`` as rows of ``COEFFICIENTS``."""
+    lists = pa.FixedSizeListArray.from_arrays(np.column_stack(by_model).ravel(), len(by_model))
+    return pa.table({"position": positions, "coefficients": lists.cast(pa.list_(pa.float64()))})
+
+
+class _Search:
+    """One model's way to its minimum. A step that makes the objective worse is halved."""
+
+    def __init__(self, strength: float, central: Central) -> None:
+        self.trial = _Trial(strength, np.zeros(central.width + 1), np.zeros(len(central.frequent)))
+        self.converged = False
+        self._penalized = np.append(np.ones(central.width), 0)
+        self._best, self._lowest = self.trial, math.inf
+
+    def advance(self, system: np.ndarray, *frequent_lines: np.ndarray) -> None:
+        """Choose the next trial, given the sums of the shards' shares for this one."""
+        strength, common, frequent = self.trial
+        size, shrinkage = len(common), self._penalized * common
+        objective = system[0] + (shrinkage @ shrinkage + frequent @ frequent) / 2
+        if objective > self._lowest:
+            halfway = (self._best.common + common) / 2, (self._best.frequent + frequent) / 2
+            self.trial = _Trial(strength, *halfway)
+            return
+        self._best, self._lowest = self.trial, objective
+        gradient = system[1 : size + 1] + shrinkage
+        hessian = system[size + 1 :].reshape(size, size) + np.diag(self._penalized)
+        lines = np.reshape(frequent_lines, (len(frequent), size + 1))
+        slopes, coupling, curvatures = lines[:, 0] + frequent, lines[:, 1:], lines[:, -1] + 1
+        step = np.linalg.solve(
+            hessian - _eliminated(coupling), gradient - coupling.T @ (slopes / curvatures)
+        )
+        frequent_step = (slopes - coupling @ step) / curvatures
+        self.trial = _Trial(strength, common - step, frequent - frequent_step)
+        self.converged = gradient @ step + slopes @ frequent_step <= _TOLERANCE * objective
+
+
+def _eliminated(coupling: np.ndarray) -> np.ndarray:
+    """What eliminating own coefficients, given their lines of the Hessian, takes off the rest.
+
+    An indicator's own curvature equals its coupling with the intercept; its penalty adds 1.
+    """
+    return coupling.T @ (coupling / (coupling[:, -1:] + 1))
+
+
+def _solve_local(block: Block, weights: np.ndarray, trial: _Trial) -> tuple[np.ndarray, np.ndarray]:
+    """Return each slot's coefficient, the local ones at their best, and the rows' margins."""
+    fixed = block.common @ trial.common[:-1] + trial.common[-1]
+    own = np.zeros(len(block.positions))
+    own[block.frequent] = trial.frequent[block.ranks]
+    for _ in range(_MAX_STEPS):
+        chance = sigmoid(fixed + own[block.slots])
+        slopes = np.bincount(block.slots, weights * (chance - block.labels)) + own
+        curvatures = np.bincount(block.slots, weights * chance * (1 - chance)) + 1
+        step = (slopes / curvatures)[block.local]
+        # Under log loss, a Newton step that is shortened like this never overshoots.
+        own[block.local] -= np.sign(step) * np.log1p(np.abs(step))
+        if np.all(np.abs(step) < _LOCAL_TOLERANCE):
+            break
+    return own, fixed + own[block.slots]
+
+
+def _newton_shares(rows: pa.Table, central: Central, trials: dict[int, _Trial]) -> pa.Table:
+    """Return a shard's share of each model's objective, gradient and Hessian."""
+    block = central.unpack(rows, np.float64)
+    inputs = np.column_stack([block.common, np.ones(len(rows))])
+    shares = []
+    for model, trial in trials.items():
+        weights = trial.strength * rows["class_weight"].to_numpy()
+        own, margins = _solve_local(block, weights, trial)
+        chance = sigmoid(margins)
+        errors = weights * (chance - block.labels)
+        curved = inputs * (weights * chance * (1 - chance))[:, None]
+        slopes, coupling = block.sum_by_slot(errors), block.sum_by_slot(curved)
+        objective = weights @ log_loss(margins, block.labels) + np.sum(own[block.local] ** 2) / 2
+        hessian = inputs.T @ curved - _eliminated(coupling[block.local])
+        shares.append((model, None, np.hstack([objective, inputs.T @ errors, hessian.ravel()])))
+        for slot in block.frequent:
+            shares.append((model, block.positions[slot], np.append(slopes[slot], coupling[slot])))
+    return results(block.shard, shares)
+
+
+def _local_coefficients(rows: pa.Table, central: Central, final: list[_Trial]) -> pa.Table:
+    block, weights = central.unpack(rows, np.float64), rows["class_weight"].to_numpy()
+    solved = [_solve_local(block, trial.strength * weights, trial)[0] for trial in final]
+    return coefficient_rows(block.positions[block.local], [own[block.local] for own in solved])
+
+
+ship_with_tasks(__name__)

@@ -5,7 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealcast.functions.dates import align_to_weekday, weekly_dates
+from dealcast.functions.dates import align_to_weekday, weekly_offsets
+from dealcast.operators.joins import attach
 from dealcast.operators.ordering import last_per_key
 from dealcast.schema import DEAL, SNAPSHOT_LINES
 from dealcast.workspace import checkpoint
@@ -80,9 +81,12 @@ def weekly_snapshots(lines: DataFrame, spans: DataFrame) -> DataFrame:
     width = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    line_spans = checkpoint(lines.drop("stage", "upload_date").join(spans, DEAL).repartition(width))
-    uploads = F.explode(weekly_dates(F.col("since"), F.col("before")))
-    enters_span = F.col("upload_date") == F.col("since")
-    last_stage = F.when(enters_span, F.col("entered_from")).otherwise(F.col("stage"))
-    weeks = line_spans.withColumn("upload_date", uploads).withColumn("last_stage", last_stage)
-    return weeks.select(*HISTORY_COLUMNS)
+    paired = attach(lines.drop("stage", "upload_date"), spans, [DEAL], "inner")
+    line_spans = checkpoint(paired.repartition(width))
+    weeks = line_spans.withColumn("days", F.explode(weekly_offsets("since", "before")))
+    return weeks.withColumns(
+        {
+            "upload_date": F.date_add("since", "days"),
+            "last_stage": F.expr("if(days = 0, entered_from, stage)"),
+        }
+    ).select(*HISTORY_COLUMNS)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join a table with one row per key onto ``rows``. Null is a key like any other.
+    """Join a table with few rows per key onto ``rows``. Null is a key like any other.
 
     This stands in for a window over the key, which would send a hot key to a single task. The
     null-safe condition also makes Spark shuffle ``summary`` afresh instead of fusing its last

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealcast.functions.dates import weekly_dates
+from dealcast.functions.dates import weekly_offsets
 from dealcast.functions.stages import FIRST_STAGE, is_closed, is_lost, is_open, is_won
 from dealcast.operators.joins import attach
 from dealcast.operators.ordering import first_per_key, last_per_key, number_rows, with_preceding
@@ -102,7 +102,7 @@ def carry_forward(lines: DataFrame) -> DataFrame:
     spans = latest_lines(lines).withColumn(
         "_until", F.coalesce(next_upload, F.date_add("upload_date", 1))
     )
-    weeks = spans.withColumn("_day", F.explode(weekly_dates(F.col("upload_date"), F.col("_until"))))
+    weeks = spans.withColumn("_days", F.explode(weekly_offsets("upload_date", "_until")))
     return weeks.withColumns(
-        {"is_filled": F.col("_day") > F.col("upload_date"), "upload_date": F.col("_day")}
-    ).drop("_until", "_day")
+        {"upload_date": F.date_add("upload_date", "_days"), "is_filled": F.col("_days") > 0}
+    ).drop("_until", "_days")

@@ -174,6 +174,18 @@ def approx_auc(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Set what a model promised beside what was won, in equally wide bands of its probability."""
+    band = F.least(F.floor(F.col("win_probability") * bands), F.lit(bands - 1))
+    return scored.groupBy(*by, (band / bands).alias("band_start")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("win_probability").alias("mean_probability"),
+        F.avg("label").alias("win_rate"),
+        F.sum(F.expr("volume * win_probability")).alias("weighted_volume"),
+        F.sum(F.expr("volume * label")).alias("won_volume"),
+    )
+
+
 def days_mae(days: str, target: str = "time_diff_to_close") -> Column:
     """The mean absolute error of an estimate of the days to close."""
     return F.avg(F.abs(F.col(target).cast("long") - F.col(days)))
@@ -189,7 +201,7 @@ def close_time_mae(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def baseline_report(rows: DataFrame) -> DataFrame:
-    """Judge the stage probabilities and closing guesses of training rows, in a single row."""
+    """Rate the stage probabilities and closing guesses of training rows, in a single row."""
     class_scores = {
         f"{name}_{outcome}": figures[name]
         for outcome, figures in (("won", class_figures(1)), ("lost", class_figures(0)))

@@ -12,8 +12,8 @@ from dealcast.workspace import checkpoint
 QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
 MAX_LEVEL_ROWS = 20
 
-# Approximate quartiles are right to 1/2000 in rank.
-_SKETCH_ACCURACY = 2000
+# Approximate quartiles are right to 1/5000 in rank.
+_SKETCH_ACCURACY = 5000
 
 _NUMBER_PROFILE = (
     "column_name",
@@ -104,7 +104,7 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Like ``profile_numbers`` in a single pass, with quartiles right to 0.05% in rank."""
+    """Like ``profile_numbers`` in a single pass, with quartiles right to 0.02% in rank."""
 
     def profile(name: str) -> Column:
         quartiles = F.percentile_approx(name, list(QUARTILES.values()), _SKETCH_ACCURACY)

@@ -101,7 +101,12 @@ def weighted_sample_per_group(
 
 
 def weighted_assign(
-    rows: DataFrame, key: str, choices: DataFrame, choice: str, weight: str, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    key: str,
+    choices: DataFrame,
+    choice: str,
+    weight: str,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add to each row a ``choice`` drawn by weight from ``choices``; null if there is none.
 

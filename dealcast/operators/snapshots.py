@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.functions.constants import constant
 from dealcast.functions.dates import DAYS_BETWEEN_UPLOADS
 from dealcast.functions.stages import LOST, OPEN, WON, is_closed, is_open, is_won, simplify_stage
 from dealcast.operators.joins import attach
@@ -12,6 +13,7 @@ from dealcast.operators.lines import keep_closing_transitions
 from dealcast.schema import DEAL
 
 DEAL_DAY = (DEAL, "upload_date")
+MAX_PIVOT_WIDTH = 48
 
 # These describe a single line. Every other column describes the deal and so tells snapshots apart.
 _LINE_COLUMNS = ("row_no", "product", "price", "amount", "volume")
@@ -40,23 +42,32 @@ def opportunity_rollup(lines: DataFrame, keep_nulls: bool = False) -> DataFrame:
     )
 
 
-def attach_product_mix(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``product_counts``, a map from product to its number of lines on the deal's upload.
+def product_counts(lines: DataFrame) -> DataFrame:
+    """Map each product to its number of lines, for every deal and upload that has a product.
 
-    Lines that the rollup loses for a missing attribute count too. Copies of a line are counted
-    before anything is collected, so a map never has more entries than there are products.
+    A short product range is counted in one step, with a counter for each product. Otherwise
+    lines are counted by product first and the counts gathered. Either way no line is collected.
     """
-    entries = F.collect_list(F.struct("product", "count"))
-    mixes = (
-        keep_closing_transitions(lines)
-        .where(F.isnotnull("product"))
-        .groupBy(*DEAL_DAY, "product")
-        .count()
-        .groupBy(*DEAL_DAY)
-        .agg(F.map_from_entries(entries).alias("product_counts"))
-    )
+    sold = lines.where(F.isnotnull("product"))
+    products = [row.product for row in sold.select("product").distinct().take(MAX_PIVOT_WIDTH + 1)]
+    if 0 < len(products) <= MAX_PIVOT_WIDTH:
+        names = constant(sorted(products), "array<string>")
+        placed = sold.withColumn("place", F.array_position(names, F.col("product")))
+        counters = ", ".join(f"count_if(place = {n + 1})" for n in range(len(products)))
+        counts = F.map_from_arrays(names, F.expr(f"array({counters})"))
+        mix = F.map_filter(counts, lambda _product, count: count > 0)
+        return placed.groupBy(*DEAL_DAY).agg(mix.alias("product_counts"))
+    counted = sold.groupBy(*DEAL_DAY, "product").count()
+    mix = F.map_from_entries(F.collect_list(F.struct("product", "count")))
+    return counted.groupBy(*DEAL_DAY).agg(mix.alias("product_counts"))
+
+
+def attach_product_mix(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``product_counts`` of the deal's upload, lines that the rollup loses included."""
+    # There are as many mixes as snapshots, however small the columns that they come from look.
+    mixes = product_counts(keep_closing_transitions(lines)).hint("merge")
     no_products = F.create_map().cast("map<string, bigint>")
-    return attach(snapshots, mixes, DEAL_DAY, "left").withColumn(
+    return attach(snapshots, mixes, DEAL_DAY).withColumn(
         "product_counts", F.coalesce("product_counts", no_products)
     )
 

@@ -33,11 +33,11 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 
 def check_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that a line breaks; empty if it is sound."""
+    """Add ``broken_rules``, the names of the rules that a line breaks, or null if it is sound."""
     keys = lines.groupBy(*LINE_KEY).agg(F.min("row_no").alias("_first"), F.count("*").alias("n"))
     repeated = materialize(keys.where("n > 1").drop("n"), "repeated-keys")
     listed = catalog.select("stage", F.lit(True).alias("_listed"))
-    looked_up = attach(lines, repeated, LINE_KEY, "left").join(listed, "stage", "left")
+    looked_up = attach(lines, repeated, LINE_KEY).join(listed, "stage", "left")
     volume_gap = F.abs(F.col("volume") - F.col("price") * F.col("amount"))
     rules = {
         "missing_attribute": _any_null(_ATTRIBUTES),
@@ -47,5 +47,6 @@ def check_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "created_after_upload": F.col("created") > F.col("upload_date"),
         "repeated_key": F.col("row_no") > F.col("_first"),
     }
-    broken = F.array_compact(F.array(*[F.when(rule, name) for name, rule in rules.items()]))
+    names = F.split(F.concat_ws(",", *[F.when(rule, name) for name, rule in rules.items()]), ",")
+    broken = F.when(reduce(or_, rules.values()), names)
     return looked_up.select(*lines.columns, broken.alias("broken_rules"))

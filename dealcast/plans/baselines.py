@@ -1,4 +1,4 @@
-"""Jobs that judge the sales team's own guesses: the baseline that a model has to beat."""
+"""Jobs that assess the sales team's own guesses: the baseline that a model has to beat."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +36,7 @@ def _guess_errors(spark: SparkSession, data_dir: str, by: list[str]) -> DataFram
 
 
 def baseline_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge the stage probabilities as a classifier, and the closing guesses as close times."""
+    """Rate the stage probabilities as a classifier, and the closing guesses as close times."""
     snapshots = _snapshots(spark, data_dir, "expected_closing", "time_diff_to_close")
     rows = training_rows(snapshots, read_table(spark, data_dir, "stage_catalog"))
     return OutputFolder(spark, output).write("baseline", metrics.baseline_report(rows))

@@ -12,7 +12,7 @@ from dealcast.sources.batches import rising_batches
 from dealcast.sources.csv_files import LINE_INDEX, read_csv, write_snapshots
 from dealcast.sources.inbox import OK, parse_lines
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import StoredTable
+from dealcast.sources.stored_table import BY_UPLOAD_DATE, StoredTable
 from dealcast.sources.tables import read_table
 from dealcast.workspace import checkpoint, materialize
 
@@ -27,7 +27,7 @@ __all__ = [
 
 
 def ingest_lines(lines: DataFrame, layout: layouts.Layout, folder: OutputFolder) -> DataFrame:
-    """Parse delivered lines into ``typed_rows`` and ``quarantine``; return all with their status."""
+    """Parse delivered lines into ``typed_rows`` and ``quarantine``, and return them all."""
     parsed = checkpoint(parse_lines(lines, layout))
     is_ok = F.col("status") == OK
     reason = F.col("status").alias("reason")
@@ -39,7 +39,8 @@ def ingest_lines(lines: DataFrame, layout: layouts.Layout, folder: OutputFolder)
 
 
 def _delivered(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return read_table(spark, data_dir, "inbox_lines").where(F.col("file_name").startswith(kind))
+    lines = read_table(spark, data_dir, "inbox_lines")
+    return lines.where(F.col("file_name").startswith(kind))
 
 
 def read_export_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def read_snapshot_files(spark: SparkSession, data_dir: str, output: str | None =
 def write_snapshot_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export the snapshot table as sorted, numbered CSV files, and return what they read back as."""
+    """Export the snapshot table as sorted, numbered CSV files, and read them back."""
     path = OutputFolder(spark, output).path("snapshot_files")
     write_snapshots(read_table(spark, data_dir, "snapshot_lines"), path, numbered=True)
     stored = read_csv(spark, path, layouts.SNAPSHOTS)
@@ -74,7 +75,7 @@ def validate_snapshot_lines(
     checked = check_lines(
         read_table(spark, data_dir, "snapshot_lines"), read_table(spark, data_dir, "stage_catalog")
     )
-    is_sound = F.size("broken_rules") == 0
+    is_sound = F.isnull("broken_rules")
     stored = OutputFolder(spark, output).write_all(
         sound_lines=checked.where(is_sound).drop("broken_rules"),
         quarantine=checked.where(~is_sound),
@@ -93,7 +94,7 @@ def merge_weekly_uploads(
     """
     lines = read_table(spark, data_dir, "snapshot_lines")
     path = OutputFolder(spark, output).path("snapshot_table")
-    table = StoredTable(spark, path, lines.schema, partition="upload_date")
+    table = StoredTable(spark, path, lines.schema, BY_UPLOAD_DATE)
     for batch in rising_batches(lines, "row_no"):
         table.merge(batch, latest_lines)
     return table.read()

@@ -28,13 +28,13 @@ def _fit_encoding(
 
 
 def classifier_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the win classifier's input, indicators and scaled numbers, and store its ``encoding``."""
+    """List the win classifier's indicators and scaled numbers, and store their ``encoding``."""
     fitted, rows = _fit_encoding(spark, data_dir, output)
     return fitted.classifier_entries(rows, ["snapshot_id"])
 
 
 def regressor_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the close-time model's input, scaled codes and numbers, and store its ``encoding``."""
+    """List the close-time model's scaled codes and numbers, and store their ``encoding``."""
     fitted, rows = _fit_encoding(spark, data_dir, output)
     return fitted.regressor_entries(rows, ["snapshot_id"])
 

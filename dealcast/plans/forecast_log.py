@@ -16,6 +16,7 @@ __all__ = [
     "roc_curve",
     "roc_auc",
     "approx_auc_by_quarter",
+    "win_probability_calibration",
     "close_time_mae",
     "expected_revenue",
     "cohort_actuals",
@@ -77,6 +78,11 @@ def approx_auc_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_auc(log, [*_MODEL, "quarter_start"], "win_probability")
 
 
+def win_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each model's probabilities can be taken at face value to weight revenue."""
+    return metrics.calibration(_log(spark, data_dir), _MODEL)
+
+
 def close_time_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the error of each model's days to close with that of the sales team's guess."""
     log = _log(spark, data_dir).withColumn("predicted_days", round_clamp_days("raw_days"))

@@ -15,6 +15,7 @@ from dealcast.operators.lines import (
     first_closed_row,
     keep_closing_transitions,
     never_opened,
+    previous_stage,
 )
 from dealcast.schema import DEAL
 from dealcast.sources.csv_files import write_csv
@@ -29,6 +30,7 @@ __all__ = [
     "never_opened_deals",
     "first_closed_lines",
     "fill_missing_uploads",
+    "misreported_last_stages",
 ]
 
 HISTORY_END = datetime.date(2020, 1, 1)
@@ -113,3 +115,14 @@ def fill_missing_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "snapshot_lines")
     filled = carry_forward(lines.select(*LINE_KEY, "row_no", "stage", "volume"))
     return filled.withColumnRenamed("row_no", "source_row_no")
+
+
+def misreported_last_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines whose reported ``last_stage`` is not the one that their history gives.
+
+    Training takes the reported one on trust, both as a feature and to spot repeated closes.
+    """
+    lines = read_table(spark, data_dir, "snapshot_lines")
+    reported = F.col("last_stage").alias("reported_last_stage")
+    derived = previous_stage(lines.select("row_no", *LINE_KEY, "stage", reported))
+    return derived.where(~F.equal_null("last_stage", "reported_last_stage"))

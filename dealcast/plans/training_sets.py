@@ -15,7 +15,7 @@ from dealcast.operators.snapshots import (
 from dealcast.plans.exports import read_exports, write_cleaned_lines
 from dealcast.schema import DEAL, SNAPSHOT_LINES
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import StoredTable
+from dealcast.sources.stored_table import BY_UPLOAD_MONTH, StoredTable
 from dealcast.sources.tables import read_table
 from dealcast.workspace import materialize
 
@@ -104,7 +104,10 @@ def deal_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_training_set(lines: DataFrame, catalog: DataFrame, folder: OutputFolder) -> DataFrame:
-    """Write and return ``training_rows``, beside ``won_snapshots`` and unknown-stage ``quarantine``."""
+    """Write and return ``training_rows``.
+
+    Beside them go the ``won_snapshots``, and in ``quarantine`` the open ones of unknown stage.
+    """
     snapshots = training.stored_snapshots(lines)
     rows = training.split_training_rows(snapshots, catalog)
     stored = folder.write_all(
@@ -131,7 +134,7 @@ def export_to_training_set(
     folder = OutputFolder(spark, output)
     cleaned = write_cleaned_lines(*read_exports(spark, data_dir), folder)
     catalog = read_table(spark, data_dir, "stage_catalog")
-    return write_training_set(cleaned, catalog, folder)
+    return write_training_set(materialize(cleaned, "cleaned-lines"), catalog, folder)
 
 
 def _unsplit_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -166,7 +169,7 @@ def refresh_training_set(
     is_old = F.col("upload_date") <= F.lit(cutoff)
     earlier = _unsplit_rows(lines.where(is_old), catalog)
     path = OutputFolder(spark, output).path("training_table")
-    table = StoredTable.by_month(spark, path, earlier.schema)
+    table = StoredTable(spark, path, earlier.schema, BY_UPLOAD_MONTH)
     table.reset(earlier)
     return update_training_table(table, lines, lines.where(~is_old), catalog)
 

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,6 +23,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def size(spark: SparkSession, address: str) -> int:
+    """Return the bytes in the file at ``address``, a URI as given by ``DataFrame.inputFiles``."""
+    system, location = _locate(spark, unquote(address))
+    return system.getFileStatus(location).getLen()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move the folder at ``path`` to ``target``, which must not exist yet."""
+    (system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as the whole content of the file at ``path``."""
     system, location = _locate(spark, path)

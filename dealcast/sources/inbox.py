@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, IntegralType, StructField
 from dealcast.functions.parsing import parse_integer, parse_number, split_fields, unquote
 from dealcast.operators.ordering import running_totals
 from dealcast.sources.layouts import Layout
+from dealcast.workspace import materialize, spread
 
 OK, BAD_SHAPE, BAD_VALUE = "ok", "bad_shape", "bad_value"
 
@@ -51,8 +52,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     picked = F.transform("places", lambda place: unquote(F.get("fields", place)))
     texts = (
-        lines.where("line_no > 1 and line_text != ''")
-        .join(headers, "file_name")
+        spread(lines.where("line_no > 1 and line_text != ''"))
+        .join(materialize(headers, "headers"), "file_name")
         .withColumn("fields", fields)
         .withColumn("texts", F.transform(picked, text))
     )

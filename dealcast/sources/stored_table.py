@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that are revised batch by batch."""
 
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,52 +10,61 @@ from pyspark.sql.types import StructType
 from dealcast.functions.dates import month_start
 from dealcast.operators.joins import attach
 from dealcast.sources import files
+from dealcast.workspace import no_rows
 
 _REWRITING = "rewriting"
 
 
+class Partitioning(NamedTuple):
+    """A partition column with few values, dates or whole numbers, derived from a non-null one."""
+
+    name: str
+    source: str
+    derive: Callable[[str], Column]
+
+    @property
+    def value(self) -> Column:
+        """A row's partition."""
+        return self.derive(self.source)
+
+
+BY_UPLOAD_DATE = Partitioning("upload_date", "upload_date", F.col)
+BY_UPLOAD_MONTH = Partitioning("upload_month", "upload_date", month_start)
+BY_UPLOAD_YEAR = Partitioning("upload_year", "upload_date", F.year)
+
+
+def by_bucket(key: str, buckets: int) -> Partitioning:
+    """Spread rows by a hash of ``key``; the number of ``buckets`` is fixed once it is written."""
+    return Partitioning("bucket", key, lambda name: F.pmod(F.xxhash64(name), F.lit(buckets)))
+
+
 class StoredTable:
     """A plain Parquet table at ``<path>/data`` of which a batch rewrites only what it touches.
 
-    ``partition`` is a date or whole-number column that is never null and has few values. If it
-    is not one of the rows' own, ``derive`` computes it.
-
     Spark replaces a partition by deleting and renaming, so a stop in between would lose it. The
     partitions about to be rewritten are therefore copied to ``<path>/backup``, and the next
     write puts them back if the last one did not finish. There must be one writer at a time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition: str,
-        derive: Column | None = None,
+        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
     ) -> None:
         self.spark = spark
         self.schema = schema
-        self.partition = partition
+        self.partitioning = partitioning
         self.data_path = f"{path}/data"
         self._backup_path = f"{path}/backup"
         self._state_path = f"{path}/state"
-        self._derive = F.col(partition) if derive is None else derive
-        self._empty = self._with_partition(spark.createDataFrame([], schema)).limit(0)
-
-    @classmethod
-    def by_month(cls, spark: SparkSession, path: str, schema: StructType) -> "StoredTable":
-        """Open a table with one partition per month of its ``upload_date``."""
-        return cls(spark, path, schema, "upload_month", month_start("upload_date"))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Return the stored rows, or those of the given ``partitions``."""
-        if partitions is None:
-            paths = [self.data_path]
-        else:
-            paths = [self._partition_path(value) for value in partitions]
-        paths = [path for path in paths if files.exists(self.spark, path)]
-        reader = self.spark.read.schema(self._empty.schema).option("basePath", self.data_path)
-        return (reader.parquet(*paths) if paths else self._empty).select(*self.schema.names)
+        paths = [self.data_path] if partitions is None else map(self._path_of, partitions)
+        present = [path for path in paths if files.exists(self.spark, path)]
+        nothing = no_rows(self.spark, self.schema)
+        if not present:
+            return nothing
+        reader = self.spark.read.schema(self._partitioned(nothing).schema)
+        return reader.option("basePath", self.data_path).parquet(*present).select(*nothing.columns)
 
     def reset(self, rows: DataFrame) -> None:
         """Start the table over with ``rows``."""
@@ -72,25 +82,30 @@ class StoredTable:
         return touched
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows that match a row of ``keys``."""
+        """Put ``rows``, the new rows of ``keys``, in the place of all stored rows of those keys."""
         self._recover()
-        outdated = attach(self.read(), keys, keys.columns, "left_semi")
+        if self.partitioning.source in keys.columns:
+            touched = self._partitions_of(keys)
+        else:
+            outdated = attach(self.read(), keys, keys.columns, "left_semi")
+            touched = self._partitions_of(outdated.unionByName(rows))
         self._rewrite(
-            self._partitions_of(outdated.unionByName(rows)),
+            touched,
             lambda stored: attach(stored, keys, keys.columns, "left_anti").unionByName(rows),
         )
 
-    def _partition_path(self, value: object) -> str:
-        return f"{self.data_path}/{self.partition}={value}"
+    def _path_of(self, partition: object) -> str:
+        return f"{self.data_path}/{self.partitioning.name}={partition}"
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).withColumn(self.partition, self._derive)
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        ordered = rows.select(*self.schema.names)
+        return ordered.withColumn(self.partitioning.name, self.partitioning.value)
 
     def _partitions_of(self, rows: DataFrame) -> set:
-        return {value for (value,) in rows.select(self._derive).distinct().collect()}
+        return {value for (value,) in rows.select(self.partitioning.value).distinct().collect()}
 
     def _rewrite(self, touched: set, revise: Callable[[DataFrame], DataFrame]) -> None:
-        existing = {value for value in touched if files.exists(self.spark, self._partition_path(value))}
+        existing = {each for each in touched if files.exists(self.spark, self._path_of(each))}
         if not existing:
             self._overwrite(revise(self.read(existing)))
             return
@@ -98,19 +113,19 @@ class StoredTable:
         files.write_note(self.spark, self._state_path, _REWRITING)
         written = self._overwrite(revise(self._backup()))
         for emptied in existing - written:
-            blank = self._empty.drop(self.partition)
-            blank.write.parquet(self._partition_path(emptied), mode="overwrite")
+            blank = no_rows(self.spark, self.schema).drop(self.partitioning.name)
+            blank.write.parquet(self._path_of(emptied), mode="overwrite")
         files.write_note(self.spark, self._state_path, "")
 
     def _overwrite(self, rows: DataFrame, mode: str = "dynamic") -> set:
         """Write the partitions that occur in ``rows``, large ones in parts, and return them."""
-        seen = Observation()
+        name, seen = self.partitioning.name, Observation()
         (
-            self._with_partition(rows)
-            .hint("rebalance", self.partition)
-            .observe(seen, F.collect_set(self.partition).alias("partitions"))
+            self._partitioned(rows)
+            .hint("rebalance", name)
+            .observe(seen, F.collect_set(name).alias("partitions"))
             .write.option("partitionOverwriteMode", mode)
-            .partitionBy(self.partition)
+            .partitionBy(name)
             .parquet(self.data_path, mode="overwrite")
         )
         return set(seen.get["partitions"])

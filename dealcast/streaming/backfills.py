@@ -4,16 +4,17 @@ The stream is resumed from its checkpoint for each delivery, as a scheduled job
 put into its inbox afterwards carry on from there.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.concurrency import map_together
+from dealcast.concurrency import run_together
 from dealcast.models.final import save_models
 from dealcast.operators.cleaning import EXPORT_KEY
 from dealcast.operators.training import stored_snapshots, training_rows
 from dealcast.plans.exports import read_exports
+from dealcast.schema import MOVEMENT_EXPORT
 from dealcast.sources import files
 from dealcast.sources.batches import rising_batches
 from dealcast.sources.outputs import OutputFolder
@@ -21,8 +22,14 @@ from dealcast.sources.tables import read_table
 from dealcast.streaming.base import StreamJob
 from dealcast.streaming.changes import DealState
 from dealcast.streaming.exports import AttachStages, CleanExport
-from dealcast.streaming.snapshots import ClosedRevenue, GuessedForecast, StageFunnel, WinScores
-from dealcast.workspace import materialize
+from dealcast.streaming.snapshots import (
+    ClosedRevenue,
+    GuessedForecast,
+    LineStream,
+    StageFunnel,
+    WinScores,
+)
+from dealcast.workspace import materialize, spread
 
 __all__ = [
     "stream_attach_stages",
@@ -35,25 +42,42 @@ __all__ = [
 ]
 
 
-def backfill(job: StreamJob, deliveries: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
-    """Deliver batches to the inboxes of ``job``, catching up after each, and return its result.
+class Backfill:
+    """Batches for the inboxes of ``folder``, by inbox name, written out and ready to deliver.
 
-    A batch that an earlier, stopped backfill has delivered is not delivered again.
+    A delivery is one move, so a stream never sees half of it. What an earlier, stopped backfill
+    has delivered is not delivered again.
     """
-    for number in range(max(map(len, deliveries.values()))):
 
-        def deliver(inbox: str) -> None:
-            path = f"{inbox}/delivery_{number}"
-            if number < len(deliveries[inbox]) and not files.is_complete(job.spark, path):
-                deliveries[inbox][number].write.parquet(path, mode="overwrite")
+    def __init__(self, folder: OutputFolder, **inboxes: Sequence[DataFrame]) -> None:
+        self.folder, self.outbox = folder, folder.subfolder("outbox")
+        self.steps: list[list[str]] = [[] for _ in range(max(map(len, inboxes.values())))]
+        pending = {}
+        for inbox, batches in inboxes.items():
+            for step, batch in enumerate(batches):
+                name = f"{inbox}/delivery_{step}"
+                if not files.exists(folder.spark, folder.path(name)):
+                    self.steps[step].append(name)
+                    pending[name] = batch
+        self.outbox.write_all(**{name: spread(batch) for name, batch in pending.items()})
 
-        map_together(job.spark, deliver, deliveries)
-        job.catch_up()
-    return job.result()
+    def run(self, job: StreamJob) -> DataFrame:
+        """Deliver batch after batch, let ``job`` catch up after each, and return its result."""
+        for names in self.steps:
+            for name in names:
+                files.move(job.spark, self.outbox.path(name), self.folder.path(name))
+            job.catch_up()
+        return job.result()
 
 
-def _line_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return rising_batches(read_table(spark, data_dir, "snapshot_lines"), "row_no")
+def _backfill_lines(job: LineStream, data_dir: str) -> DataFrame:
+    lines = read_table(job.spark, data_dir, "snapshot_lines")
+    batches = [batch.select(*job.line_schema.names) for batch in rising_batches(lines, "row_no")]
+    return Backfill(job.folder, inbox=batches).run(job)
+
+
+def _movement_batches(movements: DataFrame) -> list[DataFrame]:
+    return rising_batches(movements.select(*MOVEMENT_EXPORT.names), "row_no")
 
 
 def stream_attach_stages(
@@ -61,30 +85,33 @@ def stream_attach_stages(
 ) -> DataFrame:
     """Match movement rows with their correct stage as both exports arrive, in either order."""
     folder = OutputFolder(spark, output)
+    stages = read_table(spark, data_dir, "stage_export")
+    backfill = Backfill(
+        folder,
+        movement_inbox=_movement_batches(read_table(spark, data_dir, "movement_export")),
+        stage_inbox=rising_batches(stages, F.hash(*stages.columns)),
+    )
     aliases = read_table(spark, data_dir, "stage_aliases")
     job = AttachStages(folder.path("movement_inbox"), folder.path("stage_inbox"), aliases, folder)
-    stages = read_table(spark, data_dir, "stage_export")
-    deliveries = {
-        job.movement_inbox: rising_batches(read_table(spark, data_dir, "movement_export"), "row_no"),
-        job.stage_inbox: rising_batches(stages, F.hash(*stages.columns)),
-    }
-    matched = backfill(job, deliveries)
-    return matched.select("row_no", *EXPORT_KEY, "product_code", "line_value", "stage")
+    return backfill.run(job).select("row_no", *EXPORT_KEY, "product_code", "line_value", "stage")
 
 
 def stream_clean_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the cleaned snapshot table current as export lines arrive, cleaning only their deals."""
     folder = OutputFolder(spark, output)
     movements, stages = read_exports(spark, data_dir)
-    job = CleanExport(folder.path("inbox"), materialize(stages, "stages"), folder)
-    return backfill(job, {job.inbox: rising_batches(movements, "row_no")})
+    backfill, stored_stages = run_together(
+        spark,
+        lambda: Backfill(folder, inbox=_movement_batches(movements)),
+        lambda: materialize(stages, "stages"),
+    )
+    return backfill.run(CleanExport(folder.path("inbox"), stored_stages, folder))
 
 
 def stream_stage_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep line counts and volume by upload and stage current as snapshot files arrive."""
     folder = OutputFolder(spark, output)
-    job = StageFunnel(folder.path("inbox"), folder)
-    return backfill(job, {job.inbox: _line_batches(spark, data_dir)})
+    return _backfill_lines(StageFunnel(folder.path("inbox"), folder), data_dir)
 
 
 def stream_closed_revenue(
@@ -92,8 +119,7 @@ def stream_closed_revenue(
 ) -> DataFrame:
     """Keep won and lost revenue by month current, counting each product's close only once."""
     folder = OutputFolder(spark, output)
-    job = ClosedRevenue(folder.path("inbox"), folder)
-    return backfill(job, {job.inbox: _line_batches(spark, data_dir)})
+    return _backfill_lines(ClosedRevenue(folder.path("inbox"), folder), data_dir)
 
 
 def stream_guessed_forecast(
@@ -101,8 +127,8 @@ def stream_guessed_forecast(
 ) -> DataFrame:
     """Update each upload's stage-weighted quarterly forecast as lines and corrections arrive."""
     folder = OutputFolder(spark, output)
-    job = GuessedForecast(folder.path("inbox"), read_table(spark, data_dir, "stage_catalog"), folder)
-    return backfill(job, {job.inbox: _line_batches(spark, data_dir)})
+    catalog = read_table(spark, data_dir, "stage_catalog")
+    return _backfill_lines(GuessedForecast(folder.path("inbox"), catalog, folder), data_dir)
 
 
 def stream_win_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,14 +136,17 @@ def stream_win_scores(spark: SparkSession, data_dir: str, output: str | None = N
     folder = OutputFolder(spark, output)
     lines = read_table(spark, data_dir, "snapshot_lines")
     catalog = read_table(spark, data_dir, "stage_catalog")
-    model = save_models(training_rows(stored_snapshots(lines), catalog), folder.subfolder("model"))
-    job = WinScores(folder.path("inbox"), model, catalog, folder, lines.schema)
-    return backfill(job, {job.inbox: rising_batches(lines, "row_no")})
+    backfill, model = run_together(
+        spark,
+        lambda: Backfill(folder, inbox=rising_batches(lines, "row_no")),
+        lambda: save_models(training_rows(stored_snapshots(lines), catalog), folder),
+    )
+    return backfill.run(WinScores(folder.path("inbox"), model, catalog, folder, lines.schema))
 
 
 def stream_deal_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each deal's current stage up to date from a feed of late and redelivered changes."""
     folder = OutputFolder(spark, output)
     changes = read_table(spark, data_dir, "stage_changes")
-    job = DealState(folder.path("inbox"), folder)
-    return backfill(job, {job.inbox: rising_batches(changes, F.unix_seconds("logged_at"))})
+    backfill = Backfill(folder, inbox=rising_batches(changes, F.unix_seconds("logged_at")))
+    return backfill.run(DealState(folder.path("inbox"), folder))

@@ -10,6 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from dealcast.sources import files
 from dealcast.sources.outputs import OutputFolder
+from dealcast.sources.stored_table import Partitioning, StoredTable
+from dealcast.workspace import no_rows
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +40,7 @@ class BatchLog:
     def before(self, batch_id: int, schema: StructType) -> DataFrame:
         """Return the rows of all earlier batches."""
         if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         batches = self.spark.read.schema(StructType([*schema, StructField("batch", LongType())]))
         return batches.parquet(self.path).where(F.col("batch") < batch_id).drop("batch")
 
@@ -94,3 +96,9 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Resume the stream, process all that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def _log(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, self.folder.path(name))
+
+    def _table(self, name: str, schema: StructType, partitioning: Partitioning) -> StoredTable:
+        return StoredTable(self.spark, self.folder.path(name), schema, partitioning)

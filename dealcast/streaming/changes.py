@@ -8,9 +8,8 @@ from dealcast.functions.stages import is_closed
 from dealcast.operators.history import effective_changes
 from dealcast.schema import DEAL, STAGE_CHANGES
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import StoredTable
+from dealcast.sources.stored_table import by_bucket
 from dealcast.streaming.base import StreamJob, arriving
-from dealcast.workspace import materialize
 
 _SUMMARY = (
     "opportunity_name string, changes bigint, first_closed_on date,"
@@ -22,24 +21,27 @@ _SUMMARY = (
 class DealState(StreamJob):
     """Keeps each deal's current stage in ``deal_state``, from late and redelivered changes.
 
-    The stream drops redeliveries. A deal is stored as a summary of fixed size (a count, its
-    first close and its last two changes) into which each batch's summary is merged. The table is
-    spread over ``buckets`` partitions by deal, a number that must not change once it is written.
+    A change is logged when it is first seen, and a batch looks for redeliveries only in the part
+    of the log that its ids span. A deal is stored as a summary of fixed size (a count, its first
+    close and its last two changes), into which the summary of its new changes is merged.
     """
 
     def __init__(self, inbox: str, folder: OutputFolder, buckets: int = 16) -> None:
         super().__init__(folder)
         self.inbox = inbox
-        bucket = F.pmod(F.xxhash64(DEAL), F.lit(buckets))
-        path = folder.path("deal_state")
-        self.summaries = StoredTable(self.spark, path, StructType.fromDDL(_SUMMARY), "bucket", bucket)
+        self.seen = self._log("changes")
+        schema = StructType.fromDDL(_SUMMARY)
+        self.summaries = self._table("deal_state", schema, by_bucket(DEAL, buckets))
 
     def stream(self) -> DataFrame:
-        changes = effective_changes(arriving(self.spark, self.inbox, STAGE_CHANGES))
-        return changes.dropDuplicates(["change_id"])
+        return effective_changes(arriving(self.spark, self.inbox, STAGE_CHANGES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.summaries.merge(_summarize(materialize(batch, "changes"), batch_id), _combine)
+        lowest, highest = batch.agg(F.min("change_id"), F.max("change_id")).first()
+        in_span = F.col("change_id").between(lowest, highest)
+        seen = self.seen.before(batch_id, batch.schema).where(in_span)
+        new = self.seen.append(batch_id, batch.distinct().join(seen, "change_id", "left_anti"))
+        self.summaries.merge(_summarize(new, batch_id), _combine)
 
     def result(self) -> DataFrame:
         return self.summaries.read().select(

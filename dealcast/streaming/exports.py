@@ -10,8 +10,8 @@ from dealcast.operators.joins import attach
 from dealcast.operators.pseudonyms import DICTIONARY, pseudonym_dictionary
 from dealcast.schema import DEAL, MOVEMENT_EXPORT, SNAPSHOT_LINES, STAGE_EXPORT
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import StoredTable
-from dealcast.streaming.base import BatchLog, StreamJob, arriving
+from dealcast.sources.stored_table import BY_UPLOAD_MONTH
+from dealcast.streaming.base import StreamJob, arriving
 from dealcast.workspace import materialize
 
 
@@ -28,8 +28,8 @@ class AttachStages(StreamJob):
     ) -> None:
         super().__init__(folder)
         self.movement_inbox, self.stage_inbox, self.aliases = movement_inbox, stage_inbox, aliases
-        self.arrivals = BatchLog(self.spark, folder.path("arrivals"))
-        self.matched = BatchLog(self.spark, folder.path("matched"))
+        self.arrivals = self._log("arrivals")
+        self.matched = self._log("matched")
 
     def stream(self) -> DataFrame:
         movements = arriving(self.spark, self.movement_inbox, MOVEMENT_EXPORT)
@@ -69,10 +69,10 @@ class CleanExport(StreamJob):
     def __init__(self, inbox: str, stages: DataFrame, folder: OutputFolder) -> None:
         super().__init__(folder)
         self.inbox, self.stages = inbox, stages
-        self.staged = BatchLog(self.spark, folder.path("staged_lines"))
-        self.quarantine = BatchLog(self.spark, folder.path("quarantine"))
-        self.pseudonyms = BatchLog(self.spark, folder.path("pseudonyms"))
-        self.cleaned = StoredTable.by_month(self.spark, folder.path("cleaned_lines"), SNAPSHOT_LINES)
+        self.staged = self._log("staged_lines")
+        self.quarantine = self._log("quarantine")
+        self.pseudonyms = self._log("pseudonyms")
+        self.cleaned = self._table("cleaned_lines", SNAPSHOT_LINES, BY_UPLOAD_MONTH)
 
     def stream(self) -> DataFrame:
         return arriving(self.spark, self.inbox, MOVEMENT_EXPORT)
@@ -80,13 +80,17 @@ class CleanExport(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new, _ = run_together(
             self.spark,
-            lambda: self.staged.append(batch_id, cleaning.dated_lines(batch, self.stages)),
+            lambda: self.staged.append(batch_id, self._with_stages(batch)),
             lambda: self.quarantine.append(batch_id, cleaning.undated_rows(batch)),
         )
         known = self.pseudonyms.before(batch_id, DICTIONARY)
+
+        def extend_dictionary() -> DataFrame:
+            return self.pseudonyms.append(batch_id, pseudonym_dictionary(new, CONFIDENTIAL, known))
+
         added, deals = run_together(
             self.spark,
-            lambda: self.pseudonyms.append(batch_id, pseudonym_dictionary(new, CONFIDENTIAL, known)),
+            extend_dictionary,
             lambda: materialize(new.select(DEAL).distinct(), "changed-deals"),
         )
         earlier = attach(self.staged.before(batch_id, new.schema), deals, [DEAL], "left_semi")
@@ -96,3 +100,9 @@ class CleanExport(StreamJob):
 
     def result(self) -> DataFrame:
         return self.cleaned.read()
+
+    def _with_stages(self, batch: DataFrame) -> DataFrame:
+        """Join a batch with only the stages of its own dates, of which the calendar has few."""
+        dated = batch.select("dt_date").distinct().where(cleaning.upload_date().isNotNull())
+        days = [row.dt_date for row in dated.collect()]
+        return cleaning.dated_lines(batch, self.stages.where(F.col("dt_date").isin(days)))

@@ -21,13 +21,19 @@ from dealcast.operators.snapshots import DEAL_DAY, attach_product_mix, opportuni
 from dealcast.operators.training import scorable_rows
 from dealcast.schema import SNAPSHOT_LINES
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import StoredTable
-from dealcast.streaming.base import BatchLog, StreamJob, arriving
+from dealcast.sources.stored_table import BY_UPLOAD_MONTH, BY_UPLOAD_YEAR
+from dealcast.streaming.base import StreamJob, arriving
 from dealcast.workspace import materialize
 
-_FIGURES = StructType(
-    [SNAPSHOT_LINES[name] for name in ("row_no", *LINE_KEY, "stage", "expected_closing", "volume")]
+_SCORES = (
+    "snapshot_id bigint, opportunity_name string, upload_date date,"
+    " volume double, win_probability double"
 )
+_FORECAST = "upload_date date, quarter_start date, line_count bigint, guessed_revenue double"
+
+
+def _line_columns(*names: str) -> StructType:
+    return StructType([SNAPSHOT_LINES[name] for name in names])
 
 
 def _totals(lines: DataFrame, *by: Column | str, amount: str = "volume") -> DataFrame:
@@ -37,13 +43,13 @@ def _totals(lines: DataFrame, *by: Column | str, amount: str = "volume") -> Data
 
 
 class LineStream(StreamJob):
-    """A job over the snapshot lines that arrive in the folder ``inbox``."""
+    """A job over the snapshot lines that arrive in ``inbox``, of which it reads ``line_schema``."""
 
-    def __init__(
-        self, inbox: str, folder: OutputFolder, line_schema: StructType = SNAPSHOT_LINES
-    ) -> None:
+    line_schema = _line_columns("row_no", *LINE_KEY, "stage", "expected_closing", "volume")
+
+    def __init__(self, inbox: str, folder: OutputFolder) -> None:
         super().__init__(folder)
-        self.inbox, self.line_schema = inbox, line_schema
+        self.inbox = inbox
 
     def lines(self) -> DataFrame:
         """Return the arriving lines."""
@@ -56,6 +62,7 @@ class StageFunnel(LineStream):
     The stream's state is the result itself: one row per upload date and stage.
     """
 
+    line_schema = _line_columns("upload_date", "stage", "last_stage", "volume")
     output_mode = "complete"
 
     def stream(self) -> DataFrame:
@@ -80,13 +87,13 @@ class ClosedRevenue(LineStream):
 
     def __init__(self, inbox: str, folder: OutputFolder) -> None:
         super().__init__(inbox, folder)
-        self.closes = StoredTable.by_month(self.spark, folder.path("first_closes"), _FIGURES)
+        self.closes = self._table("first_closes", self.line_schema, BY_UPLOAD_MONTH)
 
     def stream(self) -> DataFrame:
-        return first_closed_row(self.lines().select(*_FIGURES.names))
+        return first_closed_row(self.lines())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        closes = materialize(batch, "closes")
+        closes = OutputFolder(self.spark).write("closes", batch)
         self.closes.replace(closes.select(*SERIES), closes)
         month = month_start("upload_date").alias("month_start")
         self.folder.write("totals", _totals(self.closes.read(), month, "stage"))
@@ -99,34 +106,30 @@ class GuessedForecast(LineStream):
     """Keeps each upload's stage-weighted revenue by fiscal quarter of closing in ``forecast``.
 
     Corrections replace their lines in ``standing_lines``, and the forecast is summed again for
-    the upload months that a batch touches.
+    the uploads that a batch has lines for.
     """
 
     def __init__(self, inbox: str, catalog: DataFrame, folder: OutputFolder) -> None:
         super().__init__(inbox, folder)
         self.catalog = catalog
-        self.standing = StoredTable.by_month(self.spark, folder.path("standing_lines"), _FIGURES)
-        schema = self._forecast(self.standing.read([])).schema
-        path = folder.path("forecast")
-        self.forecast = StoredTable(self.spark, path, schema, "upload_year", F.year("upload_date"))
+        self.standing = self._table("standing_lines", self.line_schema, BY_UPLOAD_MONTH)
+        self.forecast = self._table("forecast", StructType.fromDDL(_FORECAST), BY_UPLOAD_YEAR)
 
     def stream(self) -> DataFrame:
-        return self.lines().select(*_FIGURES.names)
+        return self.lines()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self.standing.read(self.standing.merge(batch, latest_lines))
+        months = self.standing.merge(batch, latest_lines)
         uploads = materialize(batch.select("upload_date").distinct(), "uploads")
-        revised = self._forecast(lines.join(uploads, "upload_date", "left_semi"))
-        self.forecast.replace(uploads, materialize(revised, "forecast"))
-
-    def result(self) -> DataFrame:
-        return self.forecast.read()
-
-    def _forecast(self, lines: DataFrame) -> DataFrame:
+        lines = self.standing.read(months).join(uploads, "upload_date", "left_semi")
         guessed = filter_status(lines, "open").where(F.isnotnull("expected_closing"))
         weighted = guessed_revenue(guessed.join(self.catalog, "stage"))
         quarter = fiscal_quarter_start("guessed_close").alias("quarter_start")
-        return _totals(weighted, "upload_date", quarter, amount="guessed_revenue")
+        revised = _totals(weighted, "upload_date", quarter, amount="guessed_revenue")
+        self.forecast.replace(uploads, revised)
+
+    def result(self) -> DataFrame:
+        return self.forecast.read()
 
 
 class WinScores(LineStream):
@@ -136,8 +139,6 @@ class WinScores(LineStream):
     each deal and date in a batch is rolled up and scored again from all its lines so far.
     """
 
-    _SNAPSHOT = ("snapshot_id", *DEAL_DAY, "volume")
-
     def __init__(
         self,
         inbox: str,
@@ -146,14 +147,10 @@ class WinScores(LineStream):
         folder: OutputFolder,
         line_schema: StructType = SNAPSHOT_LINES,
     ) -> None:
-        super().__init__(inbox, folder, line_schema)
-        self.model, self.catalog = model, catalog
-        self.log = BatchLog(self.spark, folder.path("lines"))
-        schema = StructType.fromDDL(
-            "snapshot_id bigint, opportunity_name string, upload_date date,"
-            " volume double, win_probability double"
-        )
-        self.scores = StoredTable.by_month(self.spark, folder.path("scores"), schema)
+        super().__init__(inbox, folder)
+        self.model, self.catalog, self.line_schema = model, catalog, line_schema
+        self.log = self._log("lines")
+        self.scores = self._table("scores", StructType.fromDDL(_SCORES), BY_UPLOAD_MONTH)
 
     def stream(self) -> DataFrame:
         return keep_closing_transitions(self.lines())
@@ -165,8 +162,9 @@ class WinScores(LineStream):
         logged = self.log.before(batch_id, new.schema).where(F.col("upload_date").isin(days))
         lines = attach(logged, changed, DEAL_DAY, "left_semi").union(new)
         rows = attach_product_mix(scorable_rows(opportunity_rollup(lines), self.catalog), lines)
-        scores = score_win(self.model, self.model.encoding.features(rows, self._SNAPSHOT))
-        self.scores.replace(changed, materialize(scores.select(*self.scores.schema.names), "scores"))
+        features = self.model.encoding.features(rows, ["snapshot_id", *DEAL_DAY, "volume"])
+        scores = score_win(self.model, features)
+        self.scores.replace(changed, scores.select(*self.scores.schema.names))
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -5,11 +5,14 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dealcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SMALL_FILE_BYTES = 8 * 2**20
+
 _lock = threading.RLock()
 _scratch_roots: dict[str, str] = {}
 
@@ -58,3 +61,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows that are read from only a few small files out over all cores.
+
+    Any larger input already has enough partitions, and is left alone.
+    """
+    spark = rows.sparkSession
+    cores, sources = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    is_narrow = len(sources) < cores and all(
+        files.size(spark, source) < _SMALL_FILE_BYTES for source in sources
+    )
+    return rows.repartition(cores) if is_narrow else rows
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return an empty table that Spark knows to be empty, and so leaves out of its plans."""
+    return spark.createDataFrame([], schema).limit(0)
