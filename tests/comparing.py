@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import cache
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from dealcast.jobs import sql_statements
@@ -54,3 +55,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, kinds))
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+def as_frame(relation: duckdb.DuckDBPyRelation) -> pd.DataFrame:
+    """Fetch a statement's rows into pandas."""
+    return pd.DataFrame(relation.fetchall(), columns=relation.columns)
