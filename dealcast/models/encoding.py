@@ -84,6 +84,15 @@ def _learn(rows: DataFrame) -> DataFrame:
     )
 
 
+def store_encoding(rows: DataFrame, path: str) -> None:
+    """Learn the levels and bounds of training ``rows`` and store them as a table.
+
+    Levels are coded in sorted order, except that the products which every row has come first.
+    """
+    coded = number_rows(_learn(rows), [F.col("low") == 0, "level"], "code", ["kind", "column_name"])
+    coded.write.parquet(path, mode="overwrite")
+
+
 def _is_inlined() -> Column:
     """Also true for a product that every row has, since its absence does not scale to 0."""
     return (F.col("code") < INLINE_LEVELS) | (F.col("low") > 0)
@@ -119,17 +128,14 @@ class Encoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, path: str | None = None) -> "Encoding":
-        """Learn the levels and bounds of training ``rows``, store them, and load them again."""
-        spark = rows.sparkSession
-        path = path or scratch_path(spark, "encoding")
-        order = [F.col("low") == 0, "level"]
-        coded = number_rows(_learn(rows), order, "code", by=["kind", "column_name"])
-        coded.write.parquet(path, mode="overwrite")
-        return cls.load(spark, path)
+        """Learn and store the encoding of training ``rows``, and load it again."""
+        path = path or scratch_path(rows.sparkSession, "encoding")
+        store_encoding(rows, path)
+        return cls.load(rows.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoding":
-        """Read the encoding that ``fit`` stored at ``path``."""
+        """Read the encoding that is stored at ``path``."""
         return cls(spark.read.schema(_TABLE).parquet(path))
 
     def classifier_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.models import encoding
-from dealcast.models.encoding import Encoding
+from dealcast.models.encoding import Encoding, store_encoding
 from dealcast.operators.lines import newest_upload
 from dealcast.operators.training import scorable_rows, stored_snapshots, training_rows
 from dealcast.sources.outputs import OutputFolder
@@ -45,6 +45,6 @@ def encode_open_deals(spark: SparkSession, data_dir: str, output: str | None = N
     catalog = read_table(spark, data_dir, "stage_catalog")
     snapshots = stored_snapshots(lines)
     path = OutputFolder(spark, output).path("encoding")
-    stored = Encoding.fit(training_rows(snapshots, catalog), path)
+    store_encoding(training_rows(snapshots, catalog), path)
     open_now = scorable_rows(newest_upload(snapshots, lines), catalog)
-    return stored.classifier_entries(open_now, ["snapshot_id"])
+    return Encoding.load(spark, path).classifier_entries(open_now, ["snapshot_id"])

@@ -153,6 +153,7 @@ def update_training_table(
     deals = materialize(new_lines.select(DEAL).distinct(), "changed-deals")
     history = attach(lines, deals, [DEAL], "left_semi")
     rebuilt = materialize(_unsplit_rows(history, catalog), "rebuilt-rows")
+    table.recover()
     outdated = attach(table.read(), deals, [DEAL], "left_semi")
     changes = materialize(training.label_changes(outdated, rebuilt), "label-changes")
     table.replace(deals, rebuilt)

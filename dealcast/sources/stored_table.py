@@ -76,14 +76,14 @@ class StoredTable:
 
         Returns those partitions. If ``resolve`` ignores repeats, so does the merge.
         """
-        self._recover()
+        self.recover()
         touched = self._partitions_of(batch)
         self._rewrite(touched, lambda stored: resolve(stored.unionByName(batch)))
         return touched
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows``, the new rows of ``keys``, in the place of all stored rows of those keys."""
-        self._recover()
+        self.recover()
         if self.partitioning.source in keys.columns:
             touched = self._partitions_of(keys)
         else:
@@ -94,6 +94,12 @@ class StoredTable:
             lambda stored: attach(stored, keys, keys.columns, "left_anti").unionByName(rows),
         )
 
+    def recover(self) -> None:
+        """Put back the partitions of a write that did not finish, if there was one."""
+        if files.read_note(self.spark, self._state_path) == _REWRITING:
+            self._overwrite(self._backup())
+            files.write_note(self.spark, self._state_path, "")
+
     def _path_of(self, partition: object) -> str:
         return f"{self.data_path}/{self.partitioning.name}={partition}"
 
@@ -132,8 +138,3 @@ class StoredTable:
 
     def _backup(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._backup_path)
-
-    def _recover(self) -> None:
-        if files.read_note(self.spark, self._state_path) == _REWRITING:
-            self._overwrite(self._backup())
-            files.write_note(self.spark, self._state_path, "")

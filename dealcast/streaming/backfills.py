@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.concurrency import run_together
-from dealcast.models.final import save_models
+from dealcast.models.final import load_win_model, save_models
 from dealcast.operators.cleaning import EXPORT_KEY
 from dealcast.operators.training import stored_snapshots, training_rows
 from dealcast.plans.exports import read_exports
@@ -136,11 +136,12 @@ def stream_win_scores(spark: SparkSession, data_dir: str, output: str | None = N
     folder = OutputFolder(spark, output)
     lines = read_table(spark, data_dir, "snapshot_lines")
     catalog = read_table(spark, data_dir, "stage_catalog")
-    backfill, model = run_together(
+    backfill, _ = run_together(
         spark,
         lambda: Backfill(folder, inbox=rising_batches(lines, "row_no")),
         lambda: save_models(training_rows(stored_snapshots(lines), catalog), folder),
     )
+    model = load_win_model(folder)
     return backfill.run(WinScores(folder.path("inbox"), model, catalog, folder, lines.schema))
 
 
