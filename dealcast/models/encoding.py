@@ -199,9 +199,8 @@ class Encoding:
             F.concat(constant(amounts, "array<string>"), F.array(*names)).alias("names"),
             F.concat(self._amounts(), F.array(*values)).alias("values"),
         )
-        entries = listed.select("*", F.posexplode("values").alias("place", "feature_value")).select(
-            *keep, F.get("names", "place").alias("feature"), "feature_value"
-        )
+        cells = listed.select("*", F.posexplode_outer("values").alias("place", "feature_value"))
+        entries = cells.select(*keep, F.get("names", "place").alias("feature"), "feature_value")
         if self._has_joined_products:
             entries = entries.unionByName(self._joined_products(rows, keep).drop("code"))
         return entries.where("feature_value != 0")

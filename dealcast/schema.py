@@ -114,6 +114,11 @@ _STAND_INS = {
 }
 
 
+def columns_of(schema: StructType, *names: str) -> StructType:
+    """Return the named part of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
 def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     """Check ``rows`` against ``schema`` by column name and give them its types.
 

@@ -76,33 +76,32 @@ def _backfill_lines(job: LineStream, data_dir: str) -> DataFrame:
     return Backfill(job.folder, inbox=batches).run(job)
 
 
-def _movement_batches(movements: DataFrame) -> list[DataFrame]:
-    return rising_batches(movements.select(*MOVEMENT_EXPORT.names), "row_no")
-
-
 def stream_attach_stages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match movement rows with their correct stage as both exports arrive, in either order."""
     folder = OutputFolder(spark, output)
+    columns = ["row_no", *EXPORT_KEY, "product_code", "line_value"]
+    movements = read_table(spark, data_dir, "movement_export").select(*columns)
     stages = read_table(spark, data_dir, "stage_export")
     backfill = Backfill(
         folder,
-        movement_inbox=_movement_batches(read_table(spark, data_dir, "movement_export")),
+        movement_inbox=rising_batches(movements, "row_no"),
         stage_inbox=rising_batches(stages, F.hash(*stages.columns)),
     )
-    aliases = read_table(spark, data_dir, "stage_aliases")
-    job = AttachStages(folder.path("movement_inbox"), folder.path("stage_inbox"), aliases, folder)
-    return backfill.run(job).select("row_no", *EXPORT_KEY, "product_code", "line_value", "stage")
+    inboxes = folder.path("movement_inbox"), folder.path("stage_inbox")
+    job = AttachStages(*inboxes, read_table(spark, data_dir, "stage_aliases"), folder, columns)
+    return backfill.run(job).select(*columns, "stage")
 
 
 def stream_clean_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the cleaned snapshot table current as export lines arrive, cleaning only their deals."""
     folder = OutputFolder(spark, output)
     movements, stages = read_exports(spark, data_dir)
+    batches = rising_batches(movements.select(*MOVEMENT_EXPORT.names), "row_no")
     backfill, stored_stages = run_together(
         spark,
-        lambda: Backfill(folder, inbox=_movement_batches(movements)),
+        lambda: Backfill(folder, inbox=batches),
         lambda: materialize(stages, "stages"),
     )
     return backfill.run(CleanExport(folder.path("inbox"), stored_stages, folder))

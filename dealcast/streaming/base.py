@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+import datetime
 import threading
 from abc import ABC, abstractmethod
 
@@ -24,6 +25,16 @@ def arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def arrived(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """Read all that has appeared in the folder ``inbox`` so far."""
+    return spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True)
+
+
+def upload_dates(rows: DataFrame) -> list[datetime.date]:
+    """Return the upload dates that occur in ``rows``, of which the calendar allows only few."""
+    return rows.agg(F.collect_set("upload_date")).first()[0]
+
+
 class BatchLog:
     """An append-only table with one folder per micro-batch, so a replay replaces its own rows."""
 

@@ -1,5 +1,7 @@
 """Streams over the two raw CRM exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from dealcast.operators import cleaning
 from dealcast.operators.cleaning import CONFIDENTIAL, EXPORT_KEY
 from dealcast.operators.joins import attach
 from dealcast.operators.pseudonyms import DICTIONARY, pseudonym_dictionary
-from dealcast.schema import DEAL, MOVEMENT_EXPORT, SNAPSHOT_LINES, STAGE_EXPORT
+from dealcast.schema import DEAL, MOVEMENT_EXPORT, SNAPSHOT_LINES, STAGE_EXPORT, columns_of
 from dealcast.sources.outputs import OutputFolder
 from dealcast.sources.stored_table import BY_UPLOAD_MONTH
-from dealcast.streaming.base import StreamJob, arriving
+from dealcast.streaming.base import StreamJob, arriving, upload_dates
 from dealcast.workspace import materialize
 
 
@@ -20,27 +22,32 @@ class AttachStages(StreamJob):
 
     Either side may be any amount late, which would make the state of a stream-stream join as
     large as both exports. They are logged instead, sorted by upload date, and a batch is joined
-    with the logged rows of its own dates.
+    with the logged rows of its own dates. Of a movement row, only ``columns`` are kept.
     """
 
     def __init__(
-        self, movement_inbox: str, stage_inbox: str, aliases: DataFrame, folder: OutputFolder
+        self,
+        movement_inbox: str,
+        stage_inbox: str,
+        aliases: DataFrame,
+        folder: OutputFolder,
+        columns: Sequence[str] = tuple(MOVEMENT_EXPORT.names),
     ) -> None:
         super().__init__(folder)
         self.movement_inbox, self.stage_inbox, self.aliases = movement_inbox, stage_inbox, aliases
+        self.movement_schema = columns_of(MOVEMENT_EXPORT, *columns)
         self.arrivals = self._log("arrivals")
         self.matched = self._log("matched")
 
     def stream(self) -> DataFrame:
-        movements = arriving(self.spark, self.movement_inbox, MOVEMENT_EXPORT)
+        movements = arriving(self.spark, self.movement_inbox, self.movement_schema)
         stages = arriving(self.spark, self.stage_inbox, STAGE_EXPORT)
         both = movements.unionByName(stages, allowMissingColumns=True)
         return both.dropna(subset=EXPORT_KEY).withColumn("upload_date", cleaning.upload_date())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = self.arrivals.append(batch_id, batch.sortWithinPartitions("upload_date"))
-        days = new.agg(F.collect_set("upload_date")).first()[0]
-        on_those_days = F.col("upload_date").isin(days) | F.isnull("upload_date")
+        on_those_days = F.col("upload_date").isin(upload_dates(new)) | F.isnull("upload_date")
         old = self.arrivals.before(batch_id, new.schema).where(on_those_days)
         old_stages = self._stages(old)
         new_stages = attach(self._stages(new), old_stages, old_stages.columns, "left_anti")
@@ -53,7 +60,7 @@ class AttachStages(StreamJob):
         return self.matched.read()
 
     def _movements(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.isnotnull("row_no")).select(*MOVEMENT_EXPORT.names)
+        return arrivals.where(F.isnotnull("row_no")).select(*self.movement_schema.names)
 
     def _stages(self, arrivals: DataFrame) -> DataFrame:
         return cleaning.normalize_stages(arrivals.where(F.isnull("row_no")), self.aliases)

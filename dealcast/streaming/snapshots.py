@@ -19,10 +19,10 @@ from dealcast.operators.lines import (
 )
 from dealcast.operators.snapshots import DEAL_DAY, attach_product_mix, opportunity_rollup
 from dealcast.operators.training import scorable_rows
-from dealcast.schema import SNAPSHOT_LINES
+from dealcast.schema import SNAPSHOT_LINES, columns_of
 from dealcast.sources.outputs import OutputFolder
 from dealcast.sources.stored_table import BY_UPLOAD_MONTH, BY_UPLOAD_YEAR
-from dealcast.streaming.base import StreamJob, arriving
+from dealcast.streaming.base import StreamJob, arrived, arriving, upload_dates
 from dealcast.workspace import materialize
 
 _SCORES = (
@@ -32,10 +32,6 @@ _SCORES = (
 _FORECAST = "upload_date date, quarter_start date, line_count bigint, guessed_revenue double"
 
 
-def _line_columns(*names: str) -> StructType:
-    return StructType([SNAPSHOT_LINES[name] for name in names])
-
-
 def _totals(lines: DataFrame, *by: Column | str, amount: str = "volume") -> DataFrame:
     return lines.groupBy(*by).agg(
         F.count("*").alias("line_count"), F.zeroifnull(F.sum(amount)).alias(amount)
@@ -45,7 +41,9 @@ def _totals(lines: DataFrame, *by: Column | str, amount: str = "volume") -> Data
 class LineStream(StreamJob):
     """A job over the snapshot lines that arrive in ``inbox``, of which it reads ``line_schema``."""
 
-    line_schema = _line_columns("row_no", *LINE_KEY, "stage", "expected_closing", "volume")
+    line_schema = columns_of(
+        SNAPSHOT_LINES, "row_no", *LINE_KEY, "stage", "expected_closing", "volume"
+    )
 
     def __init__(self, inbox: str, folder: OutputFolder) -> None:
         super().__init__(folder)
@@ -62,7 +60,7 @@ class StageFunnel(LineStream):
     The stream's state is the result itself: one row per upload date and stage.
     """
 
-    line_schema = _line_columns("upload_date", "stage", "last_stage", "volume")
+    line_schema = columns_of(SNAPSHOT_LINES, "upload_date", "stage", "last_stage", "volume")
     output_mode = "complete"
 
     def stream(self) -> DataFrame:
@@ -135,8 +133,8 @@ class GuessedForecast(LineStream):
 class WinScores(LineStream):
     """Keeps a saved model's win probability of every open snapshot in ``scores``.
 
-    A snapshot depends on all lines of its deal and date. Lines are logged, sorted by date, and
-    each deal and date in a batch is rolled up and scored again from all its lines so far.
+    A snapshot depends on all lines of its deal and date. The stream only tells which of those
+    have new lines; they are rolled up and scored again from the inbox, which must keep its files.
     """
 
     def __init__(
@@ -149,18 +147,16 @@ class WinScores(LineStream):
     ) -> None:
         super().__init__(inbox, folder)
         self.model, self.catalog, self.line_schema = model, catalog, line_schema
-        self.log = self._log("lines")
         self.scores = self._table("scores", StructType.fromDDL(_SCORES), BY_UPLOAD_MONTH)
 
     def stream(self) -> DataFrame:
-        return keep_closing_transitions(self.lines())
+        return self.lines().select(*DEAL_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.log.append(batch_id, batch.sortWithinPartitions("upload_date"))
-        changed = materialize(new.select(*DEAL_DAY).distinct(), "changed-snapshots")
-        days = changed.agg(F.collect_set("upload_date")).first()[0]
-        logged = self.log.before(batch_id, new.schema).where(F.col("upload_date").isin(days))
-        lines = attach(logged, changed, DEAL_DAY, "left_semi").union(new)
+        changed = materialize(batch.distinct(), "changed-snapshots")
+        on_those_days = F.col("upload_date").isin(upload_dates(changed))
+        candidates = arrived(self.spark, self.inbox, self.line_schema).where(on_those_days)
+        lines = attach(candidates, changed, DEAL_DAY, "left_semi")
         rows = attach_product_mix(scorable_rows(opportunity_rollup(lines), self.catalog), lines)
         features = self.model.encoding.features(rows, ["snapshot_id", *DEAL_DAY, "volume"])
         scores = score_win(self.model, features)
