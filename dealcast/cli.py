@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.concurrency import map_together
 from dealcast.jobs import JOBS
-from dealcast.operators.lines import union_snapshots
+from dealcast.operators.lines import newest_upload, union_snapshots
+from dealcast.operators.training import scorable_rows, stored_snapshots
 from dealcast.plans.deliveries import ingest_lines
 from dealcast.plans.experiments import run_dataset
 from dealcast.plans.exports import clean_export_files
+from dealcast.plans.predictions import read_training_inputs, write_forecast
 from dealcast.schema import STAGE_ALIASES, STAGE_CATALOG, SchemaError, conform
 from dealcast.session import session_builder
 from dealcast.sources import layouts
@@ -34,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "experiment" and not (options.export or options.snapshots):
         parser.error("experiment needs --export, --snapshots or both")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("dealcast").setLevel(logging.INFO)
     spark = session_builder(f"dealcast {options.command}").getOrCreate()
     try:
         result = options.run(spark, options, OutputFolder(spark, options.output))
@@ -82,6 +87,12 @@ def _experiment(
     return results.where("best_auc or best_weighted or best_unweighted")
 
 
+def _score(spark: SparkSession, options: argparse.Namespace, folder: OutputFolder) -> DataFrame:
+    lines, catalog = read_training_inputs(spark, options.data)
+    open_now = scorable_rows(stored_snapshots(newest_upload(lines, lines)), catalog)
+    return write_forecast(open_now, OutputFolder(spark, options.models), folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("dealcast", description="Forecast revenue from CRM snapshots.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -113,4 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--catalog", help="Parquet stage catalog, if not the standard one")
     search.add_argument("--null-word", help="word that stands for a missing value, such as NA")
     search.set_defaults(run=_experiment)
+
+    score = commands.add_parser("score", parents=[writing], help="forecast with saved models")
+    score.add_argument("--models", required=True, help="output folder of score_open_deals")
+    score.add_argument("--data", required=True, help="folder with the tables, as <name>.parquet")
+    score.set_defaults(run=_score)
     return parser

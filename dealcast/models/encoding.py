@@ -8,11 +8,11 @@ scaled from 0 to 1. What is learned is a table, as a category may have as many v
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType
 
 from dealcast.functions.constants import constant
 from dealcast.operators.joins import attach
@@ -98,6 +98,25 @@ def _is_inlined() -> Column:
     return (F.col("code") < INLINE_LEVELS) | (F.col("low") > 0)
 
 
+class _Vocabulary(NamedTuple):
+    """One input column: how many entries it has in the table, and the inlined first ones."""
+
+    kind: str
+    column_name: str
+    size: int
+    head: list[Row]
+
+
+def _vocabularies(table: DataFrame) -> list[_Vocabulary]:
+    """Fetch the bounded part of an encoding, the column with the fewest entries first."""
+    inlined = F.when(_is_inlined(), F.struct("code", "level", "low", "span"))
+    summary = table.groupBy("kind", "column_name").agg(
+        F.count("*"), F.sort_array(F.collect_list(inlined))
+    )
+    columns = map(_Vocabulary._make, summary.collect())
+    return sorted(columns, key=lambda column: (column.size, column.column_name))
+
+
 class Encoding:
     """The levels and bounds learned from training rows, and their use on any snapshots.
 
@@ -111,15 +130,17 @@ class Encoding:
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table
-        inlined = F.when(_is_inlined(), F.struct("code", "level", "low", "span"))
-        summary = table.groupBy("kind", "column_name").agg(
-            F.count("*").alias("size"), F.sort_array(F.collect_list(inlined)).alias("head")
-        )
-        columns = sorted(summary.collect(), key=lambda column: (column.size, column.column_name))
-        self._numbers = {c.column_name: c.head[0] for c in columns if c.kind == "number"}
+        self._numbers: dict[str, Row] = {}
+        self._categories: list[_Vocabulary] = []
+        self._products = _Vocabulary("product", "product", 0, [])
+        for column in _vocabularies(table):
+            if column.kind == "number":
+                self._numbers[column.column_name] = column.head[0]
+            elif column.kind == "category":
+                self._categories.append(column)
+            else:
+                self._products = column
         self._outcome = self._numbers.pop("label", Row(low=0.0, span=0.0))
-        self._products = next((c for c in columns if c.kind == "product"), Row(size=0, head=[]))
-        self._categories = [c for c in columns if c.kind == "category"]
         *self._starts, self.width = accumulate(
             [category.size - 1 for category in self._categories],
             initial=len(self._numbers) + self._products.size,
@@ -158,10 +179,11 @@ class Encoding:
         the scaled ``codes``. A classifier adds the positions of its ``indicators``, -1 where a
         category has none, and ``own_position``, its indicator in the widest category or null.
         """
-        *common, own = [
+        positions = [
             F.expr(f"if(_code_{n} > 0, _code_{n} + {start - 1}, -1)")
             for n, start in enumerate(self._starts)
-        ] or [F.lit(-1)]
+        ]
+        own = positions.pop() if positions else F.lit(-1)
         coded, amounts = self._coded(rows), self._amounts()
         if self._has_joined_products:
             coded = attach(coded, self._joined_products_by_upload(rows), DEAL_DAY)
@@ -172,7 +194,7 @@ class Encoding:
             *keep,
             amounts.alias("amounts"),
             F.array(*self._codes().values()).cast("array<double>").alias("codes"),
-            F.array(*common).cast("array<int>").alias("indicators"),
+            F.array(*positions).cast("array<int>").alias("indicators"),
             F.when(own >= 0, own).cast("long").alias("own_position"),
         )
 
@@ -255,25 +277,3 @@ class Encoding:
         by_code = F.map_from_entries(F.collect_set(F.struct("code", "feature_value")))
         uploads = self._joined_products(rows, DEAL_DAY).groupBy(*DEAL_DAY)
         return uploads.agg(by_code.alias("_joined"))
-
-
-def with_vectors(features: DataFrame, width: int) -> DataFrame:
-    """Add the classifier input as the sparse vector ``features`` that ``pyspark.ml`` expects.
-
-    Spark has no function that builds a sparse vector, but it reads one from its stored form.
-    """
-    present = F.transform("amounts", lambda amount, position: F.when(amount != 0, position))
-    positions = F.concat(present, "indicators", F.array(F.col("own_position").cast("int")))
-    values = F.transform("indices", lambda index: F.coalesce(F.get("amounts", index), F.lit(1.0)))
-    stored_form = F.struct(
-        F.lit(0).cast("byte").alias("type"),
-        F.lit(width).alias("size"),
-        "indices",
-        values.alias("values"),
-    )
-    spark = features.sparkSession
-    path = scratch_path(spark, "vectors")
-    indexed = features.withColumn("indices", F.filter(positions, lambda position: position >= 0))
-    indexed.select(*features.columns, stored_form.alias("features")).write.parquet(path)
-    schema = StructType([*features.schema, StructField("features", VectorUDT())])
-    return spark.read.schema(schema).parquet(path)

@@ -5,6 +5,7 @@ ones, a shard solves for its local ones exactly, and eliminates them from the Ne
 Schur complement). What is left has one line per common feature, and a handful of passes solve it.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -23,6 +24,8 @@ _MAX_STEPS = 200
 _LOCAL_TOLERANCE = 1e-9
 _TOLERANCE = 1e-6
 
+_log = logging.getLogger(__name__)
+
 
 class _Trial(NamedTuple):
     """One model's ``C`` and central coefficients; the intercept is the last common one."""
@@ -36,10 +39,11 @@ def minimize(shards: Shards, strengths: Sequence[float]) -> DataFrame:
     """Fit one model per strength to rows with a ``class_weight``, all in the same passes."""
     central = shards.central
     searches = [_Search(strength, central) for strength in strengths]
-    for _ in range(_MAX_STEPS):
+    for number in range(_MAX_STEPS):
         trials = {n: search.trial for n, search in enumerate(searches) if not search.converged}
         if not trials:
             break
+        _log.info("pass %d over %d shards for %d models", number + 1, shards.count, len(trials))
         outcome = shards.run(lambda rows: _newton_shares(rows, central, trials))
         for model, sums in shards.add_up(outcome).items():
             searches[model].advance(*sums)

@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that are revised batch by batch."""
 
+import logging
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from dealcast.workspace import no_rows
 
 _REWRITING = "rewriting"
 
+_log = logging.getLogger(__name__)
+
 
 class Partitioning(NamedTuple):
     """A partition column with few values, dates or whole numbers, derived from a non-null one."""
@@ -97,6 +100,7 @@ class StoredTable:
     def recover(self) -> None:
         """Put back the partitions of a write that did not finish, if there was one."""
         if files.read_note(self.spark, self._state_path) == _REWRITING:
+            _log.warning("undoing an unfinished write to %s", self.data_path)
             self._overwrite(self._backup())
             files.write_note(self.spark, self._state_path, "")
 

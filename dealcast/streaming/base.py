@@ -113,3 +113,7 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: StructType, partitioning: Partitioning) -> StoredTable:
         return StoredTable(self.spark, self.folder.path(name), schema, partitioning)
+
+    def _hold(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once for this batch, in the place of those of the batch before."""
+        return self.folder.write(f"work/{name}", rows)

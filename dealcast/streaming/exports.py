@@ -14,7 +14,6 @@ from dealcast.schema import DEAL, MOVEMENT_EXPORT, SNAPSHOT_LINES, STAGE_EXPORT,
 from dealcast.sources.outputs import OutputFolder
 from dealcast.sources.stored_table import BY_UPLOAD_MONTH
 from dealcast.streaming.base import StreamJob, arriving, upload_dates
-from dealcast.workspace import materialize
 
 
 class AttachStages(StreamJob):
@@ -98,12 +97,12 @@ class CleanExport(StreamJob):
         added, deals = run_together(
             self.spark,
             extend_dictionary,
-            lambda: materialize(new.select(DEAL).distinct(), "changed-deals"),
+            lambda: self._hold("deals", new.select(DEAL).distinct()),
         )
         earlier = attach(self.staged.before(batch_id, new.schema), deals, [DEAL], "left_semi")
         histories = cleaning.drop_duplicate_rows(earlier.union(new))
         lines = cleaning.finish_lines(histories, known.union(added))
-        self.cleaned.replace(deals, materialize(lines, "cleaned-lines"))
+        self.cleaned.replace(deals, self._hold("lines", lines))
 
     def result(self) -> DataFrame:
         return self.cleaned.read()

@@ -23,7 +23,6 @@ from dealcast.schema import SNAPSHOT_LINES, columns_of
 from dealcast.sources.outputs import OutputFolder
 from dealcast.sources.stored_table import BY_UPLOAD_MONTH, BY_UPLOAD_YEAR
 from dealcast.streaming.base import StreamJob, arrived, arriving, upload_dates
-from dealcast.workspace import materialize
 
 _SCORES = (
     "snapshot_id bigint, opportunity_name string, upload_date date,"
@@ -91,7 +90,7 @@ class ClosedRevenue(LineStream):
         return first_closed_row(self.lines())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        closes = OutputFolder(self.spark).write("closes", batch)
+        closes = self._hold("closes", batch)
         self.closes.replace(closes.select(*SERIES), closes)
         month = month_start("upload_date").alias("month_start")
         self.folder.write("totals", _totals(self.closes.read(), month, "stage"))
@@ -118,7 +117,7 @@ class GuessedForecast(LineStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         months = self.standing.merge(batch, latest_lines)
-        uploads = materialize(batch.select("upload_date").distinct(), "uploads")
+        uploads = self._hold("uploads", batch.select("upload_date").distinct())
         lines = self.standing.read(months).join(uploads, "upload_date", "left_semi")
         guessed = filter_status(lines, "open").where(F.isnotnull("expected_closing"))
         weighted = guessed_revenue(guessed.join(self.catalog, "stage"))
@@ -153,7 +152,7 @@ class WinScores(LineStream):
         return self.lines().select(*DEAL_DAY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.distinct(), "changed-snapshots")
+        changed = self._hold("changed", batch.distinct())
         on_those_days = F.col("upload_date").isin(upload_dates(changed))
         candidates = arrived(self.spark, self.inbox, self.line_schema).where(on_those_days)
         lines = attach(candidates, changed, DEAL_DAY, "left_semi")

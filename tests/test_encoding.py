@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealcast.models import encoding
-from dealcast.models.encoding import Encoding, with_vectors
+from dealcast.models.encoding import Encoding
 from dealcast.models.holdout import Holdout
+from dealcast.models.vectors import with_vectors
 from dealcast.operators.training import stored_snapshots, training_rows
 from dealcast.plans.predictions import read_training_inputs
 from tests import brute_force
