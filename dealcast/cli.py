@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.concurrency import map_together
-from dealcast.jobs import JOBS
+from dealcast.jobs import JOBS, run_job
 from dealcast.operators.lines import newest_upload, union_snapshots
 from dealcast.operators.training import scorable_rows, stored_snapshots
 from dealcast.plans.deliveries import ingest_lines
@@ -51,10 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace, folder: OutputFolder) -> DataFrame:
-    job = JOBS[options.job]
-    if "output" in inspect.signature(job).parameters:
-        return folder.write("result", job(spark, options.data, folder.root))
-    return folder.write("result", job(spark, options.data))
+    return folder.write("result", run_job(options.job, spark, options.data, folder.root))
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace, folder: OutputFolder) -> DataFrame:

@@ -1,10 +1,11 @@
 """All ready-made jobs by name, and the SQL that states the exact ones independently."""
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.plans import (
     baselines,
@@ -41,6 +42,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def run_job(name: str, spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Run the job called ``name``, passing ``output`` on if it is one that writes."""
+    job = JOBS[name]
+    if "output" in inspect.signature(job).parameters:
+        return job(spark, data_dir, output)
+    return job(spark, data_dir)
+
+
 def sql_statements() -> dict[str, str]:
     """Return the statements of the ``sql`` folders by name, each ready to run in DuckDB.
 

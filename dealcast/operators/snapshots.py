@@ -43,33 +43,34 @@ def opportunity_rollup(lines: DataFrame, keep_nulls: bool = False) -> DataFrame:
 
 
 def product_counts(lines: DataFrame) -> DataFrame:
-    """Map each product to its number of lines, for every deal and upload that has a product.
+    """Map each product to its number of lines, for every deal and upload.
 
-    A short product range is counted in one step, with a counter for each product. Otherwise
-    lines are counted by product first and the counts gathered. Either way no line is collected.
+    Repeated closes do not count, but lines that the rollup loses for a missing attribute do. A
+    short product range is counted in one step, with a counter for each product. Otherwise lines
+    are counted by product first, and the counts gathered. Either way no line is collected.
     """
-    sold = lines.where(F.isnotnull("product"))
-    products = [row.product for row in sold.select("product").distinct().take(MAX_PIVOT_WIDTH + 1)]
-    if 0 < len(products) <= MAX_PIVOT_WIDTH:
-        names = constant(sorted(products), "array<string>")
-        placed = sold.withColumn("place", F.array_position(names, F.col("product")))
-        counters = ", ".join(f"count_if(place = {n + 1})" for n in range(len(products)))
+    kept = keep_closing_transitions(lines)
+    known = kept.select("product").dropna().distinct().take(MAX_PIVOT_WIDTH + 1)
+    if 0 < len(known) <= MAX_PIVOT_WIDTH:
+        names = constant(sorted(row.product for row in known), "array<string>")
+        placed = kept.withColumn("place", F.array_position(names, F.col("product")))
+        counters = ", ".join(f"count_if(place = {n + 1})" for n in range(len(known)))
         counts = F.map_from_arrays(names, F.expr(f"array({counters})"))
         mix = F.map_filter(counts, lambda _product, count: count > 0)
         return placed.groupBy(*DEAL_DAY).agg(mix.alias("product_counts"))
-    counted = sold.groupBy(*DEAL_DAY, "product").count()
-    mix = F.map_from_entries(F.collect_list(F.struct("product", "count")))
-    return counted.groupBy(*DEAL_DAY).agg(mix.alias("product_counts"))
+    counted = kept.groupBy(*DEAL_DAY, "product").count()
+    entries = F.collect_list(F.when(F.isnotnull("product"), F.struct("product", "count")))
+    return counted.groupBy(*DEAL_DAY).agg(F.map_from_entries(entries).alias("product_counts"))
+
+
+def _attach_by_upload(snapshots: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Join by sorting: there are as many uploads as snapshots, however small their files look."""
+    return attach(snapshots, uploads.hint("merge"), DEAL_DAY)
 
 
 def attach_product_mix(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the ``product_counts`` of the deal's upload, lines that the rollup loses included."""
-    # There are as many mixes as snapshots, however small the columns that they come from look.
-    mixes = product_counts(keep_closing_transitions(lines)).hint("merge")
-    no_products = F.create_map().cast("map<string, bigint>")
-    return attach(snapshots, mixes, DEAL_DAY).withColumn(
-        "product_counts", F.coalesce("product_counts", no_products)
-    )
+    """Add to each snapshot the ``product_counts`` of its deal's upload."""
+    return _attach_by_upload(snapshots, product_counts(lines))
 
 
 def product_list() -> Column:
@@ -114,6 +115,10 @@ def with_timing(snapshots: DataFrame, lives: DataFrame) -> DataFrame:
     snapshot. ``time_diff_to_close``, which the models learn by default, adds one week and, if
     the deal ends closed, its whole lifetime.
     """
+    return _timed(attach(snapshots, lives, [DEAL]))
+
+
+def _timed(snapshots_with_lives: DataFrame) -> DataFrame:
     still_open = is_open()
     remaining = F.datediff("last_seen", "upload_date")
     elapsed = F.datediff("upload_date", "first_seen")
@@ -124,10 +129,19 @@ def with_timing(snapshots: DataFrame, lives: DataFrame) -> DataFrame:
         "time_diff_to_close": F.when(still_open, remaining + DAYS_BETWEEN_UPLOADS + lifetime),
         "future_stage": F.when(still_open, F.col("deal_outcome")).otherwise("none"),
     }
-    timed = attach(snapshots, lives, [DEAL]).withColumns(timing)
+    timed = snapshots_with_lives.withColumns(timing)
     return timed.drop("first_seen", "last_seen", "ends_closed", "deal_outcome")
 
 
 def timed_snapshots(lines: DataFrame) -> DataFrame:
     """Roll ``lines`` up to snapshots and place each in the life of its deal."""
     return with_timing(opportunity_rollup(lines), deal_lives(usable_lines(lines)))
+
+
+def full_snapshots(lines: DataFrame) -> DataFrame:
+    """Return the timed snapshots with their product mix.
+
+    The two narrow summaries are joined first, so that the wide snapshots are moved only once.
+    """
+    uploads = attach(product_counts(lines), deal_lives(usable_lines(lines)), [DEAL])
+    return _timed(_attach_by_upload(opportunity_rollup(lines), uploads))

@@ -7,6 +7,7 @@ from dealcast.operators import training
 from dealcast.operators.joins import attach
 from dealcast.operators.snapshots import (
     attach_product_mix,
+    full_snapshots,
     opportunity_rollup,
     product_list,
     product_pivot,
@@ -138,8 +139,7 @@ def export_to_training_set(
 
 
 def _unsplit_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    rows = training.training_rows(timed_snapshots(lines), catalog)
-    return _published(attach_product_mix(rows, lines), lines)
+    return _published(training.training_rows(full_snapshots(lines), catalog), lines)
 
 
 def update_training_table(
@@ -151,7 +151,7 @@ def update_training_table(
     have rows are rewritten, and a second call with the same lines changes nothing.
     """
     deals = materialize(new_lines.select(DEAL).distinct(), "changed-deals")
-    history = attach(lines, deals, [DEAL], "left_semi")
+    history = materialize(attach(lines, deals, [DEAL], "left_semi"), "changed-histories")
     rebuilt = materialize(_unsplit_rows(history, catalog), "rebuilt-rows")
     table.recover()
     outdated = attach(table.read(), deals, [DEAL], "left_semi")

@@ -2,16 +2,19 @@
 
 import contextlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from dealcast.jobs import run_job
 from dealcast.models.holdout import Holdout
 from dealcast.plans.predictions import read_training_inputs
 from dealcast.session import session_builder
 from dealcast.sources.outputs import OutputFolder
 from dealcast.sources.tables import read_table
+from dealcast.workspace import checkpoint
 from tests.building import settings
 from tests.roughening import write_empty_copy, write_rough_copy
 
@@ -70,6 +73,25 @@ def holdout(spark: SparkSession, medium_data: str) -> Holdout:
     return Holdout.prepare(*read_training_inputs(spark, medium_data))
 
 
+@pytest.fixture(scope="module")
+def outcome_of(request, spark, rough_data, tmp_path_factory) -> Iterator[Callable[[str], tuple]]:
+    """Look up a job's result and output folder on the rough data.
+
+    The jobs that a module's tests are marked with all start together, since on small tables
+    each of them mostly waits for Spark.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    names = [name for case in cases for mark in case.iter_markers("jobs") for name in mark.args]
+    folders = {name: OutputFolder(spark, str(tmp_path_factory.mktemp(name))) for name in names}
+
+    def run(name: str) -> DataFrame:
+        return checkpoint(run_job(name, spark, rough_data, folders[name].root))
+
+    with ThreadPoolExecutor(4) as pool:
+        started = {name: pool.submit(run, name) for name in folders}
+        yield lambda name: (started[name].result(), folders[name])
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "output"))
