@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.concurrency import map_together
@@ -42,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder(f"dealcast {options.command}").getOrCreate()
     try:
         result = options.run(spark, options, OutputFolder(spark, options.output))
-    except SchemaError as error:
+    except (SchemaError, AnalysisException) as error:
         print(f"dealcast: {error}", file=sys.stderr)
         return 1
     if options.show:
