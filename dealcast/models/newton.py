@@ -131,7 +131,7 @@ def _newton_shares(rows: pa.Table, central: Central, trials: dict[int, _Trial])
         chance = sigmoid(margins)
         errors = weights * (chance - block.labels)
         curved = inputs * (weights * chance * (1 - chance))[:, None]
-        slopes, coupling = block.sum_by_slot(errors), block.sum_by_slot(curved)
+        slopes, coupling = np.bincount(block.slots, errors), block.sum_by_slot(curved)
         objective = weights @ log_loss(margins, block.labels) + np.sum(own[block.local] ** 2) / 2
         hessian = inputs.T @ curved - _eliminated(coupling[block.local])
         shares.append((model, None, np.hstack([objective, inputs.T @ errors, hessian.ravel()])))
