@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-No CRM line is ever too late, so none of these jobs has a watermark. What they remember is kept
-in Parquet tables or in RocksDB, not on the heap. The ``sql`` folder states their final results
-in plain DuckDB SQL, which the tests compare them with.
+No CRM line is ever too late, so none of these jobs has a watermark. Whatever grows with the
+deals is kept in Parquet tables or in RocksDB, not on the heap. The ``sql`` folder states their
+final results in plain DuckDB SQL, which the tests compare them with.
 """

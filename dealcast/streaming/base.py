@@ -68,6 +68,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # State that grows with the deals is kept in RocksDB, unless the session names a store.
+    has_large_state = False
 
     def __init__(self, folder: OutputFolder) -> None:
         self.spark = folder.spark
@@ -95,7 +97,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         with _starting:
-            if self.spark.conf.get(_STATE_STORE, None) is not None:
+            if not self.has_large_state or self.spark.conf.get(_STATE_STORE, None):
                 return writer.start()
             # A query copies the session's settings as it starts, so this one is only borrowed.
             self.spark.conf.set(_STATE_STORE, _ROCKSDB)

@@ -81,6 +81,7 @@ class ClosedRevenue(LineStream):
     """
 
     output_mode = "update"
+    has_large_state = True
 
     def __init__(self, inbox: str, folder: OutputFolder) -> None:
         super().__init__(inbox, folder)
