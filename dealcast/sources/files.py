@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as an absolute one that names its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Tell whether Spark finished writing the table at ``path``."""
     return exists(spark, f"{path}/_SUCCESS")
