@@ -53,18 +53,21 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """Return the text stored by ``write_note``, or None if there is no such file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Return the whole content of the small file at ``path``."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """Return the text stored by ``write_note``, or None if there is no such file."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else None
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
     path = f"{parent}/dealcast-{uuid.uuid4().hex}"
