@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealcast.sources import files
 from dealcast.workspace import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -13,6 +14,8 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Ids may be null or used twice, so results find their document by its id and a hash of its text.
 KEY = ["doc_id", "text_key"]
 
+MAX_VOCABULARY_BYTES = 64 * 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,6 +24,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_vocabulary_file(spark: SparkSession, path: str) -> bytes:
+    """Read a tokenizer's file, which must be small enough to be sent to every task."""
+    if files.size(spark, path) > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes")
+    return files.read_bytes(spark, path)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text in ``column``, with null as empty."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -3,18 +3,27 @@
 Reports carry digests in place of long outputs, so that two runs are cheap to compare.
 """
 
+import os
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.llm.bpe import read_codec
 from dealcast.llm.corpus import read_corpus_table, whole_text
 from dealcast.llm.decontamination import find_contamination
 from dealcast.llm.exact_dedup import DigestIndex
+from dealcast.llm.html_extraction import extract_main_text
+from dealcast.llm.importance import ImportanceResampler
+from dealcast.llm.language_model import score_texts
 from dealcast.llm.line_dedup import dedup_lines
 from dealcast.llm.passage_dedup import dedup_passages
 from dealcast.llm.simhash import group_near_copies
 from dealcast.llm.spans import covered
+from dealcast.llm.token_counts import count_tokens, read_counter
+
+BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
+SCORED_VOCABULARY = "piece_bpe_32k.model"
 
 
 def sql_statement(name: str) -> str:
@@ -22,6 +31,17 @@ def sql_statement(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """Return the path of a vocabulary in ``folder``, by default the local one in TOKENIZER_DIR."""
+    return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
+def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labels, taking as the target the documents that are good and not known as toxic."""
+    is_target = (F.col("quality") == 1) & ~F.equal_null("toxic", F.lit(1))
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", is_target.alias("is_target"))
+
+
 def _count(values: str) -> Column:
     return F.size(values).cast("long")
 
@@ -36,12 +56,41 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model trained on four fifths of them, chosen by id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return score_texts(read_corpus_table(spark, data_dir, "documents"), held_out)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the good ones, and say whether it is sampled."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sampled = ImportanceResampler().resample(docs, read_quality_labels(spark, data_dir))
+    return sampled.select("doc_id", "log_weight", "sample_key", "kept")
+
+
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit all documents to a new digest index, and say which row stays for each."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return DigestIndex(spark).admit(docs, batch="documents").drop("text_key")
 
 
+def token_count_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count every document's tokens under the unigram model of a scored vocabulary."""
+    counter = read_counter(spark, vocabulary_path(SCORED_VOCABULARY, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return count_tokens(docs, counter).select("doc_id", "n_tokens")
+
+
 def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated strings of 200 bytes, and say what each document loses."""
     return dedup_passages(read_corpus_table(spark, data_dir, "documents")).select(
@@ -71,3 +120,17 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def byte_pair_report(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again."""
+    codec = read_codec(spark, vocabulary_path(BYTE_PAIR_VOCABULARY, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return codec.encode(docs, with_decoded=True).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )

@@ -1,6 +1,7 @@
 """Splitting many texts into lower-case words at once."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,3 +60,16 @@ def split_words(texts: pa.Array, rule: bytes) -> Words:
     counts = np.diff(np.searchsorted(starts, offsets))
     values = byte_strings(letters, offsets_of(ends - starts))
     return Words(values, counts, starts - np.repeat(offsets[:-1], counts))
+
+
+class Memo(dict):
+    """The results of ``compute`` by word. All are forgotten whenever there are ``limit``."""
+
+    def __init__(self, compute: Callable, limit: int = 2**19) -> None:
+        self.compute, self.limit = compute, limit
+
+    def __missing__(self, word: str | bytes) -> object:
+        if len(self) >= self.limit:
+            self.clear()
+        self[word] = result = self.compute(word)
+        return result
