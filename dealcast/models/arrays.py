@@ -17,13 +17,10 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def dense(amounts: pa.ListArray, indicators: pa.ListArray, width: int, dtype: type) -> np.ndarray:
-    """Spell the common features out as a matrix; an indicator of -1 falls off its end."""
-    numbers = as_matrix(amounts)
-    matrix = np.zeros((len(numbers), width + 1), dtype)
-    matrix[:, : numbers.shape[1]] = numbers
-    matrix[np.arange(len(numbers))[:, None], as_matrix(indicators)] = 1
-    return matrix[:, :-1]
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Turn the rows of a matrix into lists of doubles."""
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from dealcast.functions.constants import constant
+from dealcast.functions.names import named
+from dealcast.models.sparse import ENTRIES, entry
 from dealcast.operators.joins import attach
 from dealcast.operators.ordering import number_rows
 from dealcast.operators.snapshots import DEAL_DAY
@@ -53,7 +55,7 @@ def min_max_scale(value: Column, low: Column | float, span: Column | float) -> C
 
 
 def _levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    texts = rows.select(*[F.col(name).cast("string") for name in columns])
+    texts = rows.select(*[named(name).cast("string") for name in columns])
     return texts.unpivot([], None, "column_name", "level").dropna().distinct()
 
 
@@ -67,7 +69,7 @@ def _learn(rows: DataFrame) -> DataFrame:
         span = (F.max("value") - low).cast("double")
         return values.groupBy(key).agg(low.cast("double").alias("low"), span.alias("span"))
 
-    amounts = rows.select(*[F.col(name).cast("double") for name in numbers])
+    amounts = rows.select(*[named(name).cast("double") for name in numbers])
     counts = rows.select(F.explode("product_counts").alias("level", "value"))
     in_every_row = F.count("*") == rows.agg(F.count("*")).scalar()
     products = bounds(counts, "level", F.when(in_every_row, F.min("value")).otherwise(0))
@@ -162,7 +164,7 @@ class Encoding:
     def classifier_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """List the classifier features of each row that are not 0, by name."""
         columns = [category.column_name for category in self._categories]
-        names = [F.concat(F.lit(f"{column}="), column) for column in columns]
+        names = [F.concat(F.lit(f"{column}="), named(column).cast("string")) for column in columns]
         values = [F.expr(f"double(_code_{n} > 0)") for n in range(len(columns))]
         return self._entries(rows, keep, names, values)
 
@@ -175,27 +177,26 @@ class Encoding:
     def features(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return the ``keep`` columns of ``rows`` with the inputs of both kinds of model.
 
-        Both take ``amounts``, the scaled numbers and product counts. The close-time model adds
-        the scaled ``codes``. A classifier adds the positions of its ``indicators``, -1 where a
-        category has none, and ``own_position``, its indicator in the widest category or null.
+        Both take ``amounts``: the position and value of each scaled number and product count that
+        is not 0. The close-time model adds the scaled ``codes``. A classifier adds the positions of
+        its ``indicators``, and ``own_position``, its indicator in the widest category or null.
         """
         positions = [
-            F.expr(f"if(_code_{n} > 0, _code_{n} + {start - 1}, -1)")
+            F.expr(f"if(_code_{n} > 0, bigint(_code_{n}) + {start - 1}, null)")
             for n, start in enumerate(self._starts)
         ]
-        own = positions.pop() if positions else F.lit(-1)
-        coded, amounts = self._coded(rows), self._amounts()
+        own = positions.pop() if positions else F.lit(None).cast("long")
+        placed = F.transform(self._amounts(), lambda value, place: entry(place, value))
+        coded, amounts = self._coded(rows), F.filter(placed, lambda each: each["value"] != 0)
         if self._has_joined_products:
             coded = attach(coded, self._joined_products_by_upload(rows), DEAL_DAY)
-            codes = F.sequence(F.lit(len(self._products.head)), F.lit(self._products.size - 1))
-            joined = F.transform(codes, lambda code: F.zeroifnull(F.col("_joined")[code]))
-            amounts = F.concat(amounts, joined)
+            amounts = F.concat(amounts, F.coalesce("_joined", F.array().cast(ENTRIES)))
         return coded.select(
             *keep,
             amounts.alias("amounts"),
             F.array(*self._codes().values()).cast("array<double>").alias("codes"),
-            F.array(*positions).cast("array<int>").alias("indicators"),
-            F.when(own >= 0, own).cast("long").alias("own_position"),
+            F.array_compact(F.array(*positions).cast("array<bigint>")).alias("indicators"),
+            own.alias("own_position"),
         )
 
     def feature_names(self) -> DataFrame:
@@ -231,9 +232,9 @@ class Encoding:
         """Add each category's code as ``_code_<n>``, negative or null for an unseen value."""
         inlined = {}
         for n, category in enumerate(self._categories):
-            level = F.col(category.column_name).cast("string")
+            level = named(category.column_name).cast("string")
             if category.size == len(category.head):
-                levels = constant([entry.level for entry in category.head], "array<string>")
+                levels = constant([each.level for each in category.head], "array<string>")
                 inlined[f"_code_{n}"] = F.array_position(levels, level) - 1
             else:
                 codes = self.table.where(F.col("column_name") == category.column_name)
@@ -253,7 +254,7 @@ class Encoding:
         counts = F.transform(products, lambda name: F.zeroifnull(F.col("product_counts")[name]))
         bounds = [each.asDict() for each in (*self._numbers.values(), *self._products.head)]
         return F.zip_with(
-            F.concat(F.array(*self._numbers).cast("array<double>"), counts),
+            F.concat(F.array(*map(named, self._numbers)).cast("array<double>"), counts),
             constant(bounds, "array<struct<low: double, span: double>>"),
             lambda amount, by: min_max_scale(amount, by["low"], by["span"]),
         )
@@ -274,6 +275,6 @@ class Encoding:
         )
 
     def _joined_products_by_upload(self, rows: DataFrame) -> DataFrame:
-        by_code = F.map_from_entries(F.collect_set(F.struct("code", "feature_value")))
+        entries = F.collect_set(entry(F.col("code") + len(self._numbers), F.col("feature_value")))
         uploads = self._joined_products(rows, DEAL_DAY).groupBy(*DEAL_DAY)
-        return uploads.agg(by_code.alias("_joined"))
+        return uploads.agg(F.sort_array(entries).alias("_joined"))

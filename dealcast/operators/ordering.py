@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealcast.functions.names import named
 from dealcast.operators.joins import attach
 from dealcast.workspace import checkpoint
 
@@ -45,7 +46,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
         .select(*by, SLICE, (sum_of_earlier_slices("size", by) - F.col("first")).alias("_offset"))
     )
     numbered = attach(placed, F.broadcast(offsets), [*by, SLICE])
-    return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+    return numbered.select(*map(named, rows.columns), (F.col(name) + F.col("_offset")).alias(name))
 
 
 def running_totals(
@@ -109,9 +110,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*[name for name in rows.columns if name not in keys])
+    return F.struct(*[named(name) for name in rows.columns if name not in keys])
 
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
     packed = rows.groupBy(*keys).agg(chosen.alias("_row"))
-    return packed.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
+    return packed.select(*keys, "_row.*").select(*map(named, rows.columns))

@@ -29,7 +29,7 @@ def design_matrix(features: DataFrame, width: int) -> tuple[np.ndarray, pd.DataF
     rows = features.toArrow().to_pandas()
     matrix = np.zeros((len(rows), width))
     for inputs, row in zip(matrix, rows.itertuples()):
-        inputs[: len(row.amounts)] = row.amounts
+        inputs[[it["position"] for it in row.amounts]] = [it["value"] for it in row.amounts]
         inputs[[int(place) for place in (*row.indicators, row.own_position) if place >= 0]] = 1
     return matrix, rows
 

@@ -57,7 +57,8 @@ def test_model_inputs_are_the_listed_entries(spark, rough_data, monkeypatch, inl
     np.testing.assert_allclose(matrix[:, positions], expected)
 
     sums = entries.where("feature != 'outcome_class'").groupBy("snapshot_id").sum("feature_value")
-    dense_sums = frame.amounts.map(sum) + frame.codes.map(sum)
+    amounts = frame.amounts.map(lambda row: sum(each["value"] for each in row))
+    dense_sums = amounts + frame.codes.map(sum)
     assert dict(zip(frame.snapshot_id, dense_sums)) == pytest.approx(dict(sums.collect()))
 
     vectors = dict(with_vectors(features, fitted.width).select("snapshot_id", "features").collect())
