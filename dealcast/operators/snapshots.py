@@ -1,19 +1,19 @@
 """From product lines to deal snapshots, each placed in the life of its deal."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.functions.constants import constant
 from dealcast.functions.dates import DAYS_BETWEEN_UPLOADS
+from dealcast.functions.names import named, quoted
 from dealcast.functions.stages import LOST, OPEN, WON, is_closed, is_open, is_won, simplify_stage
 from dealcast.operators.joins import attach
 from dealcast.operators.lines import keep_closing_transitions
 from dealcast.schema import DEAL
+from dealcast.workspace import materialize
 
 DEAL_DAY = (DEAL, "upload_date")
-MAX_PIVOT_WIDTH = 48
 
 # These describe a single line. Every other column describes the deal and so tells snapshots apart.
 _LINE_COLUMNS = ("row_no", "product", "price", "amount", "volume")
@@ -27,40 +27,47 @@ def deal_attributes(lines: DataFrame) -> list[str]:
 def usable_lines(lines: DataFrame, keep_nulls: bool = False) -> DataFrame:
     """Drop repeated closes and, unless ``keep_nulls``, the lines that lack a deal attribute."""
     thinned = keep_closing_transitions(lines)
-    return thinned if keep_nulls else thinned.dropna(subset=deal_attributes(lines))
+    return thinned if keep_nulls else _complete(thinned, deal_attributes(lines))
 
 
-def opportunity_rollup(lines: DataFrame, keep_nulls: bool = False) -> DataFrame:
-    """Sum the usable lines that agree on every deal attribute into one snapshot."""
-    snapshots = usable_lines(lines, keep_nulls).groupBy(*deal_attributes(lines))
-    return snapshots.agg(
+def _complete(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return rows.dropna(subset=list(map(quoted, attributes)))
+
+
+def _line_sums() -> list[Column]:
+    return [
         F.min("row_no").alias("snapshot_id"),
         simplify_stage().alias("stage_simple"),
         F.datediff("upload_date", "created").alias("age_days"),
         F.count("*").alias("line_count"),
         F.zeroifnull(F.sum("volume")).alias("volume"),
-    )
+    ]
 
 
-def product_counts(lines: DataFrame) -> DataFrame:
-    """Map each product to its number of lines, for every deal and upload.
+def opportunity_rollup(lines: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """Sum the usable lines that agree on every deal attribute into one snapshot."""
+    attributes = map(named, deal_attributes(lines))
+    return usable_lines(lines, keep_nulls).groupBy(*attributes).agg(*_line_sums())
+
 
-    Repeated closes do not count, but lines that the rollup loses for a missing attribute do. A
-    short product range is counted in one step, with a counter for each product. Otherwise lines
-    are counted by product first, and the counts gathered. Either way no line is collected.
+def _snapshots_and_product_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Roll ``lines`` up, and map each product to its lines for every deal and upload, in one scan.
+
+    Repeated closes do not count towards products, but lines that the rollup loses for a missing
+    attribute do. Lines are counted by product before they are shuffled, and never collected.
     """
-    kept = keep_closing_transitions(lines)
-    known = kept.select("product").dropna().distinct().take(MAX_PIVOT_WIDTH + 1)
-    if 0 < len(known) <= MAX_PIVOT_WIDTH:
-        names = constant(sorted(row.product for row in known), "array<string>")
-        placed = kept.withColumn("place", F.array_position(names, F.col("product")))
-        counters = ", ".join(f"count_if(place = {n + 1})" for n in range(len(known)))
-        counts = F.map_from_arrays(names, F.expr(f"array({counters})"))
-        mix = F.map_filter(counts, lambda _product, count: count > 0)
-        return placed.groupBy(*DEAL_DAY).agg(mix.alias("product_counts"))
-    counted = kept.groupBy(*DEAL_DAY, "product").count()
-    entries = F.collect_list(F.when(F.isnotnull("product"), F.struct("product", "count")))
-    return counted.groupBy(*DEAL_DAY).agg(F.map_from_entries(entries).alias("product_counts"))
+    attributes = deal_attributes(lines)
+    by_attributes = list(map(named, attributes))
+    sums = (
+        keep_closing_transitions(lines)
+        .groupingSets([by_attributes, [*DEAL_DAY, "product"]], *by_attributes, "product")
+        .agg(*_line_sums(), (F.grouping("product") == 1).alias("_is_snapshot"))
+    )
+    sums = materialize(sums, "line-sums")
+    snapshots = _complete(sums.where("_is_snapshot"), attributes).drop("_is_snapshot", "product")
+    entries = F.collect_list(F.when(F.isnotnull("product"), F.struct("product", "line_count")))
+    mix = F.map_from_entries(entries).alias("product_counts")
+    return snapshots, sums.where("not _is_snapshot").groupBy(*DEAL_DAY).agg(mix)
 
 
 def _attach_by_upload(snapshots: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -68,9 +75,9 @@ def _attach_by_upload(snapshots: DataFrame, uploads: DataFrame) -> DataFrame:
     return attach(snapshots, uploads.hint("merge"), DEAL_DAY)
 
 
-def attach_product_mix(snapshots: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add to each snapshot the ``product_counts`` of its deal's upload."""
-    return _attach_by_upload(snapshots, product_counts(lines))
+def attach_product_mix(lines: DataFrame) -> DataFrame:
+    """Roll ``lines`` up, and add to each snapshot the ``product_counts`` of its deal's upload."""
+    return _attach_by_upload(*_snapshots_and_product_counts(lines))
 
 
 def product_list() -> Column:
@@ -141,7 +148,9 @@ def timed_snapshots(lines: DataFrame) -> DataFrame:
 def full_snapshots(lines: DataFrame) -> DataFrame:
     """Return the timed snapshots with their product mix.
 
-    The two narrow summaries are joined first, so that the wide snapshots are moved only once.
+    ``lines`` are read once. The two narrow summaries are joined first, so that the wide snapshots
+    are moved only once more.
     """
-    uploads = attach(product_counts(lines), deal_lives(usable_lines(lines)), [DEAL])
-    return _timed(_attach_by_upload(opportunity_rollup(lines), uploads))
+    snapshots, product_counts = _snapshots_and_product_counts(lines)
+    uploads = attach(product_counts, deal_lives(snapshots), [DEAL])
+    return _timed(_attach_by_upload(snapshots, uploads))

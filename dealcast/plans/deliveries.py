@@ -12,7 +12,7 @@ from dealcast.sources.batches import rising_batches
 from dealcast.sources.csv_files import LINE_INDEX, read_csv, write_snapshots
 from dealcast.sources.inbox import OK, parse_lines
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import BY_UPLOAD_DATE, StoredTable
+from dealcast.sources.stored_table import StoredTable
 from dealcast.sources.tables import read_table
 from dealcast.workspace import checkpoint, materialize
 
@@ -94,7 +94,7 @@ def merge_weekly_uploads(
     """
     lines = read_table(spark, data_dir, "snapshot_lines")
     path = OutputFolder(spark, output).path("snapshot_table")
-    table = StoredTable(spark, path, lines.schema, BY_UPLOAD_DATE)
+    table = StoredTable(spark, path, lines.schema)
     for batch in rising_batches(lines, "row_no"):
         table.merge(batch, latest_lines)
     return table.read()

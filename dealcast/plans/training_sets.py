@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.functions.names import named
 from dealcast.operators import training
 from dealcast.operators.joins import attach
 from dealcast.operators.snapshots import (
     attach_product_mix,
     full_snapshots,
-    opportunity_rollup,
     product_list,
     product_pivot,
     timed_snapshots,
 )
 from dealcast.plans.exports import read_exports, write_cleaned_lines
 from dealcast.schema import DEAL, SNAPSHOT_LINES
+from dealcast.sources.logs import KeyedLog
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import BY_UPLOAD_MONTH, StoredTable
 from dealcast.sources.tables import read_table
 from dealcast.workspace import materialize
 
@@ -56,14 +56,13 @@ def _published(rows: DataFrame, lines: DataFrame, *more: str) -> DataFrame:
         "label",
         "time_diff_to_close",
         *more,
-        *[name for name in lines.columns if name not in SNAPSHOT_LINES.names],
+        *[named(name) for name in lines.columns if name not in SNAPSHOT_LINES.names],
     )
 
 
 def opportunity_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll product lines up to one row per deal and upload, with total volume and products."""
-    lines = read_table(spark, data_dir, "snapshot_lines")
-    return attach_product_mix(opportunity_rollup(lines), lines).select(
+    return attach_product_mix(read_table(spark, data_dir, "snapshot_lines")).select(
         "snapshot_id",
         "upload_date",
         DEAL,
@@ -143,21 +142,19 @@ def _unsplit_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def update_training_table(
-    table: StoredTable, lines: DataFrame, new_lines: DataFrame, catalog: DataFrame
+    table: KeyedLog, lines: DataFrame, new_lines: DataFrame, catalog: DataFrame
 ) -> DataFrame:
     """Rebuild the stored training rows of the deals in ``new_lines``, and list what changed.
 
-    ``lines`` is the whole history, the new lines included. Only the months in which those deals
-    have rows are rewritten, and a second call with the same lines changes nothing.
+    ``lines`` is the whole history, the new lines included. Only the rows of those deals are
+    written, and a second call with the same lines changes nothing.
     """
     deals = materialize(new_lines.select(DEAL).distinct(), "changed-deals")
     history = materialize(attach(lines, deals, [DEAL], "left_semi"), "changed-histories")
     rebuilt = materialize(_unsplit_rows(history, catalog), "rebuilt-rows")
-    table.recover()
-    outdated = attach(table.read(), deals, [DEAL], "left_semi")
-    changes = materialize(training.label_changes(outdated, rebuilt), "label-changes")
-    table.replace(deals, rebuilt)
-    return changes
+    outdated = table.read(keys=deals)
+    table.replace(table.next_batch(), deals, rebuilt)
+    return training.label_changes(outdated, rebuilt)
 
 
 def refresh_training_set(
@@ -170,7 +167,7 @@ def refresh_training_set(
     is_old = F.col("upload_date") <= F.lit(cutoff)
     earlier = _unsplit_rows(lines.where(is_old), catalog)
     path = OutputFolder(spark, output).path("training_table")
-    table = StoredTable(spark, path, earlier.schema, BY_UPLOAD_MONTH)
+    table = KeyedLog(spark, path, earlier.schema, [DEAL])
     table.reset(earlier)
     return update_training_table(table, lines, lines.where(~is_old), catalog)
 

@@ -29,6 +29,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def complete_parts(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Return, in order, each number for which ``<path>/<name>=<number>`` is a finished table."""
+    system, pattern = _locate(spark, f"{path}/{name}=*/_SUCCESS")
+    folders = [status.getPath().getParent().getName() for status in system.globStatus(pattern)]
+    return sorted(int(folder.removeprefix(f"{name}=")) for folder in folders)
+
+
 def size(spark: SparkSession, address: str) -> int:
     """Return the bytes in the file at ``address``, a URI as given by ``DataFrame.inputFiles``."""
     system, location = _locate(spark, unquote(address))
@@ -44,13 +51,23 @@ def move(spark: SparkSession, path: str, target: str) -> None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short text as the whole content of the file at ``path``."""
+    """Store a short text as the whole content of the file at ``path``.
+
+    It is written under another name and then renamed, so a stop never leaves a part of it.
+    """
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(
+        system.makeQualified(draft), system.makeQualified(location), options
+    )
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -1,144 +1,87 @@
-"""Partitioned Parquet tables that are revised batch by batch."""
+"""A Parquet table, partitioned by upload date, that is revised in place batch by batch."""
 
+import datetime
 import logging
 from collections.abc import Callable, Collection
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealcast.functions.dates import month_start
-from dealcast.operators.joins import attach
+from dealcast.functions.names import named
 from dealcast.sources import files
 from dealcast.workspace import no_rows
 
+_PARTITION = "upload_date"
 _REWRITING = "rewriting"
 
 _log = logging.getLogger(__name__)
 
 
-class Partitioning(NamedTuple):
-    """A partition column with few values, dates or whole numbers, derived from a non-null one."""
-
-    name: str
-    source: str
-    derive: Callable[[str], Column]
-
-    @property
-    def value(self) -> Column:
-        """A row's partition."""
-        return self.derive(self.source)
-
-
-BY_UPLOAD_DATE = Partitioning("upload_date", "upload_date", F.col)
-BY_UPLOAD_MONTH = Partitioning("upload_month", "upload_date", month_start)
-BY_UPLOAD_YEAR = Partitioning("upload_year", "upload_date", F.year)
-
-
-def by_bucket(key: str, buckets: int) -> Partitioning:
-    """Spread rows by a hash of ``key``; the number of ``buckets`` is fixed once it is written."""
-    return Partitioning("bucket", key, lambda name: F.pmod(F.xxhash64(name), F.lit(buckets)))
+class UnfinishedWriteError(RuntimeError):
+    """A table may lack rows, because a write to it is under way or was stopped."""
 
 
 class StoredTable:
-    """A plain Parquet table at ``<path>/data`` of which a batch rewrites only what it touches.
+    """A plain Parquet table at ``<path>/data`` of which a batch rewrites only the dates it has.
 
     Spark replaces a partition by deleting and renaming, so a stop in between would lose it. The
     partitions about to be rewritten are therefore copied to ``<path>/backup``, and the next
     write puts them back if the last one did not finish. There must be one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partitioning: Partitioning
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.schema = schema
-        self.partitioning = partitioning
         self.data_path = f"{path}/data"
         self._backup_path = f"{path}/backup"
         self._state_path = f"{path}/state"
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """Return the stored rows, or those of the given ``partitions``."""
-        paths = [self.data_path] if partitions is None else map(self._path_of, partitions)
-        present = [path for path in paths if files.exists(self.spark, path)]
-        nothing = no_rows(self.spark, self.schema)
-        if not present:
-            return nothing
-        reader = self.spark.read.schema(self._partitioned(nothing).schema)
-        return reader.option("basePath", self.data_path).parquet(*present).select(*nothing.columns)
-
-    def reset(self, rows: DataFrame) -> None:
-        """Start the table over with ``rows``."""
-        files.write_note(self.spark, self._state_path, "")
-        self._overwrite(rows, "static")
+    def read(self) -> DataFrame:
+        """Return the stored rows, or fail if some may be missing until ``recover`` has run."""
+        if self._is_rewriting():
+            raise UnfinishedWriteError(f"{self.data_path} has an unfinished write; recover it")
+        return self._rows([self.data_path] if files.exists(self.spark, self.data_path) else [])
 
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set:
-        """Store what ``resolve`` keeps of ``batch`` and the stored rows of the same partitions.
+    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what ``resolve`` keeps of ``batch`` and the stored rows of the same dates.
 
-        Returns those partitions. If ``resolve`` ignores repeats, so does the merge.
+        ``resolve`` must keep some row of each date. If it ignores repeats, so does the merge.
         """
         self.recover()
-        touched = self._partitions_of(batch)
-        self._rewrite(touched, lambda stored: resolve(stored.unionByName(batch)))
-        return touched
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows``, the new rows of ``keys``, in the place of all stored rows of those keys."""
-        self.recover()
-        if self.partitioning.source in keys.columns:
-            touched = self._partitions_of(keys)
-        else:
-            outdated = attach(self.read(), keys, keys.columns, "left_semi")
-            touched = self._partitions_of(outdated.unionByName(rows))
-        self._rewrite(
-            touched,
-            lambda stored: attach(stored, keys, keys.columns, "left_anti").unionByName(rows),
-        )
+        paths = map(self._path_of, batch.agg(F.collect_set(_PARTITION)).first()[0])
+        existing = [path for path in paths if files.exists(self.spark, path)]
+        self._rows(existing).write.parquet(self._backup_path, mode="overwrite")
+        files.write_note(self.spark, self._state_path, _REWRITING)
+        self._overwrite(resolve(self._backup().unionByName(batch)))
 
     def recover(self) -> None:
         """Put back the partitions of a write that did not finish, if there was one."""
-        if files.read_note(self.spark, self._state_path) == _REWRITING:
+        if self._is_rewriting():
             _log.warning("undoing an unfinished write to %s", self.data_path)
             self._overwrite(self._backup())
-            files.write_note(self.spark, self._state_path, "")
 
-    def _path_of(self, partition: object) -> str:
-        return f"{self.data_path}/{self.partitioning.name}={partition}"
+    def _is_rewriting(self) -> bool:
+        return files.read_note(self.spark, self._state_path) == _REWRITING
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        ordered = rows.select(*self.schema.names)
-        return ordered.withColumn(self.partitioning.name, self.partitioning.value)
+    def _path_of(self, date: datetime.date) -> str:
+        return f"{self.data_path}/{_PARTITION}={date}"
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        return {value for (value,) in rows.select(self.partitioning.value).distinct().collect()}
+    def _rows(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.data_path)
+        return reader.parquet(*paths).select(*map(named, self.schema.names))
 
-    def _rewrite(self, touched: set, revise: Callable[[DataFrame], DataFrame]) -> None:
-        existing = {each for each in touched if files.exists(self.spark, self._path_of(each))}
-        if not existing:
-            self._overwrite(revise(self.read(existing)))
-            return
-        self.read(existing).write.parquet(self._backup_path, mode="overwrite")
-        files.write_note(self.spark, self._state_path, _REWRITING)
-        written = self._overwrite(revise(self._backup()))
-        for emptied in existing - written:
-            blank = no_rows(self.spark, self.schema).drop(self.partitioning.name)
-            blank.write.parquet(self._path_of(emptied), mode="overwrite")
-        files.write_note(self.spark, self._state_path, "")
-
-    def _overwrite(self, rows: DataFrame, mode: str = "dynamic") -> set:
-        """Write the partitions that occur in ``rows``, large ones in parts, and return them."""
-        name, seen = self.partitioning.name, Observation()
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Write the partitions that occur in ``rows``, large ones in parts, and end the rewrite."""
         (
-            self._partitioned(rows)
-            .hint("rebalance", name)
-            .observe(seen, F.collect_set(name).alias("partitions"))
-            .write.option("partitionOverwriteMode", mode)
-            .partitionBy(name)
+            rows.hint("rebalance", _PARTITION)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_PARTITION)
             .parquet(self.data_path, mode="overwrite")
         )
-        return set(seen.get["partitions"])
+        files.write_note(self.spark, self._state_path, "")
 
     def _backup(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._backup_path)

@@ -1,23 +1,16 @@
 """What all streaming jobs share."""
 
 import datetime
-import threading
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from dealcast.sources import files
+from dealcast.sources.logs import BatchLog, KeyedLog
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import Partitioning, StoredTable
-from dealcast.workspace import no_rows
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_starting = threading.Lock()
 
 
 def arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -25,41 +18,11 @@ def arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
 
-def arrived(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """Read all that has appeared in the folder ``inbox`` so far."""
-    return spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True)
-
-
 def upload_dates(rows: DataFrame) -> list[datetime.date]:
     """Return the upload dates that occur in ``rows``, of which the calendar allows only few."""
     return rows.agg(F.collect_set("upload_date")).first()[0]
 
 
-class BatchLog:
-    """An append-only table with one folder per micro-batch, so a replay replaces its own rows."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the ``rows`` of a batch and return them as stored."""
-        path = f"{self.path}/batch={batch_id}"
-        rows.write.parquet(path, mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def before(self, batch_id: int, schema: StructType) -> DataFrame:
-        """Return the rows of all earlier batches."""
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
-        batches = self.spark.read.schema(StructType([*schema, StructField("batch", LongType())]))
-        return batches.parquet(self.path).where(F.col("batch") < batch_id).drop("batch")
-
-    def read(self) -> DataFrame:
-        """Return the rows of all batches."""
-        return self.spark.read.parquet(self.path).drop("batch")
-
-
 class StreamJob(ABC):
     """A stream whose micro-batches revise tables in ``folder``, next to its checkpoint.
 
@@ -68,12 +31,11 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # State that grows with the deals is kept in RocksDB, unless the session names a store.
-    has_large_state = False
 
     def __init__(self, folder: OutputFolder) -> None:
         self.spark = folder.spark
         self.folder = folder
+        self._tables: list[KeyedLog] = []
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -89,32 +51,30 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="10 minutes"``."""
-        writer = (
+        return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply)
             .option("checkpointLocation", self.folder.path("checkpoint"))
             .trigger(**trigger)
+            .start()
         )
-        with _starting:
-            if not self.has_large_state or self.spark.conf.get(_STATE_STORE, None):
-                return writer.start()
-            # A query copies the session's settings as it starts, so this one is only borrowed.
-            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self) -> None:
         """Resume the stream, process all that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def _log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, self.folder.path(name))
+    def compact(self) -> None:
+        """Fold each revised table's batches into one, which keeps reading it cheap."""
+        for table in self._tables:
+            table.compact()
+
+    def _log(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> BatchLog:
+        return BatchLog(self.spark, self.folder.path(name), schema, keys)
 
-    def _table(self, name: str, schema: StructType, partitioning: Partitioning) -> StoredTable:
-        return StoredTable(self.spark, self.folder.path(name), schema, partitioning)
+    def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedLog:
+        self._tables.append(KeyedLog(self.spark, self.folder.path(name), schema, keys))
+        return self._tables[-1]
 
     def _hold(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for this batch, in the place of those of the batch before."""

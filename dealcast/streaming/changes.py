@@ -6,15 +6,13 @@ from pyspark.sql.types import StructType
 
 from dealcast.functions.stages import is_closed
 from dealcast.operators.history import effective_changes
-from dealcast.schema import DEAL, STAGE_CHANGES
+from dealcast.schema import DEAL, STAGE_CHANGES, columns_of
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import by_bucket
 from dealcast.streaming.base import StreamJob, arriving
 
 _SUMMARY = (
     "opportunity_name string, changes bigint, first_closed_on date,"
-    " latest array<struct<changed_on: date, change_id: bigint, stage: string>>,"
-    " first_batch bigint, last_batch bigint"
+    " latest array<struct<changed_on: date, change_id: bigint, stage: string>>"
 )
 
 
@@ -26,12 +24,12 @@ class DealState(StreamJob):
     close and its last two changes), into which the summary of its new changes is merged.
     """
 
-    def __init__(self, inbox: str, folder: OutputFolder, buckets: int = 16) -> None:
+    def __init__(self, inbox: str, folder: OutputFolder) -> None:
         super().__init__(folder)
         self.inbox = inbox
-        self.seen = self._log("changes")
-        schema = StructType.fromDDL(_SUMMARY)
-        self.summaries = self._table("deal_state", schema, by_bucket(DEAL, buckets))
+        logged = columns_of(STAGE_CHANGES, "change_id", DEAL, "stage", "changed_on")
+        self.seen = self._log("changes", logged)
+        self.summaries = self._table("deal_state", StructType.fromDDL(_SUMMARY), [DEAL])
 
     def stream(self) -> DataFrame:
         return effective_changes(arriving(self.spark, self.inbox, STAGE_CHANGES))
@@ -39,9 +37,11 @@ class DealState(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lowest, highest = batch.agg(F.min("change_id"), F.max("change_id")).first()
         in_span = F.col("change_id").between(lowest, highest)
-        seen = self.seen.before(batch_id, batch.schema).where(in_span)
+        seen = self.seen.read(before=batch_id).where(in_span)
         new = self.seen.append(batch_id, batch.distinct().join(seen, "change_id", "left_anti"))
-        self.summaries.merge(_summarize(new, batch_id), _combine)
+        added = self._hold("summaries", _summarize(new))
+        stored = self.summaries.read(before=batch_id, keys=added)
+        self.summaries.replace(batch_id, added, _combine(stored.unionByName(added)))
 
     def result(self) -> DataFrame:
         return self.summaries.read().select(
@@ -54,7 +54,7 @@ class DealState(StreamJob):
         )
 
 
-def _summarize(changes: DataFrame, batch_id: int) -> DataFrame:
+def _summarize(changes: DataFrame) -> DataFrame:
     """Sum up each deal's distinct changes; no task passes on more than two changes of a deal."""
     newest_first = Window.partitionBy(DEAL).orderBy(F.desc("changed_on"), F.desc("change_id"))
     last_two = changes.withColumn("place", F.row_number().over(newest_first)).where("place <= 2")
@@ -63,22 +63,14 @@ def _summarize(changes: DataFrame, batch_id: int) -> DataFrame:
         F.count("*").alias("changes"),
         F.min(F.when(is_closed(), F.col("changed_on"))).alias("first_closed_on"),
     )
-    batch = F.lit(batch_id).cast("long")
-    return counts.join(last_two.groupBy(DEAL).agg(latest), DEAL, "left").withColumns(
-        {"first_batch": batch, "last_batch": batch}
-    )
+    return counts.join(last_two.groupBy(DEAL).agg(latest), DEAL, "left")
 
 
 def _combine(summaries: DataFrame) -> DataFrame:
-    """Merge each deal's stored summary with its new one, unless that batch is already in it."""
-    oldest_first = Window.partitionBy(DEAL).orderBy("first_batch")
-    covered = F.lag("last_batch", default=-1).over(oldest_first)
-    distinct = summaries.withColumn("covered", covered).where("first_batch > covered")
+    """Merge each deal's stored summary with its new one."""
     latest = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
-    return distinct.groupBy(DEAL).agg(
+    return summaries.groupBy(DEAL).agg(
         F.sum("changes").alias("changes"),
         F.min("first_closed_on").alias("first_closed_on"),
         F.slice(latest, 1, 2).alias("latest"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
     )

@@ -12,7 +12,6 @@ from dealcast.operators.joins import attach
 from dealcast.operators.pseudonyms import DICTIONARY, pseudonym_dictionary
 from dealcast.schema import DEAL, MOVEMENT_EXPORT, SNAPSHOT_LINES, STAGE_EXPORT, columns_of
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import BY_UPLOAD_MONTH
 from dealcast.streaming.base import StreamJob, arriving, upload_dates
 
 
@@ -35,8 +34,10 @@ class AttachStages(StreamJob):
         super().__init__(folder)
         self.movement_inbox, self.stage_inbox, self.aliases = movement_inbox, stage_inbox, aliases
         self.movement_schema = columns_of(MOVEMENT_EXPORT, *columns)
-        self.arrivals = self._log("arrivals")
-        self.matched = self._log("matched")
+        dated_stage = [STAGE_EXPORT["sg_stage"], SNAPSHOT_LINES["upload_date"]]
+        arrivals = StructType([*self.movement_schema, *dated_stage]).toNullable()
+        matched = StructType([*self.movement_schema, SNAPSHOT_LINES["stage"]])
+        self.arrivals, self.matched = self._log("arrivals", arrivals), self._log("matched", matched)
 
     def stream(self) -> DataFrame:
         movements = arriving(self.spark, self.movement_inbox, self.movement_schema)
@@ -47,7 +48,7 @@ class AttachStages(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = self.arrivals.append(batch_id, batch.sortWithinPartitions("upload_date"))
         on_those_days = F.col("upload_date").isin(upload_dates(new)) | F.isnull("upload_date")
-        old = self.arrivals.before(batch_id, new.schema).where(on_those_days)
+        old = self.arrivals.read(before=batch_id).where(on_those_days)
         old_stages = self._stages(old)
         new_stages = attach(self._stages(new), old_stages, old_stages.columns, "left_anti")
         matches = cleaning.attach_stages(self._movements(new), self._stages(new.union(old))).union(
@@ -75,10 +76,11 @@ class CleanExport(StreamJob):
     def __init__(self, inbox: str, stages: DataFrame, folder: OutputFolder) -> None:
         super().__init__(folder)
         self.inbox, self.stages = inbox, stages
-        self.staged = self._log("staged_lines")
-        self.quarantine = self._log("quarantine")
-        self.pseudonyms = self._log("pseudonyms")
-        self.cleaned = self._table("cleaned_lines", SNAPSHOT_LINES, BY_UPLOAD_MONTH)
+        staged = columns_of(SNAPSHOT_LINES, *cleaning.STAGED_COLUMNS)
+        self.staged = self._log("staged_lines", staged, [DEAL])
+        self.quarantine = self._log("quarantine", MOVEMENT_EXPORT)
+        self.pseudonyms = self._log("pseudonyms", DICTIONARY)
+        self.cleaned = self._table("cleaned_lines", SNAPSHOT_LINES, [DEAL])
 
     def stream(self) -> DataFrame:
         return arriving(self.spark, self.inbox, MOVEMENT_EXPORT)
@@ -89,7 +91,7 @@ class CleanExport(StreamJob):
             lambda: self.staged.append(batch_id, self._with_stages(batch)),
             lambda: self.quarantine.append(batch_id, cleaning.undated_rows(batch)),
         )
-        known = self.pseudonyms.before(batch_id, DICTIONARY)
+        known = self.pseudonyms.read(before=batch_id)
 
         def extend_dictionary() -> DataFrame:
             return self.pseudonyms.append(batch_id, pseudonym_dictionary(new, CONFIDENTIAL, known))
@@ -99,10 +101,9 @@ class CleanExport(StreamJob):
             extend_dictionary,
             lambda: self._hold("deals", new.select(DEAL).distinct()),
         )
-        earlier = attach(self.staged.before(batch_id, new.schema), deals, [DEAL], "left_semi")
-        histories = cleaning.drop_duplicate_rows(earlier.union(new))
-        lines = cleaning.finish_lines(histories, known.union(added))
-        self.cleaned.replace(deals, self._hold("lines", lines))
+        staged = self.staged.read(before=batch_id + 1, keys=deals)
+        histories = self._hold("histories", cleaning.drop_duplicate_rows(staged))
+        self.cleaned.replace(batch_id, deals, cleaning.finish_lines(histories, known.union(added)))
 
     def result(self) -> DataFrame:
         return self.cleaned.read()

@@ -17,17 +17,17 @@ from dealcast.operators.lines import (
     keep_closing_transitions,
     latest_lines,
 )
-from dealcast.operators.snapshots import DEAL_DAY, attach_product_mix, opportunity_rollup
+from dealcast.operators.snapshots import DEAL_DAY, attach_product_mix
 from dealcast.operators.training import scorable_rows
 from dealcast.schema import SNAPSHOT_LINES, columns_of
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.stored_table import BY_UPLOAD_MONTH, BY_UPLOAD_YEAR
-from dealcast.streaming.base import StreamJob, arrived, arriving, upload_dates
+from dealcast.streaming.base import StreamJob, arriving, upload_dates
 
 _SCORES = (
     "snapshot_id bigint, opportunity_name string, upload_date date,"
     " volume double, win_probability double"
 )
+_TOTALS = "month_start date, stage string, line_count bigint, volume double"
 _FORECAST = "upload_date date, quarter_start date, line_count bigint, guessed_revenue double"
 
 
@@ -76,55 +76,59 @@ class StageFunnel(LineStream):
 class ClosedRevenue(LineStream):
     """Keeps each product's first close in ``first_closes``, and their sums by month in ``totals``.
 
-    The stream emits the earliest close so far of each product that a batch closes. If a late
-    line moves a close to another month, both months are rewritten.
+    A batch stores only the closes that are new or earlier than the stored ones. The months that
+    gain or lose a close are summed again.
     """
 
-    output_mode = "update"
-    has_large_state = True
-
     def __init__(self, inbox: str, folder: OutputFolder) -> None:
         super().__init__(inbox, folder)
-        self.closes = self._table("first_closes", self.line_schema, BY_UPLOAD_MONTH)
+        self.closes = self._table("first_closes", self.line_schema, SERIES)
+        self.totals = self._table("totals", StructType.fromDDL(_TOTALS), ["month_start"])
 
     def stream(self) -> DataFrame:
-        return first_closed_row(self.lines())
+        return filter_status(self.lines(), "closed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        closes = self._hold("closes", batch)
-        self.closes.replace(closes.select(*SERIES), closes)
         month = month_start("upload_date").alias("month_start")
-        self.folder.write("totals", _totals(self.closes.read(), month, "stage"))
+        arrived = self._hold("arrived", first_closed_row(batch).withColumn("is_new", F.lit(True)))
+        stored = self.closes.read(before=batch_id, keys=arrived)
+        rivals = self._hold("rivals", arrived.unionByName(stored, allowMissingColumns=True))
+        closes = self._hold("closes", first_closed_row(rivals).where("is_new"))
+        self.closes.replace(batch_id, closes, closes)
+        months = self._hold("months", attach(rivals, closes, SERIES, "left_semi").select(month).distinct())
+        first, last = months.agg(F.min("month_start"), F.last_day(F.max("month_start"))).first()
+        in_span = self.closes.read().where(F.col("upload_date").between(first, last))
+        self.totals.replace(batch_id, months, _totals(in_span, month, "stage").join(months, "month_start"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.folder.path("totals"))
+        return self.totals.read()
 
 
 class GuessedForecast(LineStream):
     """Keeps each upload's stage-weighted revenue by fiscal quarter of closing in ``forecast``.
 
-    Corrections replace their lines in ``standing_lines``, and the forecast is summed again for
-    the uploads that a batch has lines for.
+    Lines are logged by upload date. For the uploads that a batch has lines for, the forecast is
+    summed again from the latest version of each line.
     """
 
     def __init__(self, inbox: str, catalog: DataFrame, folder: OutputFolder) -> None:
         super().__init__(inbox, folder)
         self.catalog = catalog
-        self.standing = self._table("standing_lines", self.line_schema, BY_UPLOAD_MONTH)
-        self.forecast = self._table("forecast", StructType.fromDDL(_FORECAST), BY_UPLOAD_YEAR)
+        self.logged = self._log("lines", self.line_schema, ["upload_date"])
+        self.forecast = self._table("forecast", StructType.fromDDL(_FORECAST), ["upload_date"])
 
     def stream(self) -> DataFrame:
         return self.lines()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.standing.merge(batch, latest_lines)
-        uploads = self._hold("uploads", batch.select("upload_date").distinct())
-        lines = self.standing.read(months).join(uploads, "upload_date", "left_semi")
+        new = self.logged.append(batch_id, batch)
+        uploads = self._hold("uploads", new.select("upload_date").distinct())
+        lines = latest_lines(self.logged.read(before=batch_id + 1, keys=uploads))
         guessed = filter_status(lines, "open").where(F.isnotnull("expected_closing"))
         weighted = guessed_revenue(guessed.join(self.catalog, "stage"))
         quarter = fiscal_quarter_start("guessed_close").alias("quarter_start")
         revised = _totals(weighted, "upload_date", quarter, amount="guessed_revenue")
-        self.forecast.replace(uploads, revised)
+        self.forecast.replace(batch_id, uploads, revised)
 
     def result(self) -> DataFrame:
         return self.forecast.read()
@@ -133,8 +137,8 @@ class GuessedForecast(LineStream):
 class WinScores(LineStream):
     """Keeps a saved model's win probability of every open snapshot in ``scores``.
 
-    A snapshot depends on all lines of its deal and date. The stream only tells which of those
-    have new lines; they are rolled up and scored again from the inbox, which must keep its files.
+    A snapshot depends on all lines of its deal and date. Lines are logged by those, and the
+    snapshots that a batch has lines for are rolled up and scored again.
     """
 
     def __init__(
@@ -147,20 +151,20 @@ class WinScores(LineStream):
     ) -> None:
         super().__init__(inbox, folder)
         self.model, self.catalog, self.line_schema = model, catalog, line_schema
-        self.scores = self._table("scores", StructType.fromDDL(_SCORES), BY_UPLOAD_MONTH)
+        self.logged = self._log("lines", line_schema, DEAL_DAY)
+        self.scores = self._table("scores", StructType.fromDDL(_SCORES), DEAL_DAY)
 
     def stream(self) -> DataFrame:
-        return self.lines().select(*DEAL_DAY)
+        return self.lines()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._hold("changed", batch.distinct())
+        new = self.logged.append(batch_id, batch)
+        changed = self._hold("changed", new.select(*DEAL_DAY).distinct())
         on_those_days = F.col("upload_date").isin(upload_dates(changed))
-        candidates = arrived(self.spark, self.inbox, self.line_schema).where(on_those_days)
-        lines = attach(candidates, changed, DEAL_DAY, "left_semi")
-        rows = attach_product_mix(scorable_rows(opportunity_rollup(lines), self.catalog), lines)
+        earlier = self.logged.read(before=batch_id, keys=changed).where(on_those_days)
+        rows = scorable_rows(attach_product_mix(new.union(earlier)), self.catalog)
         features = self.model.encoding.features(rows, ["snapshot_id", *DEAL_DAY, "volume"])
-        scores = score_win(self.model, features)
-        self.scores.replace(changed, scores.select(*self.scores.schema.names))
+        self.scores.replace(batch_id, changed, score_win(self.model, features))
 
     def result(self) -> DataFrame:
         return self.scores.read()

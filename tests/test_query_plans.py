@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dealcast.jobs import JOBS
 from dealcast.operators.cleaning import attach_stages
 from dealcast.operators.joins import attach
-from tests.building import settings
+from dealcast.operators.snapshots import full_snapshots
+from dealcast.schema import DEAL, SNAPSHOT_LINES
+from tests.building import line, settings
 
 # Thresholds under which a few megabytes count as a skewed join of two large tables.
 AS_IF_LARGE = {
@@ -75,6 +77,23 @@ def test_scans_read_only_what_they_need(spark, small_data, plan_of):
     assert "industry" not in plan
 
 
+def test_the_lines_are_scanned_once_and_a_hot_deal_is_still_split(spark, lopsided, plan_of):
+    varying = {"row_no": "id", DEAL: "op_opportunity", "volume": "noise", "owner": "string(noise)"}
+    fixed = {name: F.lit(value) for name, value in line("any", 0).items()}
+    history = lopsided.withColumns(fixed | {name: F.expr(it) for name, it in varying.items()})
+    history = history.select(*SNAPSHOT_LINES.names)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    snapshots = full_snapshots(history.mapInArrow(count, history.schema))
+    assert snapshots.toArrow().num_rows == scanned.value == 90_000
+    assert "skew=true" in plan_of(snapshots)
+
+
 def test_each_task_keeps_only_its_top_rows_of_a_group(spark, small_data, plan_of):
     plan = plan_of(JOBS["weighted_product_sample"](spark, small_data))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -1,14 +1,17 @@
 """Stored tables take batches in any order, twice, or after a stop."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from dealcast.operators.lines import latest_lines
-from dealcast.schema import SNAPSHOT_LINES
+from dealcast.schema import DEAL, SNAPSHOT_LINES
+from dealcast.sources import files
+from dealcast.sources.logs import KeyedLog
 from dealcast.sources.outputs import write_report
-from dealcast.sources.stored_table import BY_UPLOAD_DATE, StoredTable
+from dealcast.sources.stored_table import StoredTable, UnfinishedWriteError
 from tests.building import line, lines, table, tuples, week
 
 FIRST = [line("A", 0, row_no=0), line("A", 1, row_no=1), line("B", 1, row_no=2, product=None)]
@@ -18,7 +21,7 @@ MERGED = [FIRST[0], FIRST[1], *SECOND]
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), SNAPSHOT_LINES, BY_UPLOAD_DATE)
+    return StoredTable(spark, str(tmp_path / "table"), SNAPSHOT_LINES)
 
 
 def files_of(stored, week_number):
@@ -50,18 +53,44 @@ def test_a_partition_lost_in_a_stopped_write_comes_back(spark, stored):
 
     with pytest.raises(InterruptedError):
         stored.merge(lines(spark, SECOND), lose_a_partition_and_stop)
-    assert stored.read().count() == 1
+    with pytest.raises(UnfinishedWriteError):
+        stored.read()
     stored.merge(lines(spark, SECOND), latest_lines)
     assert tuples(stored.read()) == tuples(lines(spark, MERGED))
 
 
-def test_replacing_a_key_may_empty_a_partition(spark, stored):
-    stored.reset(lines(spark, FIRST))
+def test_a_keyed_log_gives_each_key_as_of_its_last_batch(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path / "log"), SNAPSHOT_LINES, [DEAL])
+    assert log.read().isEmpty()
+    log.reset(lines(spark, FIRST))
     moved = lines(spark, [line("A", 5, row_no=9)])
-    stored.replace(moved.select("opportunity_name"), moved)
-    assert tuples(stored.read(), "row_no") == [(2,), (9,)]
-    stored.replace(table(spark, "opportunity_name string", ["A", "B"]), moved.where(F.lit(False)))
-    assert stored.read().isEmpty()
+    log.replace(1, moved, moved)
+    log.compact()
+    log.replace(2, table(spark, f"{DEAL} string", ["B", "C"]), moved.where(F.lit(False)))
+    assert log.bases.batches() == [0, 1]
+    assert tuples(log.read(before=1, keys=moved), "row_no") == [(0,), (1,)]
+    assert tuples(log.read(before=2), "row_no") == [(2,), (9,)]
+    assert tuples(log.read()) == tuples(moved)
+
+
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path / "log"), SNAPSHOT_LINES, [DEAL])
+    log.replace(0, lines(spark, SECOND), lines(spark, SECOND))
+    log.replace(1, lines(spark, FIRST), lines(spark, FIRST))
+    changes = tmp_path / "log" / "changes"
+    unmarked = shutil.ignore_patterns("*_SUCCESS*")
+    shutil.copytree(changes / "batch=0", changes / "batch=2", ignore=unmarked)
+    assert tuples(log.read()) == tuples(lines(spark, FIRST))
+
+
+def test_a_note_is_replaced_whole(spark, tmp_path):
+    path = str(tmp_path / "note")
+    files.write_note(spark, path, "first")
+    with pytest.raises(UnicodeEncodeError):
+        files.write_note(spark, path, "\ud800")
+    assert files.read_note(spark, path) == "first"
+    files.write_note(spark, path, "second")
+    assert files.read_note(spark, path) == "second"
 
 
 def test_a_report_replaces_only_the_subjects_written(spark, tmp_path):
