@@ -6,7 +6,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.concurrency import map_together
@@ -43,9 +44,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder(f"dealcast {options.command}").getOrCreate()
     try:
         result = options.run(spark, options, OutputFolder(spark, options.output))
-    except (SchemaError, AnalysisException) as error:
+    except (SchemaError, AnalysisException, SparkRuntimeException) as error:
         print(f"dealcast: {error}", file=sys.stderr)
         return 1
+    except Py4JJavaError as error:
+        print(f"dealcast: {error.java_exception.getMessage()}", file=sys.stderr)
+        return 1
     if options.show:
         result.show(options.show)
     return 0
@@ -60,7 +64,8 @@ def _clean(spark: SparkSession, options: argparse.Namespace, folder: OutputFolde
         aliases = conform(spark.read.parquet(options.aliases), STAGE_ALIASES, options.aliases)
     else:
         aliases = standard_aliases(spark)
-    return clean_export_files(options.movements, options.stages, aliases, folder)
+    exports = options.movements, options.stages
+    return clean_export_files(*exports, aliases, folder, multi_line=not options.single_line)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace, folder: OutputFolder) -> DataFrame:
@@ -78,7 +83,7 @@ def _experiment(
     paths = {"export": options.export, "snapshots": options.snapshots}
 
     def run(dataset: str) -> DataFrame:
-        lines = read_snapshots(spark, paths[dataset], options.null_word)
+        lines = read_snapshots(spark, paths[dataset], options.null_word, not options.single_line)
         return run_dataset(dataset, lines, catalog, folder)
 
     results = union_snapshots(*map_together(spark, run, filter(paths.get, paths)))
@@ -100,12 +105,19 @@ def _parser() -> argparse.ArgumentParser:
     writing.add_argument("--output", required=True, help="folder for the results")
     writing.add_argument("--show", type=int, default=20, help="number of result rows to print")
 
+    from_csv = argparse.ArgumentParser(add_help=False, parents=[writing])
+    from_csv.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no field holds a line break, so large files may be split between tasks",
+    )
+
     run = commands.add_parser("run", parents=[writing], help="run a job on Parquet tables")
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
     run.add_argument("--data", required=True, help="folder with the tables, as <name>.parquet")
     run.set_defaults(run=_run_job)
 
-    clean = commands.add_parser("clean", parents=[writing], help="clean two raw CRM exports")
+    clean = commands.add_parser("clean", parents=[from_csv], help="clean two raw CRM exports")
     clean.add_argument("--movements", required=True, help="CSV export with the product lines")
     clean.add_argument("--stages", required=True, help="CSV export with the correct stages")
     clean.add_argument("--aliases", help="Parquet table of stage aliases, if not the standard ones")
@@ -116,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--layout", required=True, choices=_LAYOUTS, help="the kind of file")
     ingest.set_defaults(run=_ingest)
 
-    search = commands.add_parser("experiment", parents=[writing], help="find the best classifiers")
+    search = commands.add_parser("experiment", parents=[from_csv], help="find the best classifiers")
     search.add_argument("--export", help="CSV of snapshot lines cleaned from a CRM export")
     search.add_argument("--snapshots", help="CSV of a generated snapshot history")
     search.add_argument("--catalog", help="Parquet stage catalog, if not the standard one")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField
+from pyspark.sql.types import StructField
 
-from dealcast.functions.parsing import parse_integer, parse_number, split_fields, unquote
+from dealcast.functions.parsing import parse_value, split_fields, unquote
 from dealcast.operators.ordering import running_totals
 from dealcast.sources.layouts import Layout
 from dealcast.workspace import materialize, spread
@@ -76,11 +76,5 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def _parse(text: Column, column: StructField, layout: Layout) -> Column:
     if column.name in layout.dates:
-        value = layout.parse_date(text)
-    elif isinstance(column.dataType, IntegralType):
-        value = parse_integer(text, column.dataType)
-    elif isinstance(column.dataType, DoubleType):
-        value = parse_number(text)
-    else:
-        value = text
-    return value.alias(column.name)
+        return layout.parse_date(text).alias(column.name)
+    return parse_value(text, column.dataType).alias(column.name)
