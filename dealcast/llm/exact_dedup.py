@@ -57,17 +57,16 @@ class DigestIndex:
             F.count("*").alias("group_size"), F.min(preference).alias("best")
         )
         groups = store(groups, "digest-groups")
-        bucketed = groups.repartition(self.buckets, "digest").hint("merge")
         with self.table() as name:
-            unseen = bucketed.join(self.spark.table(name), "digest", "left_anti")
-            entries = unseen.select("digest", "best.doc_id", "best.text_key", F.lit(batch))
+            new = self.unseen(groups, name)
+            entries = new.select("digest", "best.doc_id", "best.text_key", F.lit(batch))
             entries.write.insertInto(name)
             is_own = (
                 (F.col("batch") == batch)
                 & F.equal_null("doc_id", "best.doc_id")
                 & (F.col("text_key") == F.col("best.text_key"))
             )
-            holders = bucketed.join(self.spark.table(name), "digest").select(
+            holders = self._merge(groups, name, "inner").select(
                 "digest",
                 "group_size",
                 F.col("doc_id").alias("keep_id"),
@@ -87,6 +86,14 @@ class DigestIndex:
         """``admit`` a batch and return the rows of it that stay, with all their columns."""
         return keep_documents(docs, self.admit(docs, batch).filter("kept"))
 
+    def unseen(self, digests: DataFrame, name: str) -> DataFrame:
+        """Keep the rows whose ``digest`` is not in the index, which ``table`` has called ``name``."""
+        return self._merge(digests, name, "left_anti")
+
+    def _merge(self, digests: DataFrame, name: str, how: str) -> DataFrame:
+        bucketed = digests.repartition(self.buckets, "digest").hint("merge")
+        return bucketed.join(self.spark.table(name), "digest", how)
+
     @contextlib.contextmanager
     def table(self) -> Iterator[str]:
         """Give the index a name in the catalog, where Spark looks for a table's bucketing.
