@@ -40,13 +40,13 @@ class BytePairCodec:
 
     def __init__(self, definition: dict) -> None:
         _check_supported(definition)
-        vocabulary = definition["model"]["vocab"]
+        vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
         self.specials = {it["content"].encode(): it["id"] for it in definition["added_tokens"]}
         unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         as_bytes = dict(enumerate(unprintable, 0x100))
         labels = {n: token.translate(as_bytes).encode("latin-1") for token, n in vocabulary.items()}
         labels |= {token: label for label, token in self.specials.items()}
-        pairs = [it.split(" ") if isinstance(it, str) else it for it in definition["model"]["merges"]]
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         self.automaton = TokenAutomaton(
             [labels.get(token, b"") for token in range(max(labels) + 1)],
             [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs],
@@ -82,7 +82,8 @@ class BytePairCodec:
         paths = Memo(self._packed_path) if paths is None else paths
         words, offsets = self.presplitter.split(texts)
         words = words.dictionary_encode()
-        packed = pa.array(map(paths.__getitem__, words.dictionary.to_numpy(False)), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(map(paths.__getitem__, distinct), pa.large_binary())
         content, bounds = flat_bytes(packed.take(words.indices))
         return pa.ListArray.from_arrays(bounds[offsets] // 4, content.view(np.int32))
 

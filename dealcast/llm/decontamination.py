@@ -89,7 +89,7 @@ def _with_earlier_hits(hits: Column) -> Column:
 
 
 class _Windows:
-    """The distinct windows of a block of items, spelled in symbols, and the items that have them."""
+    """The distinct windows of a block of items, as symbols, and the items that have them."""
 
     def __init__(self, items: pa.Table, window_words: int) -> None:
         words = split_words(items["text"].combine_chunks(), WITHOUT_PUNCTUATION)

@@ -87,7 +87,7 @@ class DigestIndex:
         return keep_documents(docs, self.admit(docs, batch).filter("kept"))
 
     def unseen(self, digests: DataFrame, name: str) -> DataFrame:
-        """Keep the rows whose ``digest`` is not in the index, which ``table`` has called ``name``."""
+        """Keep the rows whose ``digest`` is not in the index, given its ``name`` as a table."""
         return self._merge(digests, name, "left_anti")
 
     def _merge(self, digests: DataFrame, name: str, how: str) -> DataFrame:

@@ -163,6 +163,7 @@ def _fit_near_prior(features: np.ndarray, labels: np.ndarray, pull: float = 0.5)
     rows = max(len(labels), 1)
     curvature = features.T @ features / (4 * rows) + pull * np.eye(len(prior))
     for _ in range(100):
-        slope = features.T @ (sigmoid(features @ weights) - labels) / rows + pull * (weights - prior)
+        errors = sigmoid(features @ weights) - labels
+        slope = features.T @ errors / rows + pull * (weights - prior)
         weights = weights - np.linalg.solve(curvature, slope)
     return weights

@@ -62,7 +62,8 @@ class ImportanceResampler:
         examples = F.broadcast(self._examples(labels))
         texts = docs.select("doc_id", whole_text().alias("text")).join(examples, "doc_id", "left")
         teaches = F.coalesce(F.col("is_target") & ~F.col("calibrates"), F.lit(False))
-        log_ratios = self._log_ratios(*_count_ngrams(texts.select("text", teaches.alias("teaches"))))
+        raw, target = _count_ngrams(texts.select("text", teaches.alias("teaches")))
+        log_ratios = self._log_ratios(raw, target)
 
         def weigh(texts: pa.Array) -> pa.Array:
             owners, buckets = _hashed_ngrams(texts)

@@ -39,7 +39,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def read_quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the labels, taking as the target the documents that are good and not known as toxic."""
     is_target = (F.col("quality") == 1) & ~F.equal_null("toxic", F.lit(1))
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", is_target.alias("is_target"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.select("doc_id", is_target.alias("is_target"))
 
 
 def _count(values: str) -> Column:

@@ -1,8 +1,8 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
-A state emits a symbol, and the symbol a word. Each frequent word is a symbol of its own. Every other
-word shares one with the words that begin and end alike, and has the part of it that its own count
-earns. So all words keep their exact counts, in a table that grows with the corpus, while the
+A state emits a symbol, and the symbol a word. Each frequent word is a symbol of its own. Every
+other word shares one with the words that begin and end alike, and has the part of it that its own
+count earns. So all words keep their exact counts, in a table that grows with the corpus, while the
 matrices that are sent to tasks have a fixed bound.
 """
 
@@ -36,7 +36,7 @@ from dealcast.llm.words import BETWEEN_WHITE_SPACE, split_words
 SMOOTHING = 0.5
 SPELLING_CLASSES = 4096
 
-# A word has its own symbol if it is at least one in this many tokens, so no more words than that do.
+# A word has its own symbol if it is one in this many tokens or more, as at most that many can be.
 SYMBOL_RARITY = 50_000
 # By the same rule, tasks know the counts of this many short words; they join to find the others.
 LOOKUP_RARITY = 1_000_000
@@ -72,7 +72,8 @@ def score_texts(
     vocabulary = store(_word_counts(texts.filter(~F.col("held_out"))), "vocabulary")
     lexicon = _Lexicon.of(vocabulary)
     spelled = with_results(texts, map_texts(F.col("text"), lexicon.spell, _SPELLED))
-    spelled = store(spelled.drop("text").withColumn("row", F.monotonically_increasing_id()), "spelled")
+    numbered = spelled.drop("text").withColumn("row", F.monotonically_increasing_id())
+    spelled = store(numbered, "spelled")
 
     model = HiddenMarkov.untrained(lexicon.masses, states, seed)
     training = spelled.filter(~F.col("held_out")).select("symbols")
@@ -113,7 +114,8 @@ def _spelling_classes(words: pa.LargeBinaryArray) -> np.ndarray:
     """Class each word by a hash of its first two and last two bytes."""
     ends = [pc.binary_slice(words, 0, 2), pc.binary_slice(pc.binary_reverse(words), 0, 2)]
     filler, nothing = (pa.scalar(value, words.type) for value in (b"    ", b""))
-    content, _ = flat_bytes(pc.binary_slice(pc.binary_join_element_wise(*ends, filler, nothing), 0, 4))
+    padded = pc.binary_join_element_wise(*ends, filler, nothing)
+    content, _ = flat_bytes(pc.binary_slice(padded, 0, 4))
     mixed = content.view("<u4") * np.uint32(0x9E3779B1)
     return (mixed // (2**32 // SPELLING_CLASSES)).astype(np.int32)
 

@@ -127,7 +127,7 @@ def _masks(radius: int) -> list[int]:
 
 
 def _cells(nodes: DataFrame, radius: int, part_size: int) -> DataFrame:
-    """Put any two fingerprints within ``radius`` together in at least one ``cell`` of bounded size."""
+    """Put any two fingerprints within ``radius`` together in some ``cell`` of bounded size."""
     buckets = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in _masks(radius)]
     entries = nodes.select("node", F.explode(F.array(*buckets)).alias("bucket"))
     shared = (

@@ -44,7 +44,8 @@ def merge_span_arrays(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray,
 
 def covered(spans: Column) -> Column:
     """The total length of merged ``spans``."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, span: sum_ + span.end - span.start)
+    zero = F.lit(0).cast("long")
+    return F.aggregate(spans, zero, lambda total, span: total + span.end - span.start)
 
 
 def cut_spans(text: Column, spans: Column) -> Column:

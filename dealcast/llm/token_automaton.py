@@ -8,9 +8,9 @@ that has an arc for every byte, and applies one gadget for each merge ``left + r
 
 Any bytes then spell exactly one path from the start, and its arcs are their tokens.
 
-The transition table is kept compressed. Each token owns a range of columns, and a merged token takes
-its range from the end of that of its left part, so it inherits that part's arcs in all states at
-once. A copied state stores only the range that it lacks, and defaults to its original for the rest.
+The transition table is kept compressed. Each token owns a range of columns, and a merged token
+takes its range from the end of that of its left part, so it inherits that part's arcs in all states
+at once. A copied state stores only the range that it lacks, and defaults to its original.
 """
 
 from bisect import bisect_right
@@ -21,7 +21,7 @@ NO_ARC = -1
 
 
 class TokenAutomaton:
-    """The automaton for tokens with the byte ``labels``, and ``merges`` of (left, right, merged)."""
+    """The automaton for tokens with byte ``labels`` and ``merges`` of (left, right, merged)."""
 
     def __init__(self, labels: Sequence[bytes], merges: Sequence[tuple[int, int, int]]) -> None:
         self.labels = list(labels)
@@ -95,7 +95,7 @@ class TokenAutomaton:
             self.columns[merged] = ends[left] = ends[left] - widths[merged]
 
     def _index_labels(self) -> None:
-        """Map each start of a label to the longest token in it, and each token to the next shorter."""
+        """Map each start of a label to its longest token, and each token to the next shorter."""
         usable = {self.labels[n]: n for n, target in enumerate(self.targets) if target != NO_ARC}
         self.longest, self.shorter = {}, [NO_ARC] * len(self.labels)
         for label, token in usable.items():

@@ -31,7 +31,10 @@ class UnigramCounter:
     """
 
     def __init__(
-        self, scores: Mapping[str, float], byte_fallback: bool, normalize: Callable[[str], str] = str
+        self,
+        scores: Mapping[str, float],
+        byte_fallback: bool,
+        normalize: Callable[[str], str] = str,
     ) -> None:
         self.byte_fallback, self.normalize = byte_fallback, normalize
         self.matcher = ahocorasick.Automaton()

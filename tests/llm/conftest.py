@@ -25,11 +25,12 @@ def _write(folder, **tables: list[tuple]) -> str:
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     page = (3, "https://example.org/3", f"<article><p>{prose(3, 40)}</p></article>")
+    with_nulls = [(None, 1, 0), (8, None, 1), (7, 1, None)]
     return _write(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=ODD_DOCUMENTS,
         benchmark=ODD_ITEMS,
-        labels=[(5, 1, 0), (5, 1, 0), (7, 1, None), (10, 1, 0), (13, 0, 0), (None, 1, 0), (8, None, 1)],
+        labels=[(5, 1, 0), (5, 1, 0), (10, 1, 0), (13, 0, 0), *with_nulls],
         pages=[(1, None, None), (None, "https://example.org/", ""), page, page],
     )
 

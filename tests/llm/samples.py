@@ -62,7 +62,7 @@ def documents(spark: SparkSession, rows: list[tuple] = ODD_DOCUMENTS) -> DataFra
 
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
-    """Add columns called ``names``, and others named as operators name their own working columns."""
+    """Add columns called ``names``, and others named like the operators' working columns."""
     usual = ["text_key", "row", "digest", "node", "start", "count", "kept", "a.b", "back`tick"]
     extra = [F.lit("extra").alias(name) for name in dict.fromkeys([*usual, *names])]
     return rows.select("*", *extra, F.create_map(F.lit(1), F.lit(2)).alias("tags"))

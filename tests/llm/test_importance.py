@@ -19,7 +19,8 @@ def test_unseen_good_documents_stay_and_junk_goes(spark):
     labels = read_quality_labels(spark, data).filter(~is_unseen)
     sampled = ImportanceResampler().resample(read_corpus_table(spark, data, "documents"), labels)
     truth = read_corpus_table(spark, data, "labels").filter(is_unseen)
-    shares = sampled.join(truth, "doc_id").groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")))
+    kinds = sampled.join(truth, "doc_id").groupBy("quality", "toxic")
+    shares = kinds.agg(F.avg(F.col("kept").cast("int")))
     kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
     assert kept[1, 0] > 0.99 and kept[0, 0] < 0.1
     # Some toxic documents differ from good ones by a single word, so only most of them go.

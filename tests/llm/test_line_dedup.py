@@ -15,7 +15,8 @@ def test_a_common_line_stays_only_under_the_largest_id(spark):
         (5, "short"),
     ]
     docs = with_clashing_columns(documents(spark, rows), "n_lines", "Dropped_Lines", "position")
-    assert tuples(dedup_lines(docs), "doc_id", "n_lines", "dropped_lines", "kept_text", "position") == [
+    found = dedup_lines(docs)
+    assert tuples(found, "doc_id", "n_lines", "dropped_lines", "kept_text", "position") == [
         (None, 2, [1], "a", "extra"),
         (1, 4, [0, 3], "short\n", "extra"),
         (2, 1, [0], "", "extra"),
