@@ -95,17 +95,18 @@ class KeyedLog:
         self.bases.append(self.next_batch(), rows)
 
     def replace(self, batch_id: int, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows``, the new rows of ``keys``, in the place of all earlier ones of those keys."""
+        """Put ``rows``, the new rows of ``keys``, in the place of all their earlier ones."""
         cleared = keys.select(*self.keys, F.lit(False).alias(_IS_ROW))
         marked = rows.withColumn(_IS_ROW, F.lit(True))
         self.changes.append(batch_id, marked.unionByName(cleared, allowMissingColumns=True))
 
     def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
-        """Return the table as it is, or as it was ``before`` a batch, or the rows of some ``keys``."""
+        """Return the table as it is or as it was ``before`` a batch, or just some ``keys``."""
         base = self.bases.batches(before)[-1:]
-        later = [number for number in self.changes.batches(before) if number > max(base, default=-1)]
+        later = [n for n in self.changes.batches(before) if n > max(base, default=-1)]
         changes = self.changes.numbered(later, keys)
-        latest = changes.where(~F.col(_IS_ROW)).groupBy(*self.keys).agg(F.max(_BATCH).alias("_last"))
+        cleared = changes.where(~F.col(_IS_ROW))
+        latest = cleared.groupBy(*self.keys).agg(F.max(_BATCH).alias("_last"))
         rows = self.bases.numbered(base, keys).union(changes.where(_IS_ROW).drop(_IS_ROW))
         is_current = F.isnull("_last") | (F.col(_BATCH) == F.col("_last"))
         return attach(rows, latest, self.keys).where(is_current).drop(_BATCH, "_last")

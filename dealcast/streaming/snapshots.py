@@ -89,16 +89,20 @@ class ClosedRevenue(LineStream):
         return filter_status(self.lines(), "closed")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        month = month_start("upload_date").alias("month_start")
         arrived = self._hold("arrived", first_closed_row(batch).withColumn("is_new", F.lit(True)))
         stored = self.closes.read(before=batch_id, keys=arrived)
         rivals = self._hold("rivals", arrived.unionByName(stored, allowMissingColumns=True))
         closes = self._hold("closes", first_closed_row(rivals).where("is_new"))
         self.closes.replace(batch_id, closes, closes)
-        months = self._hold("months", attach(rivals, closes, SERIES, "left_semi").select(month).distinct())
+        self._sum_again(attach(rivals, closes, SERIES, "left_semi"), batch_id)
+
+    def _sum_again(self, moved: DataFrame, batch_id: int) -> None:
+        month = month_start("upload_date").alias("month_start")
+        months = self._hold("months", moved.select(month).distinct())
         first, last = months.agg(F.min("month_start"), F.last_day(F.max("month_start"))).first()
         in_span = self.closes.read().where(F.col("upload_date").between(first, last))
-        self.totals.replace(batch_id, months, _totals(in_span, month, "stage").join(months, "month_start"))
+        totals = _totals(in_span, month, "stage").join(months, "month_start")
+        self.totals.replace(batch_id, months, totals)
 
     def result(self) -> DataFrame:
         return self.totals.read()
