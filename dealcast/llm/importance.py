@@ -24,6 +24,10 @@ from dealcast.operators.ordering import number_rows
 BUCKET_BITS = 18
 _TABLES = (2, 2)
 
+# Gumbel noise alone falls below this once in 1,600 draws, so a calibrated sample keeps nearly every
+# document that nothing speaks against, however few the labels are.
+_HIGHEST_CUT = -2.0
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -112,7 +116,7 @@ class ImportanceResampler:
         cut = _cheapest_cut(
             judged["sample_key"].to_numpy(), judged["is_target"].to_numpy(), self.loss_cost
         )
-        return keys.filter(F.col("sample_key") > cut).count()
+        return keys.filter(F.col("sample_key") > min(cut, _HIGHEST_CUT)).count()
 
 
 def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
