@@ -41,7 +41,6 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
-_ARTICLE_TAGS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Names such as "has-sidebar" or "tag-social" describe the page, and not their own element.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
@@ -83,6 +82,8 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def _mark(tag: str, attributes: dict, around: int) -> int:
+    if tag == "main" or attributes.get("role") == "main":
+        return ARTICLE
     if around == FURNITURE or tag in _FURNITURE_TAGS:
         return FURNITURE
     if tag in ("html", "body"):
@@ -90,7 +91,7 @@ def _mark(tag: str, attributes: dict, around: int) -> int:
     words = _name_words(attributes) if attributes else set()
     if words & _FURNITURE_WORDS:
         return FURNITURE
-    if tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS:
+    if tag == "article" or words & _ARTICLE_WORDS:
         return ARTICLE
     if around != ARTICLE and (tag == "header" or "header" in words):
         return FURNITURE

@@ -38,9 +38,12 @@ PRIOR_WEIGHTS = (-4.5, 1.25, -5.0, 1.5, 1.0, 2.5, -3.0)
 
 # The shape of a block's text counts for at most this much, so explicit markup can overrule it.
 _SHAPE_LIMIT = 6.0
-_MARK_LOG_ODDS = {FURNITURE: -16.0, FORM: -16.0, UNMARKED: 0.0, ARTICLE: 7.0}
+_MARK_LOG_ODDS = {FURNITURE: -16.0, FORM: -16.0, ARTICLE: 7.0}
 _LINK_LIST_SHARE = 0.8
 
+# Once a page marks this many characters as its article, that speaks against its unmarked blocks.
+_MARKED_ARTICLE_LENGTH, _OUTSIDE_LOG_ODDS = 200, -6.0
+
 _ADJACENCY, _PROXIMITY = 0.25, 2.5
 _TREE_REACH = 4
 _CAPACITY_UNITS = 100
@@ -65,12 +68,20 @@ class BlockClassifier:
 
     weights: tuple[float, ...] = PRIOR_WEIGHTS
 
-    def log_odds(self, block: Block) -> float:
-        """Return how much more it costs to call ``block`` boilerplate than to call it content."""
-        shape = max(-_SHAPE_LIMIT, min(_SHAPE_LIMIT, math.sumprod(self.weights, _features(block))))
-        if block.element.mark == ARTICLE and block.link_share > _LINK_LIST_SHARE:
-            return shape
-        return shape + _MARK_LOG_ODDS[block.element.mark]
+    def log_odds(self, blocks: Sequence[Block]) -> list[float]:
+        """Return how much more it costs to call each block of a page boilerplate than content."""
+        marked = sum(len(block.text) for block in blocks if block.element.mark == ARTICLE)
+        outside = _OUTSIDE_LOG_ODDS * (marked >= _MARKED_ARTICLE_LENGTH)
+        return [self._by_shape(block) + _by_markup(block, outside) for block in blocks]
+
+    def _by_shape(self, block: Block) -> float:
+        return max(-_SHAPE_LIMIT, min(_SHAPE_LIMIT, math.sumprod(self.weights, _features(block))))
+
+
+def _by_markup(block: Block, unmarked: float) -> float:
+    if block.element.mark == ARTICLE and block.link_share > _LINK_LIST_SHARE:
+        return 0.0
+    return _MARK_LOG_ODDS.get(block.element.mark, unmarked)
 
 
 def fit_block_classifier(
@@ -113,7 +124,7 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier | None = Non
 def main_text(html: str, classifier: BlockClassifier) -> str:
     """Return the main text of one page."""
     blocks = page_blocks(html)
-    leanings = [round(_CAPACITY_UNITS * classifier.log_odds(block)) for block in blocks]
+    leanings = [round(_CAPACITY_UNITS * odds) for odds in classifier.log_odds(blocks)]
     is_content = cheapest_labels(leanings, _ties(blocks))
     return "\n\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
 

@@ -40,6 +40,8 @@ CASES = {
     <div><div>© 2020 Site | Terms</div></div>""": ["A title", FIRST, "Short", SECOND],
     f"<form><div id='content'><p>{FIRST}</div></form></b></span><![odd]><!-- x -->": [FIRST],
     f"<article><p>{FIRST}</p>{LINKS}</article>": [FIRST],
+    f"<div class='sidebar-layout'><main><p>{FIRST}</main><p>{THIRD}</div>": [FIRST],
+    f"<article><p>{FIRST}</article><div class='x1'><div>{THIRD}</div></div>": [FIRST],
     f"<nav>{LINKS}</nav>": [],
     FIRST: [FIRST],
 }
@@ -73,7 +75,7 @@ def test_main_text(fitted, page):
 
 def test_neighbours_overrule_the_classifier():
     page = f"<div><div>{FIRST}</div><div>Short line</div><div>{SECOND}</div></div>"
-    assert BlockClassifier().log_odds(page_blocks(page)[1]) < 0
+    assert BlockClassifier().log_odds(page_blocks(page))[1] < 0
     assert "Short line" in main_text(page, BlockClassifier())
 
 
