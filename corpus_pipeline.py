@@ -5,16 +5,19 @@ but the last return rows of their input unchanged, further columns included. The
 ``dealcast.llm`` say what happens to nulls, ties and repeated rows; no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.llm.bpe import read_codec
-from dealcast.llm.corpus import read_corpus_table
+from dealcast.llm.corpus import read_corpus_table, whole_text
 from dealcast.llm.decontamination import drop_contaminated
 from dealcast.llm.exact_dedup import DigestIndex
 from dealcast.llm.importance import ImportanceResampler
 from dealcast.llm.jobs import BYTE_PAIR_VOCABULARY, read_quality_labels, vocabulary_path
 from dealcast.llm.simhash import drop_near_copies
+from dealcast.session import session_builder
 from dealcast.sources.outputs import OutputFolder
 
 
@@ -39,9 +42,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, which decode to it again, and their ``n_tokens``."""
+    """Replace each text by its ``token_ids`` and ``n_tokens``, and say if they decode to it."""
     codec = read_codec(spark, vocabulary_path(BYTE_PAIR_VOCABULARY))
-    return codec.encode(docs).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    results = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trips": F.col("decoded_text") == whole_text(),
+    }
+    return codec.encode(docs, with_decoded=True).withColumns(results).drop("text", "decoded_text")
 
 
 STAGES = [
@@ -60,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for each stage's table")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
