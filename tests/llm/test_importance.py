@@ -1,7 +1,5 @@
 """Importance resampling: held-out accuracy, the size of the sample, and odd rows."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from dealcast.llm.corpus import read_corpus_table
@@ -13,12 +11,12 @@ from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_col
 LABELS = "doc_id bigint, is_target boolean"
 
 
-def test_unseen_good_documents_stay_and_junk_goes(spark):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_unseen_good_documents_stay_and_junk_goes(spark, large_data):
     is_unseen = F.col("doc_id") % 4 == 0
-    labels = read_quality_labels(spark, data).filter(~is_unseen)
-    sampled = ImportanceResampler().resample(read_corpus_table(spark, data, "documents"), labels)
-    truth = read_corpus_table(spark, data, "labels").filter(is_unseen)
+    labels = read_quality_labels(spark, large_data).filter(~is_unseen)
+    docs = read_corpus_table(spark, large_data, "documents")
+    sampled = ImportanceResampler().resample(docs, labels)
+    truth = read_corpus_table(spark, large_data, "labels").filter(is_unseen)
     kinds = sampled.join(truth, "doc_id").groupBy("quality", "toxic")
     shares = kinds.agg(F.avg(F.col("kept").cast("int")))
     kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
