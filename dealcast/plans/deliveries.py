@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.functions.names import named
 from dealcast.operators.lines import latest_lines
 from dealcast.operators.pseudonyms import pseudonym_dictionary, pseudonymize
 from dealcast.operators.validation import check_lines
@@ -62,7 +63,7 @@ def write_snapshot_files(
     path = OutputFolder(spark, output).path("snapshot_files")
     write_snapshots(read_table(spark, data_dir, "snapshot_lines"), path, numbered=True)
     stored = read_csv(spark, path, layouts.SNAPSHOTS)
-    return stored.select(F.col(LINE_INDEX).cast("long"), *stored.drop(LINE_INDEX).columns)
+    return stored.select(LINE_INDEX, *map(named, stored.drop(LINE_INDEX).columns))
 
 
 def validate_snapshot_lines(

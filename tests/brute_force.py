@@ -11,10 +11,11 @@ NUMBERS = ["expected_closing", "volume", "age_days"]
 
 
 def auc(labels, scores) -> float:
-    """Compare every positive with every negative."""
+    """Count for every positive the negatives below it, and half of those that tie with it."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    gaps = scores[labels == 1][:, None] - scores[labels == 0]
-    return float(np.mean((gaps > 0) + (gaps == 0) / 2))
+    negatives, positives = np.sort(scores[labels == 0]), scores[labels == 1]
+    beaten = [np.searchsorted(negatives, positives, side) for side in ("left", "right")]
+    return float(np.mean(beaten) / len(negatives))
 
 
 def wide(entries: pd.DataFrame, snapshot_ids, features=None) -> pd.DataFrame:

@@ -48,6 +48,11 @@ def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_data(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_rough_copy(small_data, str(tmp_path_factory.mktemp("rough")))
