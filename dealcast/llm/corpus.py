@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealcast.sources import files
-from dealcast.workspace import materialize
+from dealcast.workspace import scratch_path
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -93,12 +93,13 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return single.join(chosen.select(F.struct(*KEY).alias(key)), key, "left_semi").drop(key, order)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
+def store(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to the shared scratch folder and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    path, before = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        rows.write.parquet(path, compression=compression)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)

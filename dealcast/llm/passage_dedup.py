@@ -68,12 +68,14 @@ def dedup_passages(
         F.col("doc_id").cast("long"), text_key(), whole_text().cast("binary").alias("text")
     )
     passages = _passages(texts, _shared_stretches(texts, window, part_stretches), window)
-    findings = store(
-        passages.repartition("part")
+    # Stored in document order, overlapping passages compress well, and the texts' shuffle is freed.
+    findings = (
+        store(passages, "passages", "zstd")
+        .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(partial(_search_shards, window, shard_bytes), from_arrow_schema(_FINDINGS)),
-        "shard-findings",
+        .mapInArrow(partial(_search_shards, window, shard_bytes), from_arrow_schema(_FINDINGS))
     )
+    findings = store(findings, "shard-findings", "zstd")
     within = findings.filter(F.isnull("merge")).select(*_REPEATS.names)
     across = (
         findings.filter(F.isnotnull("merge"))
