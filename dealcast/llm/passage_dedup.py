@@ -35,6 +35,9 @@ from dealcast.llm.corpus import KEY, join_results, once, store, text_key, whole_
 from dealcast.llm.spans import SPANS, cut_spans, merge_span_arrays, merge_spans
 from dealcast.llm.suffixes import common_prefixes, suffix_array
 
+# Spelled out, a stretch's windows take many times the bytes of its passage.
+_MERGES_PER_PART = 16
+
 _STRETCHES = "doc_id bigint, text_key bigint, start int, windows int, anchor bigint, recurs boolean"
 
 _PLACE = [("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64())]
@@ -187,7 +190,7 @@ class _Shard:
     def runs(self) -> pa.Table:
         """Return the distinct windows of split anchors, as one sorted run per merge.
 
-        An anchor has as many merges as parts, and a window's own bytes choose among them.
+        An anchor has several merges for each part, and a window's own bytes choose among them.
         """
         parts = self.rows["parts"].to_numpy()
         counts = np.where(parts > 1, self.window_counts[self.passage_of_row], 0)
@@ -196,7 +199,7 @@ class _Shard:
         starts, rows = starts[first], owners_of(counts)[first]
         windows = np.lib.stride_tricks.sliding_window_view(self.content, self.window)[starts]
         weights = np.random.default_rng(0).integers(2**40, size=self.window)
-        choices = np.einsum("ij,j->i", windows, weights) // 2**8 % parts[rows]
+        choices = np.einsum("ij,j->i", windows, weights) // 2**8 % (parts[rows] * _MERGES_PER_PART)
         merges = self.rows["anchor"].to_numpy()[rows] ^ choices
         order = np.argsort(merges, kind="stable")
         bounds = np.append(np.flatnonzero(run_starts(merges[order])), len(order))
