@@ -96,10 +96,12 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def store(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``rows`` to the shared scratch folder and free the shuffle files that led to them."""
     spark = rows.sparkSession
-    path, before = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    path, is_borrowed = scratch_path(spark, label), spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if is_borrowed:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(path, compression=compression)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if is_borrowed:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
     return spark.read.schema(rows.schema).parquet(path)
