@@ -17,6 +17,8 @@ TEST_FRACTION = 0.3
 _BUCKET_BITS = 12
 MAX_SORTED_KEYS = 10_000
 
+_BITS_WITHIN_CLUSTER = 27
+
 # Weights are shared out as this many whole lots, so that their ranges meet exactly.
 _LOTS = 2**48
 _MIN_LOT_BLOCKS = 1024
@@ -45,12 +47,29 @@ def group_split(
     if not exact:
         return rows.withColumn("is_test", hash_split(key, test_fraction, seed))
     draw = ticket("split", seed, key)
+    return rows.withColumn("is_test", _is_among_lowest(rows, key, draw, test_fraction))
+
+
+def clustered_split(
+    rows: DataFrame, key: str, cluster: str, fraction: float, seed: int, purpose: str
+) -> Column:
+    """True for exactly ``floor(fraction * n)`` of the ``n`` keys, taken cluster by cluster.
+
+    Clusters come in a random order, and only the one in which the share is reached is divided.
+    """
+    by_key = 2**_BITS_WITHIN_CLUSTER - 1
+    between = ticket(purpose, seed, cluster).bitwiseAND(~by_key)
+    within = ticket(purpose, seed, key).bitwiseAND(by_key)
+    return _is_among_lowest(rows, key, between + within, fraction)
+
+
+def _is_among_lowest(rows: DataFrame, key: str, draw: Column, fraction: float) -> Column:
     tickets = rows.select(draw.alias("ticket"), F.col(key).alias("key")).distinct()
-    last = _last_of_lowest(tickets, Fraction(str(test_fraction)))
+    last = _last_of_lowest(tickets, Fraction(str(fraction)))
     if last is None:
-        return rows.withColumn("is_test", F.lit(False))
+        return F.lit(False)
     wins_tie = F.coalesce(F.col(key) <= F.lit(last.key), F.isnull(key))
-    return rows.withColumn("is_test", (draw < last.ticket) | ((draw == last.ticket) & wins_tie))
+    return (draw < last.ticket) | ((draw == last.ticket) & wins_tie)
 
 
 def _last_of_lowest(tickets: DataFrame, fraction: Fraction) -> Row | None:
