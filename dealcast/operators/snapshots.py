@@ -11,7 +11,7 @@ from dealcast.functions.stages import LOST, OPEN, WON, is_closed, is_open, is_wo
 from dealcast.operators.joins import attach
 from dealcast.operators.lines import keep_closing_transitions
 from dealcast.schema import DEAL
-from dealcast.workspace import materialize
+from dealcast.workspace import materialize, spread
 
 DEAL_DAY = (DEAL, "upload_date")
 
@@ -59,7 +59,7 @@ def _snapshots_and_product_counts(lines: DataFrame) -> tuple[DataFrame, DataFram
     attributes = deal_attributes(lines)
     by_attributes = list(map(named, attributes))
     sums = (
-        keep_closing_transitions(lines)
+        spread(keep_closing_transitions(lines))
         .groupingSets([by_attributes, [*DEAL_DAY, "product"]], *by_attributes, "product")
         .agg(*_line_sums(), (F.grouping("product") == 1).alias("_is_snapshot"))
     )

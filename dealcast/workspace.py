@@ -70,7 +70,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores, sources = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    is_narrow = len(sources) < cores and all(
+    is_narrow = 0 < len(sources) < cores and all(
         files.size(spark, source) < _SMALL_FILE_BYTES for source in sources
     )
     return rows.repartition(cores) if is_narrow else rows
