@@ -60,6 +60,11 @@ def _unused_name() -> str:
     return f"_{uuid.uuid4().hex[:12]}"
 
 
+def _packed_key(*parts: Column | str) -> Column:
+    """``KEY`` as one column, always of one type, so that a join can reuse a shuffle by it."""
+    return F.struct(*parts).cast("struct<doc_id:bigint,text_key:bigint>")
+
+
 def with_results(rows: DataFrame, results: Column) -> DataFrame:
     """Add the fields of the struct ``results`` as columns, in place of any of the same names."""
     slot = _unused_name()
@@ -74,8 +79,8 @@ def join_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """
     key, slot = _unused_name(), _unused_name()
     fields = [name for name in results.columns if name not in KEY]
-    packed = results.select(F.struct(*KEY).alias(key), F.struct(*fields).alias(slot))
-    joined = docs.withColumn(key, F.struct("doc_id", text_key())).join(packed, key, "left")
+    packed = results.select(_packed_key(*KEY).alias(key), F.struct(*fields).alias(slot))
+    joined = docs.withColumn(key, _packed_key("doc_id", text_key())).join(packed, key, "left")
     return with_results(joined, F.col(slot)).drop(key, slot)
 
 
@@ -87,10 +92,11 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     key, order = _unused_name(), _unused_name()
     others = F.to_json(F.struct("*").dropFields("text"))
-    keyed = docs.withColumns({key: F.struct("doc_id", text_key()), order: F.xxhash64(others)})
+    keyed = docs.withColumns({key: _packed_key("doc_id", text_key()), order: F.xxhash64(others)})
     place = F.row_number().over(Window.partitionBy(key).orderBy(order))
     single = keyed.withColumn(order, place).filter(F.col(order) == 1)
-    return single.join(chosen.select(F.struct(*KEY).alias(key)), key, "left_semi").drop(key, order)
+    wanted = chosen.select(_packed_key(*KEY).alias(key))
+    return single.join(wanted, key, "left_semi").drop(key, order)
 
 
 def store(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
