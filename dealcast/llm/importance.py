@@ -7,6 +7,7 @@ taking the k largest is then a sample of k without replacement, in proportion to
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,19 @@ from dealcast.functions.draws import DEFAULT_SEED, ticket, uniform
 from dealcast.llm.batches import map_texts, owners_of, run_starts, text_pieces
 from dealcast.llm.corpus import store, whole_text
 from dealcast.llm.words import PUNCTUATION_APART, split_words
+from dealcast.models.arrays import sigmoid
 from dealcast.operators.ordering import number_rows
 
 # Unigrams and bigrams are each counted in two tables, by different bits of their hash.
 BUCKET_BITS = 18
 _TABLES = (2, 2)
+_ALL_BUCKET_BITS = BUCKET_BITS + 2
+
+# The part that a document plays in fitting. The raw model counts all three.
+_ROLES = _UNLABELLED, _TARGET, _UNWANTED = range(3)
+
+# Repeats of a word in a row are told apart up to this many.
+_MOST_REPEATS = 4
 
 # Gumbel noise alone falls below this once in 1,600 draws, so a calibrated sample keeps nearly every
 # document that nothing speaks against, however few the labels are.
@@ -39,17 +48,24 @@ class ImportanceResampler:
     ``calibration_share`` are kept out of the target model to choose the sample's size: the one that
     makes the fewest mistakes on them, losing a target document being ``loss_cost`` mistakes.
 
-    Both models add ``smoothing`` to each bucket. The target is a small sample, so its model follows
-    the raw one except where the log ratio is below ``-margin`` in both of an n-gram's buckets.
-    Ordinary n-grams then count neither for a document nor against it, whatever they collide with,
-    and cannot outweigh a few very unlikely ones.
+    An n-gram is counted once per document, and both models add ``smoothing`` to each bucket. The
+    target is a small sample, so its model follows the raw one, and its own counts only as far as
+    the labels show an n-gram to be telling. A telling n-gram multiplies the odds that a document is
+    unwanted by ``telling_odds``; before any label is seen, ``telling_share`` of all are thought to.
+    Ordinary n-grams thus count neither for a document nor against it, and cannot outweigh a few
+    that the target never has.
+
+    Every text is weighed as if it had ``common_length`` tokens, so that length alone neither helps
+    nor harms. The target model's normalising constant is then the same for all, and is left out.
     """
 
     max_labels: int = 100_000
     calibration_share: float = 0.25
     loss_cost: float = 5.0
-    smoothing: float = 4.0
-    margin: float = 0.7
+    smoothing: float = 0.5
+    telling_odds: float = 30.0
+    telling_share: float = 0.0003
+    common_length: int = 1024
     seed: int = DEFAULT_SEED
 
     def resample(self, docs: DataFrame, labels: DataFrame, size: int | None = None) -> DataFrame:
@@ -57,7 +73,8 @@ class ImportanceResampler:
 
         ``labels`` has ``doc_id`` and ``is_target``. Labels with a null are ignored, and an id is a
         target only if all its labels say so. Without any target, all weights are equal, and
-        without a ``size`` everything is then kept.
+        without a ``size`` everything is then kept. If only targets are labelled, the rest of the
+        corpus stands in for the unwanted documents.
 
         A null or empty text has log weight 0. Rows equal in id and text draw the same noise, and
         all rows that tie with the last key of the sample are kept. All rows are returned without a
@@ -65,15 +82,10 @@ class ImportanceResampler:
         """
         examples = F.broadcast(self._examples(labels))
         texts = docs.select("doc_id", whole_text().alias("text")).join(examples, "doc_id", "left")
-        teaches = F.coalesce(F.col("is_target") & ~F.col("calibrates"), F.lit(False))
-        raw, target = _count_ngrams(texts.select("text", teaches.alias("teaches")))
-        log_ratios = self._log_ratios(raw, target)
-
-        def weigh(texts: pa.Array) -> pa.Array:
-            owners, buckets = _hashed_ngrams(texts)
-            sums = np.bincount(owners, log_ratios[buckets].max(axis=0).sum(axis=0), len(texts))
-            return pa.array(sums, pa.float64())
-
+        teaches = F.when(~F.col("calibrates"), F.col("is_target"))
+        role = F.when(teaches, _TARGET).when(~teaches, _UNWANTED).otherwise(_UNLABELLED)
+        log_ratios = self._log_ratios(_count_ngrams(texts.select("text", role.alias("role"))))
+        weigh = partial(_log_weights, log_ratios, self.common_length)
         gumbel = -F.log(-F.log(uniform("importance", self.seed, "doc_id", whole_text())))
         weighted = docs.withColumn("log_weight", map_texts(whole_text(), weigh, "double"))
         keyed = weighted.withColumn("sample_key", F.col("log_weight") + gumbel)
@@ -98,11 +110,20 @@ class ImportanceResampler:
         )
         return store(examples.withColumn("calibrates", calibrates), "examples")
 
-    def _log_ratios(self, raw: np.ndarray, target: np.ndarray) -> np.ndarray:
+    def _log_ratios(self, counts: np.ndarray) -> np.ndarray:
         """Return each bucket's log of target over raw probability."""
-        expected = raw * (target.sum() / max(raw.sum(), 1))
-        observed = np.log((target + self.smoothing) / (expected + self.smoothing))
-        return np.minimum(observed + self.margin, 0).astype(np.float32)
+        raw, target = counts.sum(axis=0), counts[_TARGET]
+        unwanted = counts[_UNWANTED] if counts[_UNWANTED].any() else counts[_UNLABELLED]
+        observed = (target + self.smoothing) / (raw * _share(target, raw) + self.smoothing)
+        shortfall = np.minimum(observed - 1, 0)
+        return np.log1p(self._chance_telling(target, unwanted) * shortfall).astype(np.float32)
+
+    def _chance_telling(self, target: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
+        """Return the probability that each bucket is telling, given the documents that have it."""
+        labelled = target + unwanted
+        normaliser = np.log1p(_share(unwanted, labelled) * (self.telling_odds - 1))
+        evidence = unwanted * np.log(self.telling_odds) - labelled * normaliser
+        return sigmoid(evidence + np.log(self.telling_share / (1 - self.telling_share)))
 
     def _calibrated_size(self, keys: DataFrame, examples: DataFrame) -> int:
         judged = (
@@ -119,12 +140,38 @@ class ImportanceResampler:
         return keys.filter(F.col("sample_key") > min(cut, _HIGHEST_CUT)).count()
 
 
-def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return each token's text, and buckets by (hash, unigram or bigram ending here, token)."""
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Return, for each table, the share of the counts in ``whole`` that are in ``part``."""
+    return part.sum(axis=1, keepdims=True) / np.maximum(whole.sum(axis=1, keepdims=True), 1)
+
+
+def _log_weights(log_ratios: np.ndarray, common_length: int, texts: pa.Array) -> pa.Array:
+    """Weigh each n-gram by the better of its two buckets, so that no one collision condemns it."""
+    owners, buckets = _hashed_ngrams(texts)
+    sums = np.bincount(owners, log_ratios.take(buckets).max(axis=0).sum(axis=0), len(texts))
+    lengths = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+    return pa.array(sums * common_length / lengths, pa.float64())
+
+
+def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return each token's text and hash.
+
+    A word that repeats the one before is hashed by its place in the run, so that what is learned
+    about repeating one word holds for all.
+    """
     words = split_words(texts, PUNCTUATION_APART)
     distinct, codes = words.distinct()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_numpy(False)), np.uint64)[codes]
     owners = owners_of(words.counts)
+    is_new = run_starts(hashes) | run_starts(owners)
+    places = np.arange(len(hashes), dtype=np.uint64)
+    repeats = np.minimum(places - np.maximum.accumulate(places * is_new), _MOST_REPEATS)
+    return owners, np.where(is_new, hashes, repeats * _ODD_MULTIPLIER)
+
+
+def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return each token's text, and buckets by (hash, unigram or bigram ending here, token)."""
+    owners, hashes = _hashed_tokens(texts)
     previous = np.roll(hashes, 1) * ~run_starts(owners)
     ngrams = hashes, (previous * _ODD_MULTIPLIER + hashes) * _ODD_MULTIPLIER
     buckets = np.empty((*_TABLES, len(hashes)), np.int64)
@@ -134,20 +181,26 @@ def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners, buckets
 
 
+def _distinct_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return every pair of a text and a bucket that it uses, once."""
+    owners, buckets = _hashed_ngrams(texts)
+    pairs = np.sort(owners << _ALL_BUCKET_BITS | buckets, axis=None)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> _ALL_BUCKET_BITS, pairs & (2**_ALL_BUCKET_BITS - 1)
+
+
 def _count_ngrams(texts: DataFrame) -> np.ndarray:
-    """Count the n-grams of all texts, and of those that teach, per task and then in all."""
-    names = [f"{model}_{a}{b}" for model in ("raw", "target") for a, b in np.ndindex(_TABLES)]
+    """Count the texts by (role, table, bucket), per task and then in all."""
+    names = [f"texts_{role}_{a}{b}" for role in _ROLES for a, b in np.ndindex(_TABLES)]
     shape = len(names), 2**BUCKET_BITS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
-        raw, target = counts.reshape(2, -1)
         for batch in batches:
             for piece in text_pieces(batch["text"]):
-                owners, buckets = _hashed_ngrams(batch["text"][piece])
-                teaches = batch["teaches"][piece].to_numpy(False)[owners]
-                np.add.at(raw, buckets.ravel(), 1)
-                np.add.at(target, buckets.compress(teaches, axis=-1).ravel(), 1)
+                owners, buckets = _distinct_ngrams(batch["text"][piece])
+                roles = batch["role"][piece].to_numpy()[owners]
+                np.add.at(counts.ravel(), roles << _ALL_BUCKET_BITS | buckets, 1)
         used = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch([used, *counts[:, used]], ["bucket", *names])
 
@@ -155,7 +208,7 @@ def _count_ngrams(texts: DataFrame) -> np.ndarray:
     buckets, *columns = counted.groupBy("bucket").sum(*names).toArrow().columns
     totals = np.zeros(shape)
     totals[:, buckets.to_numpy()] = [column.to_numpy() for column in columns]
-    return totals.reshape(2, -1)
+    return totals.reshape(len(_ROLES), -1, 2**BUCKET_BITS)
 
 
 def _cheapest_cut(keys: np.ndarray, is_target: np.ndarray, loss_cost: float) -> float:

@@ -1,5 +1,6 @@
 """Importance resampling: held-out accuracy, the size of the sample, and odd rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealcast.llm.corpus import read_corpus_table
@@ -11,7 +12,7 @@ from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_col
 LABELS = "doc_id bigint, is_target boolean"
 
 
-def test_unseen_good_documents_stay_and_junk_goes(spark, large_data):
+def test_unseen_good_documents_stay_while_junk_and_toxic_ones_go(spark, large_data):
     is_unseen = F.col("doc_id") % 4 == 0
     labels = read_quality_labels(spark, large_data).filter(~is_unseen)
     docs = read_corpus_table(spark, large_data, "documents")
@@ -20,9 +21,55 @@ def test_unseen_good_documents_stay_and_junk_goes(spark, large_data):
     kinds = sampled.join(truth, "doc_id").groupBy("quality", "toxic")
     shares = kinds.agg(F.avg(F.col("kept").cast("int")))
     kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
-    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.1
-    # Some toxic documents differ from good ones by a single word, so only most of them go.
-    assert kept[1, 1] < 0.5
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.15
+
+
+def log_weights(spark, rows: list[tuple], labels: list[tuple]) -> dict[int, float]:
+    found = ImportanceResampler().resample(documents(spark, rows), table(spark, LABELS, labels))
+    return dict(tuples(found, "doc_id", "log_weight"))
+
+
+@pytest.fixture(scope="module")
+def weight_of(spark) -> dict[str, float]:
+    """The weights of unlabelled texts, where labels mark made-up insults and one stutter."""
+    good = [prose(n, 100) for n in range(400)]
+    rude = [f"{prose(n, 100)} insult{n % 5}" for n in range(400, 500)]
+    stuttered = [prose(n, 50) + " buy" * 20 for n in range(500, 520)]
+    plain = prose(600, 100)
+    cases = {
+        "plain": plain,
+        "rude": f"{plain} insult0",
+        "long and rude": f"{plain} insult0 " * 50,
+        "new stutter": plain + " sell" * 20,
+        "much copied": "words that no label has seen",
+    }
+    taught = [*good, *rude, *stuttered]
+    rows = list(enumerate([*taught, *cases.values(), *[cases["much copied"]] * 300]))
+    weights = log_weights(spark, rows, [(n, n < len(good)) for n in range(len(taught))])
+    return {name: weights[n] for n, name in enumerate(cases, len(taught))}
+
+
+def test_one_rare_word_that_the_target_lacks_outweighs_a_hundred_ordinary_ones(weight_of):
+    assert weight_of["rude"] < -15 and weight_of["plain"] > -1
+
+
+def test_length_alone_hardly_changes_a_weight(weight_of):
+    assert weight_of["long and rude"] == pytest.approx(weight_of["rude"], rel=0.05)
+
+
+def test_repeating_any_word_counts_against_a_text(weight_of):
+    assert weight_of["new stutter"] < -100
+
+
+def test_having_many_copies_does_not_count_against_a_text(weight_of):
+    assert weight_of["much copied"] > -1
+
+
+def test_targets_alone_are_enough_to_learn_from(spark):
+    rows = [(n, prose(n, 30) + " ###" * (n % 2)) for n in range(400)]
+    weights = log_weights(spark, rows, [(n, True) for n in range(0, 200, 2)])
+    good, junk = ([weights[n] for n in range(first, 400, 2)] for first in (0, 1))
+    assert max(junk) < min(good) - 50
 
 
 def test_the_sample_is_the_largest_keys_and_follows_the_weights(spark):
