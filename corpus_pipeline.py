@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.llm.bpe import read_codec
-from dealcast.llm.corpus import read_corpus_table, whole_text
+from dealcast.llm.corpus import read_corpus_table, read_texts, whole_text
 from dealcast.llm.decontamination import drop_contaminated
 from dealcast.llm.exact_dedup import DigestIndex
 from dealcast.llm.importance import ImportanceResampler
@@ -63,7 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run all stages on ``documents``, storing each one's rows as Parquet under ``output``."""
     folder = OutputFolder(spark, output)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
     return docs

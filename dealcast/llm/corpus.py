@@ -16,6 +16,9 @@ KEY = ["doc_id", "text_key"]
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
+# The usual size of a Parquet row group, and the fewest bytes of text that are worth a task.
+_ROW_GROUP_BYTES, _LEAST_PART_BYTES = 128 * 2**20, 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,6 +27,23 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read ``documents`` or ``pages`` so that all cores can work on them.
+
+    A small file is one row group, which only one task can read. A table of so few such files that
+    most cores would idle is first copied into more. Any other is read where it lies.
+    """
+    rows = read_corpus_table(spark, data_dir, name)
+    cores, sources = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if 2 * len(sources) > cores:
+        return rows
+    sizes = [files.size(spark, source) for source in sources]
+    parts = min(cores, sum(sizes) // _LEAST_PART_BYTES)
+    if parts <= len(sources) or max(sizes) > _ROW_GROUP_BYTES:
+        return rows
+    return store(rows.repartition(parts), name)
+
+
 def read_vocabulary_file(spark: SparkSession, path: str) -> bytes:
     """Read a tokenizer's file, which must be small enough to be sent to every task."""
     if files.size(spark, path) > MAX_VOCABULARY_BYTES:

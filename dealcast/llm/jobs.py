@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.llm.bpe import read_codec
-from dealcast.llm.corpus import read_corpus_table, whole_text
+from dealcast.llm.corpus import read_corpus_table, read_texts, whole_text
 from dealcast.llm.decontamination import find_contamination
 from dealcast.llm.exact_dedup import DigestIndex
 from dealcast.llm.html_extraction import extract_main_text
@@ -49,7 +49,7 @@ def _count(values: str) -> Column:
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that three or more documents share, and say what each document loses."""
-    return dedup_lines(read_corpus_table(spark, data_dir, "documents")).select(
+    return dedup_lines(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_lines",
         _count("dropped_lines").alias("n_dropped"),
@@ -59,7 +59,7 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
+    return extract_main_text(read_texts(spark, data_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
@@ -67,19 +67,19 @@ def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model trained on four fifths of them, chosen by id."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    return score_texts(read_corpus_table(spark, data_dir, "documents"), held_out)
+    return score_texts(read_texts(spark, data_dir), held_out)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every document by its likeness to the good ones, and say whether it is sampled."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     sampled = ImportanceResampler().resample(docs, read_quality_labels(spark, data_dir))
     return sampled.select("doc_id", "log_weight", "sample_key", "kept")
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit all documents to a new digest index, and say which row stays for each."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return DigestIndex(spark).admit(docs, batch="documents").drop("text_key")
 
 
@@ -88,13 +88,13 @@ def token_count_report(
 ) -> DataFrame:
     """Count every document's tokens under the unigram model of a scored vocabulary."""
     counter = read_counter(spark, vocabulary_path(SCORED_VOCABULARY, tokenizer_dir))
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return count_tokens(docs, counter).select("doc_id", "n_tokens")
 
 
 def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated strings of 200 bytes, and say what each document loses."""
-    return dedup_passages(read_corpus_table(spark, data_dir, "documents")).select(
+    return dedup_passages(read_texts(spark, data_dir)).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         covered(F.col("removed_spans")).alias("n_removed"),
@@ -105,14 +105,14 @@ def passage_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and its group of near copies."""
-    return group_near_copies(read_corpus_table(spark, data_dir, "documents")).select(
+    return group_near_copies(read_texts(spark, data_dir)).select(
         "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
     )
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how much of each document is taken from the benchmark, and from which items."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -128,7 +128,7 @@ def byte_pair_report(
 ) -> DataFrame:
     """Encode every document and decode it again."""
     codec = read_codec(spark, vocabulary_path(BYTE_PAIR_VOCABULARY, tokenizer_dir))
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     return codec.encode(docs, with_decoded=True).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
