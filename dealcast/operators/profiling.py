@@ -12,8 +12,10 @@ from dealcast.workspace import checkpoint
 QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
 MAX_LEVEL_ROWS = 20
 
-# Approximate quartiles are right to 1/5000 in rank.
-_SKETCH_ACCURACY = 5000
+# A KLL sketch of this size is right to 0.02% in rank, 99 times in 100.
+_SKETCH_SIZE = 2**14
+# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
+_MERGE_GROUPS = 1024
 
 _NUMBER_PROFILE = (
     "column_name",
@@ -104,19 +106,37 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Like ``profile_numbers`` in a single pass, with quartiles right to 0.02% in rank."""
+    """Like ``profile_numbers`` in a single pass, with quartiles right to about 0.02% in rank.
+
+    The sketches are randomised, so quartiles may differ by that much from run to run.
+    """
+
+    def summary(name: str) -> Column:
+        return F.struct(
+            F.count(name).alias("present"),
+            F.count_if(F.isnull(name)).alias("missing"),
+            F.min(name).alias("least"),
+            F.sum(name).alias("total"),
+            F.max(name).alias("greatest"),
+            F.kll_sketch_agg_double(name, _SKETCH_SIZE).alias("sketch"),
+        ).alias(name)
 
     def profile(name: str) -> Column:
-        quartiles = F.percentile_approx(name, list(QUARTILES.values()), _SKETCH_ACCURACY)
+        part = F.col(name)
+        present, sketch = F.sum(part.present), F.kll_merge_agg_double(part.sketch, _SKETCH_SIZE)
+        shares = F.lit(list(QUARTILES.values()))
+        quartiles = F.when(present > 0, F.kll_sketch_get_quantile_double(sketch, shares))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.min(name).alias("minimum"),
-            F.avg(name).alias("mean"),
-            F.max(name).alias("maximum"),
+            F.zeroifnull(present).alias("value_count"),
+            F.zeroifnull(F.sum(part.missing)).alias("null_count"),
+            F.min(part.least).alias("minimum"),
+            F.try_divide(F.sum(part.total), present).alias("mean"),
+            F.max(part.greatest).alias("maximum"),
             *[quartiles[n].alias(quartile) for n, quartile in enumerate(QUARTILES)],
         )
 
-    profiles = _as_numbers(rows, columns).agg(F.array(*map(profile, columns)).alias("profiles"))
+    numbers = _as_numbers(rows, columns).withColumn("_part", F.spark_partition_id() % _MERGE_GROUPS)
+    parts = numbers.groupBy("_part").agg(*map(summary, columns))
+    profiles = parts.agg(F.array(*map(profile, columns)).alias("profiles"))
     return profiles.select(F.inline("profiles")).select(*_NUMBER_PROFILE)
