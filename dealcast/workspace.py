@@ -1,5 +1,7 @@
 """Intermediate results on shared storage, so that losing an executor loses no finished work."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -20,7 +22,8 @@ _scratch_roots: dict[str, str] = {}
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes
+    when the process ends.
     """
     context = spark.sparkContext
     with _lock:
@@ -29,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="dealcast-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,5 +1,8 @@
 """Intermediate results go to the shared folder, and concurrent actions behave as one."""
 
+import os
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
@@ -38,6 +41,12 @@ def test_a_local_session_gets_one_temporary_folder():
     assert shared_folder(session) == shared_folder(session) == session.sparkContext.folder
 
 
+def test_the_temporary_folder_goes_when_the_process_ends(pytestconfig):
+    program = f"import {__name__} as it; print(it.shared_folder(it.unconfigured('local')))"
+    said = subprocess.check_output([sys.executable, "-c", program], cwd=pytestconfig.rootpath)
+    assert b"dealcast-" in said and not os.path.exists(said.strip())
+
+
 def test_only_narrow_inputs_are_spread(spark, tmp_path):
     spark.range(100, numPartitions=1).write.parquet(str(tmp_path / "one file"))
     narrow = spark.read.parquet(str(tmp_path / "one file"))
