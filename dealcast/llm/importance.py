@@ -30,6 +30,9 @@ _ALL_BUCKET_BITS = BUCKET_BITS + 2
 # The part that a document plays in fitting. The raw model counts all three.
 _ROLES = _UNLABELLED, _TARGET, _UNWANTED = range(3)
 
+# Hashing takes some tens of bytes of memory for each byte of text, so pieces are kept small.
+_PIECE_BYTES = 2**19
+
 # Repeats of a word in a row are told apart up to this many.
 _MOST_REPEATS = 4
 
@@ -86,8 +89,9 @@ class ImportanceResampler:
         role = F.when(teaches, _TARGET).when(~teaches, _UNWANTED).otherwise(_UNLABELLED)
         log_ratios = self._log_ratios(_count_ngrams(texts.select("text", role.alias("role"))))
         weigh = partial(_log_weights, log_ratios, self.common_length)
+        log_weight = map_texts(whole_text(), weigh, "double", _PIECE_BYTES)
         gumbel = -F.log(-F.log(uniform("importance", self.seed, "doc_id", whole_text())))
-        weighted = docs.withColumn("log_weight", map_texts(whole_text(), weigh, "double"))
+        weighted = docs.withColumn("log_weight", log_weight)
         keyed = weighted.withColumn("sample_key", F.col("log_weight") + gumbel)
         keys = store(keyed.select("doc_id", "sample_key"), "sample-keys")
         size = self._calibrated_size(keys, examples) if size is None else size
@@ -195,16 +199,16 @@ def _count_ngrams(texts: DataFrame) -> np.ndarray:
     shape = len(names), 2**BUCKET_BITS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64)
+        counts = np.zeros(shape, np.int32)
         for batch in batches:
-            for piece in text_pieces(batch["text"]):
+            for piece in text_pieces(batch["text"], _PIECE_BYTES):
                 owners, buckets = _distinct_ngrams(batch["text"][piece])
                 roles = batch["role"][piece].to_numpy()[owners]
-                np.add.at(counts.ravel(), roles << _ALL_BUCKET_BITS | buckets, 1)
-        used = np.flatnonzero(counts.any(axis=0))
+                np.add.at(counts.ravel(), roles << _ALL_BUCKET_BITS | buckets, np.int32(1))
+        used = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
         yield pa.record_batch([used, *counts[:, used]], ["bucket", *names])
 
-    counted = texts.mapInArrow(count, ", ".join(f"{name} bigint" for name in ["bucket", *names]))
+    counted = texts.mapInArrow(count, ", ".join(f"{name} int" for name in ["bucket", *names]))
     buckets, *columns = counted.groupBy("bucket").sum(*names).toArrow().columns
     totals = np.zeros(shape)
     totals[:, buckets.to_numpy()] = [column.to_numpy() for column in columns]
