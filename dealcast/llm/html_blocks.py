@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # What an element's markup, or that of an element around it, says of its text. Some sites wrap the
 # whole page in a form, so an article may lie inside one, though not inside other furniture.
@@ -47,16 +49,35 @@ _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Fewer characters than this are not taken for an article on their length alone.
+ARTICLE_LENGTH = 200
+
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page. ``parent`` is the nearest block-level element around it."""
+    """An element of a page, which holds the blocks from number ``first`` to before ``stop``.
+
+    ``parent`` is the nearest block-level element around it, ``article`` the nearest one with that
+    tag (itself included), and ``position`` the line and column of its start tag.
+    """
 
     tag: str
     parent: "Element | None"
     mark: int = UNMARKED
     is_unseen: bool = False
     is_link: bool = False
+    classes: str | None = None
+    article: "Element | None" = None
+    position: tuple[int, int] = (0, 0)
+    first: int = 0
+    stop: int = 0
+
+    def container(self) -> "Element":
+        """Return the nearest element with several blocks, looking past mere wrappers of one."""
+        element = self
+        while element.parent and element.stop - element.first < 2:
+            element = element.parent
+        return element
 
 
 @dataclass(frozen=True)
@@ -67,17 +88,58 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def may_be_content(self) -> bool:
+        """Whether the block lies outside all furniture and forms."""
+        return self.element.mark in (UNMARKED, ARTICLE)
+
+    @property
+    def is_headline(self) -> bool:
+        """Whether the block is a top-level heading that may be content."""
+        return self.element.tag == "h1" and self.may_be_content
+
 
 def page_blocks(html: str) -> list[Block]:
     """Return the blocks of a page in order, with references decoded and white space collapsed.
 
     Unclosed and stray tags are tolerated, and no nesting is too deep.
+
+    A wrapper called "layout-sidebar", or a form, may lie around the whole article. So if markup
+    leaves a page with no headline and next to no text, it is read again without believing the
+    elements around its likeliest headline, and that reading counts if it finds an article.
     """
-    reader = _BlockReader()
+    blocks = _read_blocks(html)
+    headings = [block.element for block in blocks if block.element.tag == "h1"]
+    length = _content_length(blocks)
+    if not headings or length >= ARTICLE_LENGTH or any(it.is_headline for it in blocks):
+        return blocks
+    ends = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
+
+    def promise(heading: Element) -> tuple[bool, float]:
+        around = heading.container()
+        return heading.article is not None, ends[around.stop] - ends[around.first]
+
+    headline = element = max(headings, key=promise)
+    wrappers = set()
+    while element := element.parent:
+        wrappers.add(element.position)
+    again = _read_blocks(html, wrappers)
+    has_article = headline.article or _content_length(again) >= length + ARTICLE_LENGTH
+    return again if has_article else blocks
+
+
+def _content_length(blocks: list[Block]) -> float:
+    return sum(len(it.text) * (1 - it.link_share) for it in blocks if it.may_be_content)
+
+
+def _read_blocks(html: str, wrappers: Collection[tuple[int, int]] = ()) -> list[Block]:
+    reader = _BlockReader(wrappers)
     # Browsers read these as comments, while the standard parser fails on most of them.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
+    for unclosed in reader.open:
+        unclosed.stop = len(reader.blocks)
     return reader.blocks
 
 
@@ -88,7 +150,7 @@ def _mark(tag: str, attributes: dict, around: int) -> int:
         return FURNITURE
     if tag in ("html", "body"):
         return around
-    words = _name_words(attributes) if attributes else set()
+    words = _name_words(tag, attributes) if attributes else set()
     if words & _FURNITURE_WORDS:
         return FURNITURE
     if tag == "article" or words & _ARTICLE_WORDS:
@@ -98,8 +160,10 @@ def _mark(tag: str, attributes: dict, around: int) -> int:
     return FORM if tag == "form" else around
 
 
-def _name_words(attributes: dict) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+def _name_words(tag: str, attributes: dict) -> set[str]:
+    # A heading's id is an anchor that is made from its words.
+    telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes.get(name) or "" for name in telling)
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
 
 
@@ -108,8 +172,9 @@ def _is_hidden(attributes: dict) -> bool:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[tuple[int, int]]) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
         self.blocks: list[Block] = []
         self.open, self.open_tags = [Element("html", None)], Counter()
         self.parts: list[str] = []
@@ -126,12 +191,15 @@ class _BlockReader(HTMLParser):
         if tag in _VOID:
             return
         around, attributes = self.open[-1], dict(attrs)
-        mark = _mark(tag, attributes, around.mark)
+        mark = self._mark_here(tag, attributes)
         # Furniture in the middle of a block cannot be labelled apart from it, so it is left out.
         is_inset = tag not in _BLOCKS and mark == FURNITURE != around.mark
         is_unseen = around.is_unseen or is_inset or tag in _UNSEEN or _is_hidden(attributes)
         is_link = around.is_link or tag == "a" and "href" in attributes
-        self.open.append(Element(tag, self._holder(), mark, is_unseen, is_link))
+        element = Element(tag, self._holder(), mark, is_unseen, is_link, attributes.get("class"))
+        element.article = element if tag == "article" else around.article
+        element.position, element.first = self.getpos(), len(self.blocks)
+        self.open.append(element)
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -141,7 +209,9 @@ class _BlockReader(HTMLParser):
         while self.open_tags[tag] > remaining >= 0:
             if self.open[-1].tag in _BLOCKS and tag not in _BLOCKS and tag not in _UNSEEN:
                 return
-            self.open_tags[self.open.pop().tag] -= 1
+            closed = self.open.pop()
+            closed.stop = len(self.blocks)
+            self.open_tags[closed.tag] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].is_unseen:
@@ -154,6 +224,14 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, min(self.linked / len(text), 1.0), self._holder()))
         self.parts, self.linked = [], 0
 
+    def _mark_here(self, tag: str, attributes: dict) -> int:
+        around = self.open[-1].mark
+        if self.getpos() in self.wrappers:
+            return around if tag == "form" else _mark(tag, {}, around)
+        # In a listing, names such as "comment" only choose colours.
+        is_listing = self.open_tags["pre"] or self.open_tags["code"]
+        return _mark(tag, {} if is_listing and tag not in _BLOCKS else attributes, around)
+
     def _holder(self) -> Element:
         innermost = self.open[-1]
         return innermost if innermost.tag in _BLOCKS else innermost.parent

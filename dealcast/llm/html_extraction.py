@@ -21,6 +21,7 @@ from dealcast.llm.batches import map_texts
 from dealcast.llm.corpus import valid_text
 from dealcast.llm.html_blocks import (
     ARTICLE,
+    ARTICLE_LENGTH,
     FORM,
     FURNITURE,
     HEADINGS,
@@ -29,6 +30,7 @@ from dealcast.llm.html_blocks import (
     Element,
     page_blocks,
 )
+from dealcast.llm.html_story import HEADLINE, OUTSIDE, places_in_story
 from dealcast.llm.min_cut import cheapest_labels
 from dealcast.models.arrays import sigmoid
 
@@ -41,8 +43,11 @@ _SHAPE_LIMIT = 6.0
 _MARK_LOG_ODDS = {FURNITURE: -16.0, FORM: -16.0, ARTICLE: 7.0}
 _LINK_LIST_SHARE = 0.8
 
-# Once a page marks this many characters as its article, that speaks against its unmarked blocks.
-_MARKED_ARTICLE_LENGTH, _OUTSIDE_LOG_ODDS = 200, -6.0
+# Once a page marks enough text as its article, that speaks against its unmarked blocks.
+_BESIDE_ARTICLE_LOG_ODDS = -6.0
+
+# Where the layout places a block, that counts instead of any mark but that of furniture or a form.
+_PLACE_LOG_ODDS = {OUTSIDE: -10.0, HEADLINE: 10.0}
 
 _ADJACENCY, _PROXIMITY = 0.25, 2.5
 _TREE_REACH = 4
@@ -64,21 +69,28 @@ def _features(block: Block) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """A logistic model of whether a block is content, from its shape and the markup around it."""
+    """A logistic model of whether a block is content, from its shape, markup and place."""
 
     weights: tuple[float, ...] = PRIOR_WEIGHTS
 
     def log_odds(self, blocks: Sequence[Block]) -> list[float]:
         """Return how much more it costs to call each block of a page boilerplate than content."""
         marked = sum(len(block.text) for block in blocks if block.element.mark == ARTICLE)
-        outside = _OUTSIDE_LOG_ODDS * (marked >= _MARKED_ARTICLE_LENGTH)
-        return [self._by_shape(block) + _by_markup(block, outside) for block in blocks]
+        unmarked = _BESIDE_ARTICLE_LOG_ODDS * (marked >= ARTICLE_LENGTH)
+        shapes = list(map(self._by_shape, blocks))
+        places = places_in_story(blocks, [shape > 0 for shape in shapes])
+        return [
+            shape + _by_surroundings(block, place, unmarked)
+            for block, shape, place in zip(blocks, shapes, places)
+        ]
 
     def _by_shape(self, block: Block) -> float:
         return max(-_SHAPE_LIMIT, min(_SHAPE_LIMIT, math.sumprod(self.weights, _features(block))))
 
 
-def _by_markup(block: Block, unmarked: float) -> float:
+def _by_surroundings(block: Block, place: int, unmarked: float) -> float:
+    if block.may_be_content and place in _PLACE_LOG_ODDS:
+        return _PLACE_LOG_ODDS[place]
     if block.element.mark == ARTICLE and block.link_share > _LINK_LIST_SHARE:
         return 0.0
     return _MARK_LOG_ODDS.get(block.element.mark, unmarked)

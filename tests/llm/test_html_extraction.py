@@ -46,6 +46,36 @@ CASES = {
     FIRST: [FIRST],
 }
 
+TITLE, BODY = "<h1>Title</h1>", f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY, OTHER = TITLE + BODY, f"<p>{THIRD}</p>"
+REMARKS = f"<div class='c'><a href='/ann'>Ann</a>{OTHER}</div>" * 4
+
+# Ways to lay out the same story.
+LAYOUTS = {
+    "misnamed wrapper": f"<div class='layout-sidebar'>{STORY}<div id='sidebar'>{OTHER}</div></div>",
+    "misnamed article": f"<article class='post comments-open'>{STORY}</article>",
+    "form around all": f"<form><div>{STORY}</div><footer>{OTHER}</footer></form>",
+    "comments in main": f"<main><article>{STORY}</article><section>{REMARKS}</section></main>",
+    "comments by heading": f"<article>{STORY}<h2>4 Comments</h2><h3>Ann</h3>{OTHER}</article>",
+    "comments by nesting": f"<article>{STORY}<div><article>{OTHER * 3}</article></div></article>",
+    "nameless comments": f"<div class='a'>{STORY}</div><div class='b'>{REMARKS}</div>",
+    "nameless notices": f"<div>{OTHER}</div><div><div>{STORY}</div><div>{OTHER}</div></div>",
+    "beside the article": f"<div id='content'><article>{STORY}</article><div>{OTHER}</div></div>",
+    "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{OTHER}</table>",
+    "listing": f"<article>{TITLE}<p>{FIRST}<pre><i class='comment'>{SECOND}</i></pre></article>",
+    "anchor on the title": f"<article><h1 id='social-media'>Title</h1>{BODY}</article>",
+    "linked title": f"<article><h1><a href='/'>Title</a></h1><div>{BODY}</div></article>",
+    "lead apart": f"<main><header>{TITLE}<p>{FIRST}</header><div><p>{SECOND}</div></main>",
+    "body in an inner article": f"<article>{TITLE}<article>{BODY}</article></article>",
+    "site name on top": f"<div><h1><a href='/'>Site</a></h1>{LINKS}</div><h2>Title</h2>{BODY}",
+}
+
+TAGS = "article aside code div form h1 h2 header main p span".split()
+FRAGMENTS = [
+    *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")),
+    *("<div class='sidebar'>", "Comments", FIRST, TITLE, BODY),
+]
+
 NODES = st.integers(0, 6)
 
 
@@ -73,6 +103,31 @@ def test_main_text(fitted, page):
         assert main_text(page, classifier) == "\n\n".join(CASES[page])
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_every_layout_gives_the_same_story(fitted, layout):
+    for classifier in (fitted, BlockClassifier()):
+        assert main_text(LAYOUTS[layout], classifier).split("\n\n") == ["Title", FIRST, SECOND]
+
+
+def test_a_story_goes_on_after_an_advert_or_a_box_of_further_reading():
+    parts = f"<div class='a'>{STORY}{OTHER}</div><div class='ad'>Buy</div><div class='a'>{BODY}"
+    assert main_text(parts, BlockClassifier()).endswith(f"{THIRD}\n\n{FIRST}\n\n{SECOND}")
+    box = f"<article>{STORY}<h2>Related stories</h2>{OTHER}<h2>Later</h2><p>{FIRST}</article>"
+    assert main_text(box, BlockClassifier()).endswith(f"{SECOND}\n\nLater\n\n{FIRST}")
+
+
+def test_a_masthead_is_not_the_article_of_a_page_without_one():
+    page = f"<div class='masthead'>{TITLE}<p>All the news.</p></div><footer>{OTHER}</footer>"
+    assert main_text(page, BlockClassifier()) == ""
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
+def test_any_jumble_of_tags_gives_whole_blocks_in_page_order(page):
+    remaining = (block.text for block in page_blocks(page))
+    kept = filter(None, main_text(page, BlockClassifier()).split("\n\n"))
+    assert all(text in remaining for text in kept)
+
+
 def test_neighbours_overrule_the_classifier():
     page = f"<div><div>{FIRST}</div><div>Short line</div><div>{SECOND}</div></div>"
     assert BlockClassifier().log_odds(page_blocks(page))[1] < 0
