@@ -1,8 +1,9 @@
 """Choosing documents that resemble good ones by importance resampling (Xie et al., 2023).
 
-Target and raw text each get a generative model: a bag of hashed unigrams and bigrams. A document's
-weight is the ratio of its probabilities under the two. Adding Gumbel noise to the log weights and
-taking the k largest is then a sample of k without replacement, in proportion to the weights.
+Target and raw text each get a generative model: a bag of hashed unigrams, stems and bigrams. A
+document's weight is the ratio of its probabilities under the two. Adding Gumbel noise to the log
+weights and taking the k largest is then a sample of k without replacement, in proportion to the
+weights.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,6 +28,9 @@ BUCKET_BITS = 18
 _TABLES = (2, 2)
 _ALL_BUCKET_BITS = BUCKET_BITS + 2
 
+# A word's first letters are one more unigram, so that its rare inflected forms pool their evidence.
+_STEM_LETTERS = 6
+
 # The part that a document plays in fitting. The raw model counts all three.
 _ROLES = _UNLABELLED, _TARGET, _UNWANTED = range(3)
 
@@ -157,31 +161,38 @@ def _log_weights(log_ratios: np.ndarray, common_length: int, texts: pa.Array) ->
     return pa.array(sums * common_length / lengths, pa.float64())
 
 
-def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return each token's text and hash.
+def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return each token's text, its hash and the hash of its stem.
 
     A word that repeats the one before is hashed by its place in the run, so that what is learned
     about repeating one word holds for all.
     """
     words = split_words(texts, PUNCTUATION_APART)
     distinct, codes = words.distinct()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct.to_numpy(False)), np.uint64)[codes]
+    forms = distinct.to_numpy(False)
+    stems = (form.decode(errors="replace")[:_STEM_LETTERS].encode() for form in forms)
+    hashes, stem_hashes = (
+        np.fromiter(map(xxhash.xxh64_intdigest, it), np.uint64)[codes] for it in (forms, stems)
+    )
     owners = owners_of(words.counts)
     is_new = run_starts(hashes) | run_starts(owners)
     places = np.arange(len(hashes), dtype=np.uint64)
     repeats = np.minimum(places - np.maximum.accumulate(places * is_new), _MOST_REPEATS)
-    return owners, np.where(is_new, hashes, repeats * _ODD_MULTIPLIER)
+    return owners, np.where(is_new, hashes, repeats * _ODD_MULTIPLIER), stem_hashes
 
 
 def _hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return each token's text, and buckets by (hash, unigram or bigram ending here, token)."""
-    owners, hashes = _hashed_tokens(texts)
+    """Return each token's text, and buckets by (hash, kind of n-gram ending here, token)."""
+    owners, hashes, stems = _hashed_tokens(texts)
     previous = np.roll(hashes, 1) * ~run_starts(owners)
-    ngrams = hashes, (previous * _ODD_MULTIPLIER + hashes) * _ODD_MULTIPLIER
-    buckets = np.empty((*_TABLES, len(hashes)), np.int64)
-    for table, (choice, order) in enumerate(np.ndindex(_TABLES)):
-        bits = ngrams[order].view(np.int64) >> (64 - BUCKET_BITS * (choice + 1))
-        buckets[choice, order] = bits & (2**BUCKET_BITS - 1) | table << BUCKET_BITS
+    bigrams = (previous * _ODD_MULTIPLIER + hashes) * _ODD_MULTIPLIER
+    kinds = (0, hashes), (0, stems), (1, bigrams)
+    buckets = np.empty((_TABLES[0], len(kinds), len(hashes)), np.int64)
+    for choice, kind in np.ndindex(buckets.shape[:2]):
+        order, ngrams = kinds[kind]
+        bits = ngrams.view(np.int64) >> (64 - BUCKET_BITS * (choice + 1))
+        table = choice * _TABLES[1] + order
+        buckets[choice, kind] = bits & (2**BUCKET_BITS - 1) | table << BUCKET_BITS
     return owners, buckets
 
 

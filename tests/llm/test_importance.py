@@ -39,6 +39,7 @@ def weight_of(spark) -> dict[str, float]:
     cases = {
         "plain": plain,
         "rude": f"{plain} insult0",
+        "inflected": f"{plain} insulting",
         "long and rude": f"{plain} insult0 " * 50,
         "new stutter": plain + " sell" * 20,
         "much copied": "words that no label has seen",
@@ -53,6 +54,10 @@ def test_one_rare_word_that_the_target_lacks_outweighs_a_hundred_ordinary_ones(w
     assert weight_of["rude"] < -15 and weight_of["plain"] > -1
 
 
+def test_an_unseen_form_of_a_telling_word_counts_by_its_stem(weight_of):
+    assert weight_of["rude"] < weight_of["inflected"] < -15
+
+
 def test_length_alone_hardly_changes_a_weight(weight_of):
     assert weight_of["long and rude"] == pytest.approx(weight_of["rude"], rel=0.05)
 
