@@ -70,7 +70,8 @@ def build_snapshot_history(
     """Expand registered deals, their products and their stage changes into weekly snapshot lines.
 
     Writes ``complete_history``, in which closed deals repeat up to ``until``, ``history`` without
-    those repeats, which is also returned, and the ``stage_counts`` of the latter.
+    those repeats, which is also returned, and the ``stage_counts`` of the latter. Both histories
+    are gzipped CSV, since a line mostly differs from the one before only in its date.
     """
     register = read_table(spark, data_dir, "deal_register")
     spans = stage_spans(register, read_table(spark, data_dir, "stage_changes"), until)
@@ -80,8 +81,8 @@ def build_snapshot_history(
     run_together(
         spark,
         lambda: folder.write("stage_counts", stage_funnel(thinned)),
-        lambda: write_csv(complete, folder.path("complete_history")),
-        lambda: write_csv(thinned, folder.path("history")),
+        lambda: write_csv(complete, folder.path("complete_history"), compressed=True),
+        lambda: write_csv(thinned, folder.path("history"), compressed=True),
     )
     return thinned
 
