@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.functions.names import named
+from dealcast.workspace import materialize
+
+# A screen is a Bloom filter of at most this many 64-bit words, however many keys it stands for.
+SCREEN_WORDS = 2**19
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -19,3 +25,50 @@ def attach(
     twins = {key: f"_{key}" for key in keys}
     same_key = [F.equal_null(key, twin) for key, twin in twins.items()]
     return rows.join(summary.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key surely occurs once, and the rest, in whole keys.
+
+    Only digests of the keys are shuffled. ``rows`` are read three times, so store costly ones.
+    """
+    # Nearly all digests are distinct, so counting them ahead of the shuffle would only spill.
+    digests = rows.select(_digest(keys)).repartition("_digest")
+    repeated = digests.groupBy("_digest").count().where("count > 1")
+    return _screened(rows, keys, materialize(_screen(repeated), "screen"))
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep, without shuffling them, all ``rows`` that have a key of ``wanted``, and few others."""
+    return _screened(rows, keys, _screen(wanted.select(_digest(keys))))[1]
+
+
+def _digest(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(named, keys)).alias("_digest")
+
+
+def _word() -> Column:
+    return F.pmod("_digest", F.lit(SCREEN_WORDS)).alias("_word")
+
+
+def _bits() -> Column:
+    each = [f"shiftleft(1L, int(shiftright(_digest, {at}) & 63))" for at in (40, 46, 52)]
+    return F.expr(" | ".join(each))
+
+
+def _screen(digests: DataFrame) -> DataFrame:
+    return digests.groupBy(_word()).agg(F.bit_or(_bits()).alias("_bits"))
+
+
+def _screened(
+    rows: DataFrame, keys: Sequence[str], screen: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key is surely not in ``screen``, and the rest.
+
+    The fuller the screen, the more rows fall to the rest; none is ever cleared wrongly.
+    """
+    digested = rows.select("*", _digest(keys)).select("*", _word())
+    looked_up = digested.join(F.broadcast(screen), "_word", "left")
+    is_clear = F.zeroifnull("_bits").bitwiseAND(_bits()) != _bits()
+    columns = list(map(named, rows.columns))
+    return looked_up.where(is_clear).select(columns), looked_up.where(~is_clear).select(columns)

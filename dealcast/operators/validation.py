@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealcast.operators.joins import attach
+from dealcast.operators.joins import attach, split_by_repeats
 from dealcast.operators.lines import LINE_KEY
 from dealcast.workspace import materialize
 
@@ -33,11 +33,16 @@ def _any_null(columns: Sequence[str]) -> Column:
 
 
 def check_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that a line breaks, or null if it is sound."""
-    keys = lines.groupBy(*LINE_KEY).agg(F.min("row_no").alias("_first"), F.count("*").alias("n"))
-    repeated = materialize(keys.where("n > 1").drop("n"), "repeated-keys")
+    """Add ``broken_rules``, the names of the rules that a line breaks, or null if it is sound.
+
+    Only the lines that may share their key with another are shuffled.
+    """
+    single, rivals = split_by_repeats(lines, LINE_KEY)
+    rivals = materialize(rivals, "rival-lines")
+    firsts = rivals.groupBy(*LINE_KEY).agg(F.min("row_no").alias("_first"))
+    compared = materialize(attach(rivals, firsts, LINE_KEY), "compared-lines")
     listed = catalog.select("stage", F.lit(True).alias("_listed"))
-    looked_up = attach(lines, repeated, LINE_KEY).join(listed, "stage", "left")
+    looked_up = single.unionByName(compared, allowMissingColumns=True).join(listed, "stage", "left")
     volume_gap = F.abs(F.col("volume") - F.col("price") * F.col("amount"))
     rules = {
         "missing_attribute": _any_null(_ATTRIBUTES),
