@@ -105,4 +105,5 @@ def pseudonymize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide customer and deal names before snapshot lines are shared."""
     lines = read_table(spark, data_dir, "snapshot_lines")
     names = ["customer", DEAL]
-    return pseudonymize(lines, materialize(pseudonym_dictionary(lines, names), "pseudonyms"), names)
+    dictionary = materialize(pseudonym_dictionary(lines, names), "pseudonyms")
+    return pseudonymize(lines, dictionary, names, many_values=True)

@@ -97,3 +97,8 @@ def test_the_lines_are_scanned_once_and_a_hot_deal_is_still_split(spark, lopside
 def test_each_task_keeps_only_its_top_rows_of_a_group(spark, small_data, plan_of):
     plan = plan_of(JOBS["weighted_product_sample"](spark, small_data))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_lines_are_not_sorted_to_meet_their_pseudonyms(spark, small_data, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        assert "Sort" not in plan_of(JOBS["pseudonymize_customers"](spark, small_data))
