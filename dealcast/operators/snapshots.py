@@ -1,14 +1,16 @@
 """From product lines to deal snapshots, each placed in the life of its deal."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealcast.functions.constants import constant
 from dealcast.functions.dates import DAYS_BETWEEN_UPLOADS
 from dealcast.functions.names import named, quoted
 from dealcast.functions.stages import LOST, OPEN, WON, is_closed, is_open, is_won, simplify_stage
-from dealcast.operators.joins import attach
+from dealcast.operators.joins import attach, split_by_repeats
 from dealcast.operators.lines import keep_closing_transitions
 from dealcast.schema import DEAL
 from dealcast.workspace import materialize, spread
@@ -18,6 +20,11 @@ DEAL_DAY = (DEAL, "upload_date")
 # These describe a single line. Every other column describes the deal and so tells snapshots apart.
 _LINE_COLUMNS = ("row_no", "product", "price", "amount", "volume")
 
+# So many products at most are counted side by side. They are picked from so many lines.
+MAX_COMMON_PRODUCTS, _GLANCE_LINES = 32, 10_000
+
+_ENTRIES = "array<struct<product:string,line_count:bigint>>"
+
 
 def deal_attributes(lines: DataFrame) -> list[str]:
     """Return the columns of ``lines`` that describe the deal, the caller's own ones included."""
@@ -50,34 +57,81 @@ def opportunity_rollup(lines: DataFrame, keep_nulls: bool = False) -> DataFrame:
     return usable_lines(lines, keep_nulls).groupBy(*attributes).agg(*_line_sums())
 
 
-def _snapshots_and_product_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Roll ``lines`` up, and map each product to its lines for every deal and upload, in one scan.
+def common_products(lines: DataFrame) -> list[str]:
+    """Guess the commonest products from the first lines. The guess affects cost, never results."""
+    seen = Counter(row.product for row in lines.select("product").dropna().take(_GLANCE_LINES))
+    return sorted(product for product, _ in seen.most_common(MAX_COMMON_PRODUCTS))
+
+
+def _line_groups(lines: DataFrame, common: Sequence[str]) -> DataFrame:
+    """Sum, in one scan, the lines that agree on every deal attribute, repeated closes aside.
 
-    Repeated closes do not count towards products, but lines that the rollup loses for a missing
-    attribute do. Lines are counted by product before they are shuffled, and never collected.
+    A group counts its lines of each of the ``common`` products in ``_common``. Any ``_other``
+    product gets a row of its own for each deal and upload. So lines are counted by product before
+    they are shuffled, and never collected.
     """
-    attributes = deal_attributes(lines)
-    by_attributes = list(map(named, attributes))
+    attributes = list(map(named, deal_attributes(lines)))
+    place = F.array_position(constant(list(common), "array<string>"), F.col("product"))
+    counts = F.array(*[F.count_if(F.col("_place") == n + 1) for n in range(len(common))])
     sums = (
         spread(keep_closing_transitions(lines))
-        .groupingSets([by_attributes, [*DEAL_DAY, "product"]], *by_attributes, "product")
-        .agg(*_line_sums(), (F.grouping("product") == 1).alias("_is_snapshot"))
+        .withColumn("_place", place)
+        .withColumn("_other", F.when(F.col("_place") == 0, F.struct(*DEAL_DAY, "product")))
+        .groupingSets([attributes, ["_other"]], *attributes, "_other")
+        .agg(
+            *_line_sums(),
+            counts.cast("array<bigint>").alias("_common"),
+            (F.grouping("_other") == 1).alias("_is_group"),
+        )
+        .where("_is_group or _other is not null")
+        .withColumns({name: F.coalesce(name, f"_other.{name}") for name in DEAL_DAY})
+        .withColumn("_other", F.col("_other.product"))
     )
-    sums = materialize(sums, "line-sums")
-    snapshots = _complete(sums.where("_is_snapshot"), attributes).drop("_is_snapshot", "product")
-    entries = F.collect_list(F.when(F.isnotnull("product"), F.struct("product", "line_count")))
-    mix = F.map_from_entries(entries).alias("product_counts")
-    return snapshots, sums.where("not _is_snapshot").groupBy(*DEAL_DAY).agg(mix)
+    return materialize(sums.drop("_is_group"), "line-sums")
 
 
-def _attach_by_upload(snapshots: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Join by sorting: there are as many uploads as snapshots, however small their files look."""
-    return attach(snapshots, uploads.hint("merge"), DEAL_DAY)
+def _product_entries(common: Sequence[str]) -> Column:
+    """Each ``product`` that a row of ``_line_groups`` counts, with its ``line_count``."""
+    listed = F.arrays_zip(constant(list(common), "array<string>"), "_common").cast(_ENTRIES)
+    other = F.array(F.struct("_other", "line_count")).cast(_ENTRIES)
+    entries = F.when(F.isnull("_other"), listed).otherwise(other)
+    return F.filter(entries, lambda entry: entry["line_count"] > 0)
 
 
-def attach_product_mix(lines: DataFrame) -> DataFrame:
-    """Roll ``lines`` up, and add to each snapshot the ``product_counts`` of its deal's upload."""
-    return _attach_by_upload(*_snapshots_and_product_counts(lines))
+def _snapshots(groups: DataFrame, attributes: Sequence[str], common: Sequence[str]) -> DataFrame:
+    """Keep the groups that are snapshots, with the ``_mix`` of an upload that has several groups.
+
+    Lines that the rollup loses for a missing attribute count too. Most uploads of a deal are a
+    single group, which knows its own mix, so only the others are shuffled. They are joined by
+    sorting, since they may be as many as the snapshots, however small their files look.
+    """
+    alone, shared = split_by_repeats(groups, DEAL_DAY)
+    shared = materialize(shared, "shared-uploads")
+    counted = F.when(F.isnotnull("product"), F.struct("product", "line_count"))
+    mixes = (
+        shared.select(*DEAL_DAY, F.inline_outer(_product_entries(common)))
+        .groupBy(*DEAL_DAY, "product")
+        .agg(F.sum("line_count").alias("line_count"))
+        .groupBy(*DEAL_DAY)
+        .agg(F.map_from_entries(F.collect_list(counted)).alias("_mix"))
+    )
+    joined = attach(_complete(shared, attributes), mixes.hint("merge"), DEAL_DAY)
+    return _complete(alone, attributes).unionByName(joined, allowMissingColumns=True)
+
+
+def _with_product_counts(snapshots: DataFrame, common: Sequence[str]) -> DataFrame:
+    """Name the products, which makes rows wider and so is best left until after any shuffle."""
+    counts = F.coalesce("_mix", F.map_from_entries(_product_entries(common)))
+    return snapshots.withColumn("product_counts", counts).drop("_common", "_other", "_mix")
+
+
+def attach_product_mix(lines: DataFrame, common: Sequence[str] = ()) -> DataFrame:
+    """Roll ``lines`` up, and add to each snapshot the ``product_counts`` of its deal's upload.
+
+    Naming the ``common`` products makes that cheaper.
+    """
+    snapshots = _snapshots(_line_groups(lines, common), deal_attributes(lines), common)
+    return _with_product_counts(snapshots, common)
 
 
 def product_list() -> Column:
@@ -145,12 +199,13 @@ def timed_snapshots(lines: DataFrame) -> DataFrame:
     return with_timing(opportunity_rollup(lines), deal_lives(usable_lines(lines)))
 
 
-def full_snapshots(lines: DataFrame) -> DataFrame:
-    """Return the timed snapshots with their product mix.
+def full_snapshots(lines: DataFrame, common: Sequence[str] = ()) -> DataFrame:
+    """Return the timed snapshots with their product mix, at less cost for ``common`` products.
 
-    ``lines`` are read once. The two narrow summaries are joined first, so that the wide snapshots
-    are moved only once more.
+    ``lines`` are read once. The last join is by deal and leaves a deal's snapshots side by side,
+    so that they compress well in whatever is stored or shuffled next.
     """
-    snapshots, product_counts = _snapshots_and_product_counts(lines)
-    uploads = attach(product_counts, deal_lives(snapshots), [DEAL])
-    return _timed(_attach_by_upload(snapshots, uploads))
+    groups, attributes = _line_groups(lines, common), deal_attributes(lines)
+    lives = deal_lives(_complete(groups, attributes))
+    timed = with_timing(_snapshots(groups, attributes, common), lives.hint("merge"))
+    return _with_product_counts(timed, common)

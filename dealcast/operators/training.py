@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from dealcast.functions.stages import LOST, WON
 from dealcast.operators.lines import filter_status
 from dealcast.operators.sampling import group_split
-from dealcast.operators.snapshots import full_snapshots
+from dealcast.operators.snapshots import common_products, full_snapshots
 from dealcast.schema import DEAL
 from dealcast.workspace import materialize
 
 
 def stored_snapshots(lines: DataFrame) -> DataFrame:
     """Compute all snapshots with their timing and product mix once, for several steps to share."""
-    return materialize(full_snapshots(lines), "snapshots")
+    return materialize(full_snapshots(lines, common_products(lines)), "snapshots")
 
 
 def scorable_rows(snapshots: DataFrame, catalog: DataFrame) -> DataFrame:

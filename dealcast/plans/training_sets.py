@@ -8,6 +8,7 @@ from dealcast.operators import training
 from dealcast.operators.joins import attach
 from dealcast.operators.snapshots import (
     attach_product_mix,
+    common_products,
     full_snapshots,
     product_list,
     product_pivot,
@@ -62,7 +63,8 @@ def _published(rows: DataFrame, lines: DataFrame, *more: str) -> DataFrame:
 
 def opportunity_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll product lines up to one row per deal and upload, with total volume and products."""
-    return attach_product_mix(read_table(spark, data_dir, "snapshot_lines")).select(
+    lines = read_table(spark, data_dir, "snapshot_lines")
+    return attach_product_mix(lines, common_products(lines)).select(
         "snapshot_id",
         "upload_date",
         DEAL,
@@ -138,7 +140,8 @@ def export_to_training_set(
 
 
 def _unsplit_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    return _published(training.training_rows(full_snapshots(lines), catalog), lines)
+    snapshots = full_snapshots(lines, common_products(lines))
+    return _published(training.training_rows(snapshots, catalog), lines)
 
 
 def update_training_table(
