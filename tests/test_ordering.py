@@ -53,6 +53,17 @@ def test_preceding_value_whatever_the_block_size(rows, block_size):
     assert tuples(linked) == tuples(gappy.withColumn("before", plain))
 
 
+@pytest.mark.parametrize("block_size", [1, 40, 10_000])
+def test_preceding_value_in_long_and_short_series_together(rows, block_size, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SERIES_ROWS", 150)
+    test_preceding_value_whatever_the_block_size(rows, block_size)
+
+
+def test_short_series_are_shuffled_once(rows, capsys):
+    ordering.with_preceding(rows, "value", "before", ["grp"], ["label"], ["place"]).explain()
+    assert capsys.readouterr().out.count("hashpartitioning") == 1
+
+
 def test_auc_counts_pairs_across_slices(rows):
     groups = rows.fillna("none").toPandas().groupby("grp")
     expected = {name: brute_force.auc(part.label, part.value) for name, part in groups}
