@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealcast.functions.names import named
-from dealcast.operators.joins import attach
+from dealcast.operators.joins import attach, possible_matches
 from dealcast.sources import files
 from dealcast.workspace import no_rows
 
@@ -63,7 +63,8 @@ class BatchLog:
         if keys is not None:
             clusters = keys.agg(F.collect_set(self._cluster())).first()[0]
             nearby = rows.where(f"{_CLUSTER} in ({', '.join(map(str, clusters)) or 'null'})")
-            rows = attach(nearby, keys.select(*self.keys), self.keys, "left_semi")
+            likely = possible_matches(nearby, keys, self.keys)
+            rows = attach(likely, keys.select(*self.keys), self.keys, "left_semi")
         return rows.drop(_CLUSTER)
 
     def _cluster(self) -> Column:

@@ -17,7 +17,7 @@ from dealcast.operators.lines import (
     keep_closing_transitions,
     latest_lines,
 )
-from dealcast.operators.snapshots import DEAL_DAY, attach_product_mix
+from dealcast.operators.snapshots import DEAL_DAY, attach_product_mix, common_products
 from dealcast.operators.training import scorable_rows
 from dealcast.schema import SNAPSHOT_LINES, columns_of
 from dealcast.sources.outputs import OutputFolder
@@ -166,7 +166,8 @@ class WinScores(LineStream):
         changed = self._hold("changed", new.select(*DEAL_DAY).distinct())
         on_those_days = F.col("upload_date").isin(upload_dates(changed))
         earlier = self.logged.read(before=batch_id, keys=changed).where(on_those_days)
-        rows = scorable_rows(attach_product_mix(new.union(earlier)), self.catalog)
+        snapshots = attach_product_mix(new.union(earlier), common_products(new))
+        rows = scorable_rows(snapshots, self.catalog)
         features = self.model.encoding.features(rows, ["snapshot_id", *DEAL_DAY, "volume"])
         self.scores.replace(batch_id, changed, score_win(self.model, features))
 

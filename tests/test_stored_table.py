@@ -2,13 +2,14 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from dealcast.operators.lines import latest_lines
 from dealcast.schema import DEAL, SNAPSHOT_LINES
-from dealcast.sources import files
+from dealcast.sources import files, logs
 from dealcast.sources.logs import KeyedLog
 from dealcast.sources.outputs import write_report
 from dealcast.sources.stored_table import StoredTable, UnfinishedWriteError
@@ -73,6 +74,17 @@ def test_a_keyed_log_gives_each_key_as_of_its_last_batch(spark, tmp_path):
     assert tuples(log.read()) == tuples(moved)
 
 
+def test_a_lookup_joins_few_rows_of_other_keys(spark, tmp_path, monkeypatch):
+    join = Mock(wraps=logs.attach)
+    monkeypatch.setattr(logs, "attach", join)
+    monkeypatch.setattr(logs, "CLUSTERS", 1)
+    log = logs.BatchLog(spark, str(tmp_path / "log"), SNAPSHOT_LINES, [DEAL, "product"])
+    log.append(0, lines(spark, [line(str(n), 0, product=None) for n in range(100)]))
+    wanted = lines(spark, [line("7", 0, product=None)])
+    assert tuples(log.read(keys=wanted), "row_no") == [(7,)]
+    assert join.call_args.args[0].count() == 1
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     log = KeyedLog(spark, str(tmp_path / "log"), SNAPSHOT_LINES, [DEAL])
     log.replace(0, lines(spark, SECOND), lines(spark, SECOND))
