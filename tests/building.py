@@ -79,6 +79,16 @@ def lines(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return table(spark, SNAPSHOT_LINES, _numbered(rows))
 
 
+def resolved_deals(spark: SparkSession, count: int) -> DataFrame:
+    """Make the lines of ``count`` deals, each open for one to five weeks and then won or lost."""
+    history = []
+    for n in range(count):
+        own = {"customer": f"Customer_{n % 9}", "owner": f"Owner_{n % 4}", "product": "abc"[n % 3]}
+        stages = ["2. Prospect"] * (n % 5 + 1) + ["Won" if n % 7 < 3 else "Lost"]
+        history += [line(str(n), *each, volume=10.0 * n, **own) for each in enumerate(stages)]
+    return lines(spark, history)
+
+
 def movements(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """Make a movement export, numbered in the order given unless rows have a ``row_no``."""
     return table(spark, MOVEMENT_EXPORT, _numbered(rows))

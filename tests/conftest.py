@@ -13,9 +13,9 @@ from dealcast.models.holdout import Holdout
 from dealcast.plans.predictions import read_training_inputs
 from dealcast.session import session_builder
 from dealcast.sources.outputs import OutputFolder
-from dealcast.sources.tables import read_table
+from dealcast.sources.tables import read_table, standard_catalog
 from dealcast.workspace import checkpoint
-from tests.building import settings
+from tests.building import resolved_deals, settings
 from tests.roughening import write_empty_copy, write_rough_copy
 
 
@@ -78,6 +78,11 @@ def holdout(spark: SparkSession, medium_data: str) -> Holdout:
     return Holdout.prepare(*read_training_inputs(spark, medium_data))
 
 
+@pytest.fixture(scope="session")
+def made_up_holdout(spark: SparkSession) -> Holdout:
+    return Holdout.prepare(resolved_deals(spark, 60), standard_catalog(spark))
+
+
 @pytest.fixture(scope="module")
 def outcome_of(request, spark, rough_data, tmp_path_factory) -> Iterator[Callable[[str], tuple]]:
     """Look up a job's result and output folder on the rough data.
