@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from dealcast.functions.constants import constant
 from dealcast.functions.names import named
-from dealcast.models.sparse import ENTRIES, entry
+from dealcast.models.sparse import ENTRIES, entry, nonzero_entries
 from dealcast.operators.joins import attach
 from dealcast.operators.ordering import number_rows
 from dealcast.operators.snapshots import DEAL_DAY
@@ -186,8 +186,7 @@ class Encoding:
             for n, start in enumerate(self._starts)
         ]
         own = positions.pop() if positions else F.lit(None).cast("long")
-        placed = F.transform(self._amounts(), lambda value, place: entry(place, value))
-        coded, amounts = self._coded(rows), F.filter(placed, lambda each: each["value"] != 0)
+        coded, amounts = self._coded(rows), nonzero_entries(self._amounts())
         if self._has_joined_products:
             coded = attach(coded, self._joined_products_by_upload(rows), DEAL_DAY)
             amounts = F.concat(amounts, F.coalesce("_joined", F.array().cast(ENTRIES)))
@@ -220,7 +219,7 @@ class Encoding:
         listed = self._coded(rows).select(
             *keep,
             F.concat(constant(amounts, "array<string>"), F.array(*names)).alias("names"),
-            F.concat(self._amounts(), F.array(*values)).alias("values"),
+            F.array(*self._amounts(), *values).alias("values"),
         )
         cells = listed.select("*", F.posexplode_outer("values").alias("place", "feature_value"))
         entries = cells.select(*keep, F.get("names", "place").alias("feature"), "feature_value")
@@ -248,16 +247,14 @@ class Encoding:
             for n, category in enumerate(self._categories)
         }
 
-    def _amounts(self) -> Column:
+    def _amounts(self) -> list[Column]:
         """The scaled numbers, followed by the scaled counts of the inlined products."""
-        products = constant([product.level for product in self._products.head], "array<string>")
-        counts = F.transform(products, lambda name: F.zeroifnull(F.col("product_counts")[name]))
-        bounds = [each.asDict() for each in (*self._numbers.values(), *self._products.head)]
-        return F.zip_with(
-            F.concat(F.array(*map(named, self._numbers)).cast("array<double>"), counts),
-            constant(bounds, "array<struct<low: double, span: double>>"),
-            lambda amount, by: min_max_scale(amount, by["low"], by["span"]),
-        )
+        counts = [F.zeroifnull(F.col("product_counts")[it.level]) for it in self._products.head]
+        bounds = (*self._numbers.values(), *self._products.head)
+        return [
+            min_max_scale(amount.cast("double"), by.low, by.span)
+            for amount, by in zip((*map(named, self._numbers), *counts), bounds)
+        ]
 
     @property
     def _has_joined_products(self) -> bool:

@@ -1,5 +1,6 @@
 """Encoded rows as a sparse matrix, so that work follows the features that are not 0."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,16 @@ def entry(position: Column | int, value: Column | float = 1.0) -> Column:
     return F.struct(F.lit(position).cast("long").alias("position"), F.lit(value).alias("value"))
 
 
+def nonzero_entries(values: Sequence[Column]) -> Column:
+    """The ``ENTRIES`` of those ``values`` that are not 0, with their places as positions.
+
+    Spark compiles ``array_remove``, whereas it would interpret a ``filter`` and all its input.
+    """
+    blank = entry(0, 0.0)
+    each = [F.when(it != 0, entry(place, it)).otherwise(blank) for place, it in enumerate(values)]
+    return F.array_remove(F.array(blank, *each), blank)
+
+
 def ones_at(positions: Column | str) -> Column:
     """The ``ENTRIES`` of indicators at ``positions``, without the null ones."""
     return F.transform(F.array_compact(positions), lambda position: entry(position))
