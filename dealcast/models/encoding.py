@@ -119,6 +119,14 @@ def _vocabularies(table: DataFrame) -> list[_Vocabulary]:
     return sorted(columns, key=lambda column: (column.size, column.column_name))
 
 
+def _indicator_name(category: _Vocabulary, code: str) -> Column:
+    """Name a row's indicator by its ``code`` if that is inlined, so that its text is not needed."""
+    prefix = f"{category.column_name}="
+    if category.size > len(category.head):
+        return F.concat(F.lit(prefix), named(category.column_name).cast("string"))
+    return F.get(constant([prefix + each.level for each in category.head], "array<string>"), code)
+
+
 class Encoding:
     """The levels and bounds learned from training rows, and their use on any snapshots.
 
@@ -163,9 +171,8 @@ class Encoding:
 
     def classifier_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """List the classifier features of each row that are not 0, by name."""
-        columns = [category.column_name for category in self._categories]
-        names = [F.concat(F.lit(f"{column}="), named(column).cast("string")) for column in columns]
-        values = [F.expr(f"double(_code_{n} > 0)") for n in range(len(columns))]
+        names = [_indicator_name(each, f"_code_{n}") for n, each in enumerate(self._categories)]
+        values = [F.expr(f"double(_code_{n} > 0)") for n in range(len(names))]
         return self._entries(rows, keep, names, values)
 
     def regressor_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -216,30 +223,33 @@ class Encoding:
     ) -> DataFrame:
         """List the amounts, and then the further ``values`` under their ``names``."""
         amounts = [*self._numbers, *[f"product={each.level}" for each in self._products.head]]
-        listed = self._coded(rows).select(
-            *keep,
-            F.concat(constant(amounts, "array<string>"), F.array(*names)).alias("names"),
-            F.array(*self._amounts(), *values).alias("values"),
-        )
-        cells = listed.select("*", F.posexplode_outer("values").alias("place", "feature_value"))
-        entries = cells.select(*keep, F.get("names", "place").alias("feature"), "feature_value")
+        listed = F.array(*self._amounts(), *values).cast("array<double>")
+        cells = self._coded(rows).select("*", F.posexplode_outer(listed).alias("_place", "_value"))
+        further = [F.when(F.col("_place") == n, it) for n, it in enumerate(names, len(amounts))]
+        name = F.coalesce(F.get(constant(amounts, "array<string>"), "_place"), *further)
+        entries = cells.select(*keep, name.alias("feature"), F.col("_value").alias("feature_value"))
         if self._has_joined_products:
             entries = entries.unionByName(self._joined_products(rows, keep).drop("code"))
         return entries.where("feature_value != 0")
 
     def _coded(self, rows: DataFrame) -> DataFrame:
-        """Add each category's code as ``_code_<n>``, negative or null for an unseen value."""
-        inlined = {}
+        """Add each category's code as ``_code_<n>``, negative or null for an unseen value.
+
+        Inlined codes come first, so that a join shuffles and sorts them in place of their texts.
+        """
+        inlined, joined = {}, []
         for n, category in enumerate(self._categories):
             level = named(category.column_name).cast("string")
             if category.size == len(category.head):
                 levels = constant([each.level for each in category.head], "array<string>")
-                inlined[f"_code_{n}"] = F.array_position(levels, level) - 1
+                inlined[f"_code_{n}"] = (F.array_position(levels, level) - 1).cast("int")
             else:
                 codes = self.table.where(F.col("column_name") == category.column_name)
-                lookup = codes.select("level", "code").toDF("_level", f"_code_{n}")
-                rows = attach(rows.withColumn("_level", level), lookup, ["_level"])
-        return rows.withColumns(inlined)
+                joined.append((level, codes.select("level", "code").toDF("_level", f"_code_{n}")))
+        rows = rows.withColumns(inlined)
+        for level, lookup in joined:
+            rows = rows.join(lookup, level.eqNullSafe(F.col("_level")), "left").drop("_level")
+        return rows
 
     def _codes(self) -> dict[str, Column]:
         return {

@@ -6,7 +6,7 @@ import pytest
 
 from dealcast.models.encoding import Encoding
 from dealcast.workspace import materialize
-from tests.building import table
+from tests.building import settings, table, tuples
 
 ROWS = (
     "snapshot_id int, owner string, customer string, volume double,"
@@ -32,3 +32,14 @@ def test_amounts_are_scaled_without_interpreted_loops(rows, fitted, capsys):
     assert amounts[25] == [(0, 0.25), (2, 1.0)]
     features.explain()
     assert not re.search("lambdafunction", capsys.readouterr().out)
+
+
+def test_texts_with_inlined_codes_stay_out_of_the_join(spark, rows, fitted, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        entries = fitted.classifier_entries(rows, ["snapshot_id"])
+        entries.explain("formatted")
+        found = tuples(entries.where("snapshot_id = 75"), "feature", "feature_value")
+    assert found == [("customer=C075", 1), ("owner=O1", 1), ("product=b", 1), ("volume", 0.75)]
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "customer#" in shuffled
+    assert "owner#" not in shuffled
