@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ _LINE_COLUMNS = ("row_no", "product", "price", "amount", "volume")
 MAX_COMMON_PRODUCTS, _GLANCE_LINES = 32, 10_000
 
 _ENTRIES = "array<struct<product:string,line_count:bigint>>"
+_COUNTING_COLUMNS = ("_packed", "_large", "_other", "_mix")
 
 
 def deal_attributes(lines: DataFrame) -> list[str]:
@@ -41,11 +43,15 @@ def _complete(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(map(quoted, attributes)))
 
 
+def _derived() -> dict[str, Column]:
+    """What follows from a snapshot's attributes, and so need not be shuffled with them."""
+    return {"stage_simple": simplify_stage(), "age_days": F.datediff("upload_date", "created")}
+
+
 def _line_sums() -> list[Column]:
     return [
         F.min("row_no").alias("snapshot_id"),
-        simplify_stage().alias("stage_simple"),
-        F.datediff("upload_date", "created").alias("age_days"),
+        *[value.alias(name) for name, value in _derived().items()],
         F.count("*").alias("line_count"),
         F.zeroifnull(F.sum("volume")).alias("volume"),
     ]
@@ -66,36 +72,58 @@ def common_products(lines: DataFrame) -> list[str]:
 def _line_groups(lines: DataFrame, common: Sequence[str]) -> DataFrame:
     """Sum, in one scan, the lines that agree on every deal attribute, repeated closes aside.
 
-    A group counts its lines of each of the ``common`` products in ``_common``. Any ``_other``
-    product gets a row of its own for each deal and upload. So lines are counted by product before
-    they are shuffled, and never collected.
+    A group counts its lines of each of the ``common`` products, as ``_packed_counts``. Any
+    ``_other`` product gets a row of its own for each deal and upload. So lines are counted by
+    product before they are shuffled, and never collected.
     """
-    attributes = list(map(named, deal_attributes(lines)))
+    attributes = deal_attributes(lines)
     place = F.array_position(constant(list(common), "array<string>"), F.col("product"))
-    counts = F.array(*[F.count_if(F.col("_place") == n + 1) for n in range(len(common))])
+    twice = F.when(F.col("_place") == 0, F.array(F.lit(None), "product"))
+    blanked = {it: F.when(F.isnull("_other"), named(it)) for it in attributes if it not in DEAL_DAY}
+    counts = [F.expr(f"count_if(_place = {n + 1}) as _count_{n}") for n in range(len(common))]
+    names = [f"_count_{n}" for n in range(len(common))]
     sums = (
         spread(keep_closing_transitions(lines))
         .withColumn("_place", place)
-        .withColumn("_other", F.when(F.col("_place") == 0, F.struct(*DEAL_DAY, "product")))
-        .groupingSets([attributes, ["_other"]], *attributes, "_other")
-        .agg(
-            *_line_sums(),
-            counts.cast("array<bigint>").alias("_common"),
-            (F.grouping("_other") == 1).alias("_is_group"),
-        )
-        .where("_is_group or _other is not null")
-        .withColumns({name: F.coalesce(name, f"_other.{name}") for name in DEAL_DAY})
-        .withColumn("_other", F.col("_other.product"))
+        .withColumn("_other", F.explode_outer(twice))
+        .withColumns(blanked)
+        .groupBy(*map(named, attributes), "_other")
+        .agg(*_line_sums(), *counts)
+        .withColumns(_packed_counts(names))
     )
-    return materialize(sums.drop("_is_group"), "line-sums")
+    return materialize(sums.drop(*names), "line-sums")
+
+
+def _count_bits(products: int) -> int:
+    return 64 // max(products, 2)
+
+
+def _packed_counts(counts: Sequence[str]) -> dict[str, Column]:
+    """Put ``counts`` side by side in the bits of ``_packed``; ``_large`` lists them if need be."""
+    bits = _count_bits(len(counts))
+    shifted = [f"shiftleft({count}, {n * bits})" for n, count in enumerate(counts)]
+    overflows = f"({' | '.join(['0L', *counts])}) >= {2**bits}"
+    return {
+        "_packed": F.expr(" | ".join(["0L", *shifted])),
+        "_large": F.when(F.expr(overflows), F.array(*counts).cast("array<bigint>")),
+    }
 
 
 def _product_entries(common: Sequence[str]) -> Column:
     """Each ``product`` that a row of ``_line_groups`` counts, with its ``line_count``."""
-    listed = F.arrays_zip(constant(list(common), "array<string>"), "_common").cast(_ENTRIES)
-    other = F.array(F.struct("_other", "line_count")).cast(_ENTRIES)
-    entries = F.when(F.isnull("_other"), listed).otherwise(other)
-    return F.filter(entries, lambda entry: entry["line_count"] > 0)
+    bits, blank = _count_bits(len(common)), F.expr("struct('', 0L)")
+
+    def unpack(n: int, product: str) -> Column:
+        count = F.expr(f"shiftright(_packed, {n * bits}) & {2**bits - 1}")
+        return F.when(count > 0, F.struct(F.lit(product), count)).otherwise(blank)
+
+    small = F.array_remove(F.array(blank, *starmap(unpack, enumerate(common))), blank)
+    large = F.arrays_zip(constant(list(common), "array<string>"), "_large").cast(_ENTRIES)
+    return (
+        F.when(F.isnotnull("_other"), F.array(F.struct("_other", "line_count")).cast(_ENTRIES))
+        .when(F.isnotnull("_large"), F.filter(large, lambda entry: entry["line_count"] > 0))
+        .otherwise(small.cast(_ENTRIES))
+    )
 
 
 def _snapshots(groups: DataFrame, attributes: Sequence[str], common: Sequence[str]) -> DataFrame:
@@ -122,7 +150,7 @@ def _snapshots(groups: DataFrame, attributes: Sequence[str], common: Sequence[st
 def _with_product_counts(snapshots: DataFrame, common: Sequence[str]) -> DataFrame:
     """Name the products, which makes rows wider and so is best left until after any shuffle."""
     counts = F.coalesce("_mix", F.map_from_entries(_product_entries(common)))
-    return snapshots.withColumn("product_counts", counts).drop("_common", "_other", "_mix")
+    return snapshots.withColumn("product_counts", counts).drop(*_COUNTING_COLUMNS)
 
 
 def attach_product_mix(lines: DataFrame, common: Sequence[str] = ()) -> DataFrame:
@@ -208,4 +236,4 @@ def full_snapshots(lines: DataFrame, common: Sequence[str] = ()) -> DataFrame:
     groups, attributes = _line_groups(lines, common), deal_attributes(lines)
     lives = deal_lives(_complete(groups, attributes))
     timed = with_timing(_snapshots(groups, attributes, common), lives.hint("merge"))
-    return _with_product_counts(timed, common)
+    return _with_product_counts(timed.withColumns(_derived()), common)

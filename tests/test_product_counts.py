@@ -1,5 +1,7 @@
 """Counting common products side by side saves rows and changes no snapshot."""
 
+import re
+
 import pytest
 
 from dealcast.operators import snapshots
@@ -34,3 +36,21 @@ def test_an_upload_of_common_products_is_summed_into_one_row(spark, monkeypatch)
     monkeypatch.setattr(snapshots, "materialize", store)
     stored_snapshots(lines(spark, [line("A", n, product=it) for n in range(3) for it in "abcd"]))
     assert stored["line-sums"].count() == 3
+
+
+@pytest.mark.parametrize("products, most", [(16, 15), (32, 3)])
+def test_counts_are_shuffled_in_one_number_unless_they_outgrow_it(spark, capsys, products, most):
+    common = [f"p{n}" for n in range(products)]
+    mixes = [dict.fromkeys(common, most), {"p0": most + 1, "p1": 1}, {common[-1]: most + 1}]
+    history = [
+        line("A", number, product=product)
+        for number, mix in enumerate(mixes)
+        for product, count in mix.items()
+        for _ in range(count)
+    ]
+    found = snapshots.full_snapshots(lines(spark, history), common)
+    assert [mix for _, mix in tuples(found, "snapshot_id", "product_counts")] == mixes
+    found.explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "stage_simple#" not in shuffled
+    assert "_packed#" in shuffled
